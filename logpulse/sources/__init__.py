@@ -1,6 +1,6 @@
 """Inputs, sinks and the shared output workspace."""
 
-from logpulse.sources.sinks import read_route, read_text, replace_table, write_routed, write_text
+from logpulse.sources.sinks import Routed, read_text, replace_table, write_routed, write_text
 from logpulse.sources.tables import access_lines, log_files, log_messages, table_path, typed_logs
 from logpulse.sources.workspace import job_dir, shared_root
 
@@ -9,7 +9,7 @@ __all__ = [
     "job_dir",
     "log_files",
     "log_messages",
-    "read_route",
+    "Routed",
     "read_text",
     "replace_table",
     "shared_root",

@@ -31,15 +31,34 @@ def read_text(spark, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def write_routed(df: DataFrame, path: str, routes: dict[str, tuple], route_of) -> str:
+class Routed:
+    """A Parquet dataset written by :func:`write_routed`: its folder and full schema."""
+
+    def __init__(self, path: str, schema):
+        self.path = path
+        self.schema = schema
+
+    def read(self, spark, routes, columns) -> DataFrame:
+        """Rows of the given routes; partition pruning reads only their files.
+
+        The schema is given explicitly, so a route (or the whole dataset)
+        with no rows reads as empty instead of failing.
+        """
+        frame = spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
+        return frame.where(F.col(ROUTE_COLUMN).isin(*routes)).select(*columns)
+
+    def route_path(self, route: str) -> str:
+        """Folder holding one route's files, readable as a table of its own."""
+        return f"{self.path}/{ROUTE_COLUMN}={route}"
+
+
+def write_routed(df: DataFrame, path: str, routes: dict[str, list[str]], route_of) -> Routed:
     """Write several outputs of one DataFrame in a single pass.
 
     ``routes`` maps a route name to the columns that route keeps;
     ``route_of`` is a column giving each row's route name (null drops the
     row). One job writes a Parquet dataset partitioned by route, so the input
-    is scanned and decoded once however many outputs there are. Read a route
-    back with :func:`read_route`; partition pruning makes that read touch
-    only the route's files.
+    is scanned and decoded once however many outputs there are.
     """
     all_columns: list[str] = []
     for columns in routes.values():
@@ -47,15 +66,16 @@ def write_routed(df: DataFrame, path: str, routes: dict[str, tuple], route_of) -
             if name not in all_columns:
                 all_columns.append(name)
     tagged = df.withColumn(ROUTE_COLUMN, route_of).where(F.col(ROUTE_COLUMN).isNotNull())
-    tagged.select(*all_columns, ROUTE_COLUMN).write.mode("overwrite").partitionBy(ROUTE_COLUMN).parquet(path)
-    return path
-
-
-def read_route(spark, path: str, route: str, columns) -> DataFrame:
-    """Rows of one route written by :func:`write_routed`."""
-    return (
-        spark.read.option("basePath", path)
-        .parquet(path)
-        .where(F.col(ROUTE_COLUMN) == F.lit(route))
-        .select(*columns)
-    )
+    route = F.col(ROUTE_COLUMN)
+    projected = []
+    for name in all_columns:
+        keepers = [r for r, columns in routes.items() if name in columns]
+        if len(keepers) == len(routes):
+            projected.append(F.col(name))
+        else:
+            # A column only some routes keep is stored as null elsewhere, so
+            # no route pays for another route's columns.
+            projected.append(F.when(route.isin(*keepers), F.col(name)).alias(name))
+    out = tagged.select(*projected, route)
+    out.write.mode("overwrite").partitionBy(ROUTE_COLUMN).parquet(path)
+    return Routed(path, out.schema)
