@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -18,13 +19,23 @@ _SUBFOLDER = "logpulse"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
+    """The cluster's shared checkpoint folder.
+
+    On a cluster the session must name one; a job fails rather than fall back
+    to a machine-local folder. Only a single-machine session (``local``
+    master) without a checkpoint folder gets a fresh local one, which is then
+    registered as the session's checkpoint folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="logpulse-checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach "
         "(for example an object-store or HDFS path) before running logpulse jobs"
