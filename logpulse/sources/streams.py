@@ -21,11 +21,19 @@ from pyspark.sql.streaming import StreamingQuery
 from logpulse.schema import LOG_MESSAGE
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages landing as Parquet files under ``path``, in file arrival order."""
+def message_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, recursive: bool = False
+) -> DataFrame:
+    """Messages landing as Parquet files under ``path``, in file arrival order.
+
+    ``recursive`` also reads files in subfolders (without treating folder
+    names as partition columns).
+    """
     reader = spark.readStream.schema(LOG_MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path)
 
 
@@ -107,6 +115,15 @@ def start_upserts(
     return _with_trigger(writer, trigger).start()
 
 
+def read_flushed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines written by :func:`start_text_flushes` (empty when nothing was flushed)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path) or len(fs.listStatus(jvm_path)) == 0:
+        return spark.createDataFrame([], "value STRING")
+    return spark.read.option("lineSep", "\n").text(f"{folder}/batch=*").select("value")
+
+
 def read_latest(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
     """Newest committed version of a versioned table (empty when there is none)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)

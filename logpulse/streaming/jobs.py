@@ -11,7 +11,10 @@ Event time comes from the message attribute. The watermark of a micro-batch
 is the latest event time of earlier batches (delay 0), computed over every
 message, rejected bodies included. A window ``[end - size, end)`` is emitted
 once, in append mode, at the first batch whose watermark reaches ``end``;
-messages arriving after that are late and dropped. Redelivered messages are
+messages arriving in that batch or later are late and dropped. Windows are
+closed by a state function (:mod:`logpulse.streaming.panes`) that reads the
+current batch's watermark, because Spark's built-in append-mode aggregation
+admits rows by the previous batch's watermark. Redelivered messages are
 removed by a deduplication keyed by ``(message_id, window)``: its state for a
 window is evicted when the window closes, so it stays as small as the set of
 open windows.
@@ -48,44 +51,39 @@ def _accepted_in_windows(messages: DataFrame, size_seconds: int, delay: str) ->
 
 def closed_window_stats(
     messages: DataFrame,
-    measures: list[Column],
     keys: tuple[str, ...] = (),
     size_seconds: int = DEFAULT_WINDOW_SECONDS,
-    delay: str = "0 seconds",
+    with_users: bool = False,
 ) -> DataFrame:
-    """Per window (and ``keys``), ``measures`` over counted messages, emitted once when the window closes.
+    """Per window (and ``keys``): page views, total bytes and distinct users, emitted once when it closes.
 
-    Output has ``window_end`` (exclusive), the keys and the measures.
+    Output: ``window_end`` (exclusive), the keys, ``pageviews``,
+    ``total_bytes`` and ``unique_users`` (0 unless ``with_users``).
     """
-    records = _accepted_in_windows(messages, size_seconds, delay)
-    agg = records.groupBy("window", *keys).agg(*measures)
-    names = [c for c in agg.columns if c != "window"]
-    return agg.select(F.col("window.end").alias("window_end"), *names)
+    records = _accepted_in_windows(messages, size_seconds, "0 seconds")
+    return P.closed_windows(records, size_seconds, keys, with_users)
 
 
 def minute_traffic_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Page views per window, labelled ``minute`` with the window end."""
-    stats = closed_window_stats(messages, [F.count(F.lit(1)).alias("pageviews")], size_seconds=size_seconds)
-    return stats.select("pageviews", F.col("window_end").alias("minute"))
+    return closed_window_stats(messages, size_seconds=size_seconds).select("pageviews", F.col("window_end").alias("minute"))
 
 
 def bytes_per_window_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Per closed window: page views and total bytes of the counted messages."""
-    measures = [F.count(F.lit(1)).alias("pageviews"), F.sum("num_bytes").alias("total_bytes")]
-    return closed_window_stats(messages, measures, size_seconds=size_seconds)
+    return closed_window_stats(messages, size_seconds=size_seconds).select("window_end", "pageviews", "total_bytes")
 
 
-def unique_users_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS, lg_config_k: int = 14) -> DataFrame:
-    """Per closed window: approximate distinct users (HyperLogLog sketch, exact for small sets)."""
-    stats = closed_window_stats(messages, [F.hll_sketch_agg("user_id", lg_config_k).alias("sketch")], size_seconds=size_seconds)
-    return stats.select("window_end", F.hll_sketch_estimate("sketch").cast("double").alias("unique_users"))
+def unique_users_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Per closed window: the number of distinct users (counted exactly from the window's state)."""
+    stats = closed_window_stats(messages, size_seconds=size_seconds, with_users=True)
+    return stats.select("window_end", F.col("unique_users").cast("double").alias("unique_users"))
 
 
 def response_code_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Per closed window and status code: page views."""
-    return closed_window_stats(
-        messages, [F.count(F.lit(1)).alias("pageviews")], keys=("http_response",), size_seconds=size_seconds
-    )
+    stats = closed_window_stats(messages, keys=("http_response",), size_seconds=size_seconds)
+    return stats.select("window_end", "http_response", "pageviews")
 
 
 def _distinct_by_publish_time(messages: DataFrame) -> DataFrame:
@@ -127,8 +125,7 @@ def minute_traffic_sql_stream(messages: DataFrame) -> DataFrame:
     """
     records = M.with_payload_time(M.typed_records(M.mark(messages).where(F.col(D.ACCEPTED)), keep=("message_id",)))
     timed = records.where(F.col(M.PAYLOAD_TIME).isNotNull()).withWatermark(M.PAYLOAD_TIME, "0 seconds")
-    distinct = timed.withColumn("window", tumbling(F.col(M.PAYLOAD_TIME), 60)).dropDuplicates(["message_id", "window"])
-    return messages.sparkSession.sql(statements.STREAM_MINUTE_TRAFFIC, logs=distinct.drop("window"))
+    return messages.sparkSession.sql(statements.STREAM_MINUTE_TRAFFIC, logs=timed)
 
 
 def user_traffic_stream(messages: DataFrame) -> DataFrame:
@@ -209,15 +206,19 @@ def start_user_traffic(messages: DataFrame, out_dir: str, trigger: dict | None =
     return [streams.start_snapshots(user_traffic_stream(messages), f"{out_dir}/table", f"{out_dir}/_checkpoints/users", trigger)]
 
 
+def window_report_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Per closed window: page views, total bytes and distinct users, in one stateful step."""
+    stats = closed_window_stats(messages, size_seconds=size_seconds, with_users=True)
+    return stats.select("window_end", "pageviews", "total_bytes", F.col("unique_users").cast("double").alias("unique_users"))
+
+
 def start_window_reports(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Bytes, distinct users and status codes per closed window, one table each."""
-    outputs = {
-        "bytes": bytes_per_window_stream(messages),
-        "unique_users": unique_users_stream(messages),
-        "response_codes": response_code_stream(messages),
-    }
+    """Per closed window: bytes and distinct users (table ``stats``) and status codes (table ``response_codes``)."""
     return [
-        streams.start_append(df, f"{out_dir}/{name}", f"{out_dir}/_checkpoints/{name}", trigger) for name, df in outputs.items()
+        streams.start_append(window_report_stream(messages), f"{out_dir}/stats", f"{out_dir}/_checkpoints/stats", trigger),
+        streams.start_append(
+            response_code_stream(messages), f"{out_dir}/response_codes", f"{out_dir}/_checkpoints/response_codes", trigger
+        ),
     ]
 
 

@@ -91,6 +91,73 @@ def late_panes(rows: DataFrame, size_seconds: int = 60, lateness_seconds: int =
     return panes.select("pageviews", F.timestamp_millis("window_end_ms").alias("window_end"))
 
 
+CLOSED_STATE_SCHEMA = "pageviews long, total_bytes long, users array<string>"
+
+
+def closed_window_function(size_seconds: int, with_users: bool):
+    """State function emitting each window once, at the first micro-batch whose watermark reaches its end.
+
+    Rows that arrive in that batch or later are dropped as late. The state
+    holds the running count and byte total (and the distinct users, when
+    asked for) of a window that is still open.
+    """
+
+    def on_window(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        end = int(key[0])
+        spark_watermark = int(state.getCurrentWatermarkMs())
+        closed = spark_watermark > 0 and spark_watermark >= end
+        if closed:
+            if state.exists:
+                count, total, users = state.get
+                out = {"pageviews": [int(count)], "total_bytes": [int(total)], "unique_users": [len(users or [])]}
+                for i, value in enumerate(key):
+                    out[f"_k{i}"] = [value]
+                state.remove()
+                yield pd.DataFrame(out)
+            return
+        count, total, users = state.get if state.exists else (0, 0, [])
+        seen = set(users or [])
+        if not state.hasTimedOut:
+            for frame in rows:
+                count += len(frame)
+                total += int(frame["num_bytes"].sum())
+                if with_users:
+                    seen.update(frame["user_id"].tolist())
+        if count:
+            state.update((int(count), int(total), sorted(seen) if with_users else []))
+            state.setTimeoutTimestamp(max(end - 1, spark_watermark))
+
+    return on_window
+
+
+def closed_windows(
+    rows: DataFrame, size_seconds: int = 60, keys: tuple[str, ...] = (), with_users: bool = False
+) -> DataFrame:
+    """Per window (and ``keys``), page views, bytes and distinct users, emitted once when the window closes.
+
+    ``rows`` holds one row per counted message with ``window``, derived from
+    an event time watermarked with delay 0, plus ``num_bytes`` and
+    ``user_id``. A row is late, and dropped, when the watermark of its own
+    micro-batch has reached its window end. (Spark's built-in append-mode
+    aggregation judges lateness by the previous micro-batch's watermark
+    instead, which admits rows into windows that close in the same batch.)
+    Distinct users are counted exactly from the set kept in state.
+    """
+    key_cols = [F.unix_millis(F.col("window.end")).alias("window_end_ms"), *[F.col(k) for k in keys]]
+    keyed = rows.select(*key_cols, "window", "num_bytes", "user_id")
+    key_schema = ", ".join(f"_k{i + 1} {t}" for i, (_, t) in enumerate(keyed.select(*keys).dtypes))
+    out_schema = "_k0 long" + (f", {key_schema}" if key_schema else "") + ", pageviews long, total_bytes long, unique_users long"
+    emitted = keyed.groupBy("window_end_ms", *keys).applyInPandasWithState(
+        closed_window_function(size_seconds, with_users),
+        outputStructType=out_schema,
+        stateStructType=CLOSED_STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+    renamed = [F.timestamp_millis("_k0").alias("window_end")] + [F.col(f"_k{i + 1}").alias(k) for i, k in enumerate(keys)]
+    return emitted.select(*renamed, "pageviews", "total_bytes", "unique_users")
+
+
 def watermark_delay(size_seconds: int, lateness_seconds: int, tolerance_seconds: int = 0) -> str:
     """Watermark delay the late-pane operator needs: tolerance + lateness + window size."""
     return f"{tolerance_seconds + lateness_seconds + size_seconds} seconds"

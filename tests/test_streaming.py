@@ -81,3 +81,27 @@ def test_restart_gives_same_panes(spark, replay):
     panes = sorted((_seconds(r.window_end), r.pageviews) for r in spark.read.parquet(f"{out}/panes").collect())
     assert panes == [(60, 2), (60, 3), (60, 5), (120, 1), (180, 1)]
     assert spark.read.text(f"{out}/deadletter/*").count() == 1
+
+
+def test_sql_counts_on_payload_time(spark, replay):
+    root, src = replay
+    out = os.path.join(root, "minute_sql")
+    _run(SJ.start_minute_traffic_sql(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
+    counts = sorted(r.pageviews for r in spark.read.parquet(f"{out}/counts").collect())
+    assert counts == [1, 1, 2]
+
+
+def test_row_arriving_in_the_closing_batch_is_late(spark):
+    # Batch 2 brings t=50 while its own watermark (70) has reached the window end (60).
+    root = tempfile.mkdtemp(prefix="logpulse-late-")
+    src = os.path.join(root, "messages")
+    batches = [[message("a", 10, 0)], [message("b", 70, 1)], [message("c", 50, 2)], [message("d", 200, 3)]]
+    batches[1][0]["value"] = batches[1][0]["value"].replace('"num_bytes": 100', '"num_bytes": 7')
+    write_batches(src, batches)
+    out = os.path.join(root, "out")
+    _run(SJ.start_minute_traffic(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
+    counts = sorted((_seconds(r.minute), r.pageviews) for r in spark.read.parquet(f"{out}/counts").collect())
+    assert counts == [(60, 1), (120, 1)]
+    _run(SJ.start_window_reports(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
+    stats = sorted((_seconds(r.window_end), r.pageviews, r.total_bytes, r.unique_users) for r in spark.read.parquet(f"{out}/stats").collect())
+    assert stats == [(60, 1, 100, 1.0), (120, 1, 7, 1.0)]
