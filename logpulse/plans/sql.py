@@ -16,15 +16,10 @@ GROUP BY window(timestamp_joda, '60 seconds')
 """
 
 #: Page views per one-minute window of the payload time in a stream; only the count is kept.
-#: The inner grouping keeps one row per message and window, so a redelivered
-#: message counts once; both groupings close when the watermark passes the
-#: window end, and their state is dropped then.
+#: Counting distinct message ids makes a redelivered message count once within
+#: the one stateful aggregation; the set is dropped when the window closes.
 STREAM_MINUTE_TRAFFIC = """
-SELECT COUNT(*) AS pageviews
-FROM (
-  SELECT window(timestamp_joda, '1 minute') AS minute_window
-  FROM {logs}
-  GROUP BY message_id, window(timestamp_joda, '1 minute')
-)
-GROUP BY minute_window
+SELECT CAST(size(collect_set(message_id)) AS BIGINT) AS pageviews
+FROM {logs}
+GROUP BY window(timestamp_joda, '1 minute')
 """

@@ -14,6 +14,8 @@ a retried batch overwrites instead of duplicating.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,12 +43,41 @@ def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+@contextmanager
+def scoped_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings while a query starts; a streaming query keeps the settings it started with."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+#: Judge late rows by the current micro-batch's watermark (Spark's rule for a
+#: single stateful operator per query) instead of the previous batch's.
+CURRENT_WATERMARK_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+def start_append(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+    settings: dict[str, str] | None = None,
+) -> StreamingQuery:
     """Append rows to the Parquet table at ``path`` (created if missing)."""
     writer = df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _with_trigger(writer, trigger).start(path)
+    with scoped_conf(df.sparkSession, settings or {}):
+        return _with_trigger(writer, trigger).start(path)
 
 
 def start_text_flushes(

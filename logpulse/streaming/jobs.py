@@ -121,7 +121,9 @@ def minute_traffic_sql_stream(messages: DataFrame) -> DataFrame:
     """Page views per one-minute window of the payload time, by a SQL statement; count only.
 
     The watermark is on the payload time of accepted messages, the column the
-    statement windows on.
+    statement windows on. The statement is the query's only stateful
+    operator; start it with ``CURRENT_WATERMARK_LATENESS`` so that a message
+    arriving in the micro-batch whose watermark closes its window is dropped.
     """
     records = M.with_payload_time(M.typed_records(M.mark(messages).where(F.col(D.ACCEPTED)), keep=("message_id",)))
     timed = records.where(F.col(M.PAYLOAD_TIME).isNotNull()).withWatermark(M.PAYLOAD_TIME, "0 seconds")
@@ -167,7 +169,15 @@ def start_minute_traffic(messages: DataFrame, out_dir: str, trigger: dict | None
 
 def start_minute_traffic_sql(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Page views per payload minute written by SQL (count column only)."""
-    return [streams.start_append(minute_traffic_sql_stream(messages), f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", trigger)]
+    return [
+        streams.start_append(
+            minute_traffic_sql_stream(messages),
+            f"{out_dir}/counts",
+            f"{out_dir}/_checkpoints/counts",
+            trigger,
+            settings=streams.CURRENT_WATERMARK_LATENESS,
+        )
+    ]
 
 
 def start_late_panes(

@@ -105,3 +105,16 @@ def test_row_arriving_in_the_closing_batch_is_late(spark):
     _run(SJ.start_window_reports(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
     stats = sorted((_seconds(r.window_end), r.pageviews, r.total_bytes, r.unique_users) for r in spark.read.parquet(f"{out}/stats").collect())
     assert stats == [(60, 1, 100, 1.0), (120, 1, 7, 1.0)]
+
+
+def test_sql_counts_drop_rows_in_the_closing_batch(spark):
+    # Batch 2 brings payload t=50 while its own watermark (70) has reached the window end (60);
+    # batch 1 also carries a redelivered copy.
+    root = tempfile.mkdtemp(prefix="logpulse-late-sql-")
+    src = os.path.join(root, "messages")
+    first = message("b", 70, 1)
+    batches = [[message("a", 10, 0)], [first, dict(first)], [message("c", 50, 2)], [message("d", 200, 3)]]
+    write_batches(src, batches)
+    out = os.path.join(root, "out")
+    _run(SJ.start_minute_traffic_sql(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
+    assert sorted(r.pageviews for r in spark.read.parquet(f"{out}/counts").collect()) == [1, 1]
