@@ -15,10 +15,11 @@ trailing text or a second value reject it) in which
 Unknown names are ignored and a name given twice takes its last value.
 
 Everything here is a built-in Spark expression, so decoding runs in the JVM
-next to the scan; no Python runs per row. Two parses are made per line: a
-struct parse with a corrupt-record column, which reports values of the wrong
-type, and a parse of the line wrapped in ``[`` ``]``, whose element count
-exposes trailing text and second values that a plain parse ignores.
+next to the scan; no Python runs per row. A struct parse with a
+corrupt-record column reports values of the wrong type. Trailing text and
+second values, which a plain parse ignores, are exposed by parsing the line
+wrapped in ``[`` ``]`` and counting elements; that second parse only runs
+for lines where a ``}`` is followed by more text.
 """
 
 from __future__ import annotations
@@ -51,6 +52,11 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL
 
 _VALUE_COUNT_SCHEMA = T.ArrayType(T.StructType([]))
 
+#: A closing brace followed by more text. A single object whose only ``}`` is
+#: its last character cannot hold a second value or trailing text, so the
+#: bracket-wrapped parse only runs for lines matching this.
+_TEXT_AFTER_BRACE = r"\}[ \t\n\r]*[^ \t\n\r]"
+
 
 def parse_log_object(text: Column) -> Column:
     """Struct of the wire fields plus ``_corrupt_record`` (set on a type error)."""
@@ -80,10 +86,11 @@ def finite_or_null(value: Column) -> Column:
 
 def acceptance(parsed: Column, text: Column) -> Column:
     """Never-null boolean: is ``text`` (with its ``parsed`` struct) an acceptable log object."""
+    single_value = ~text.rlike(_TEXT_AFTER_BRACE) | (json_value_count(text) == 1)
     conditions = [
         parsed.isNotNull(),
         parsed[CORRUPT_COLUMN].isNull(),
-        json_value_count(text) == 1,
+        single_value,
     ]
     conditions += [parsed[name].isNotNull() for name in REQUIRED_TEXT_FIELDS]
     conditions += [integral_long(parsed[name]).isNotNull() for name in REQUIRED_INTEGRAL_FIELDS]

@@ -76,4 +76,6 @@ def extract(
     The output keeps the client address and location; it is not anonymised.
     """
     projected = select_fields(drop_fields(df, "user_agent"), *EXTRACT_COLUMNS)
-    return projected.where(extract_predicate(cutoff, low_exclusive, high_inclusive))
+    # The size range on its own is a plain comparison that reaches the
+    # Parquet scan as a pushed filter; the instant comparison follows.
+    return after_cutoff(bytes_in_range(projected, low_exclusive, high_inclusive), cutoff)

@@ -18,13 +18,27 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that arrives in fewer partitions than the cluster has.
+
+    A large unsplittable file (one row group, one compressed text file) is
+    read by a single task; decoding is CPU-bound, so such inputs are
+    redistributed round-robin first. Inputs already split into enough
+    partitions are returned unchanged and pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _read(spark: SparkSession, base_dir: str, name: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name)).select(*columns)
 
 
 def access_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines of batch log files: ``line_id``, ``file_name``, ``value``."""
-    return _read(spark, base_dir, "access_lines", ACCESS_LINES.fieldNames())
+    return spread(_read(spark, base_dir, "access_lines", ACCESS_LINES.fieldNames()))
 
 
 def typed_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,7 +48,7 @@ def typed_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log message stream as a table: ``message_id``, ``publish_time``, ``timestamp_attr``, ``value``."""
-    return _read(spark, base_dir, "log_messages", LOG_MESSAGE.fieldNames())
+    return spread(_read(spark, base_dir, "log_messages", LOG_MESSAGE.fieldNames()))
 
 
 def log_files(spark: SparkSession, path: str) -> DataFrame:
