@@ -103,6 +103,41 @@ def start_text_flushes(
     return _with_trigger(writer, trigger).start()
 
 
+def start_batch_writes(
+    df: DataFrame,
+    folder: str,
+    checkpoint: str,
+    transform,
+    trigger: dict | None = None,
+    name: str | None = None,
+    settings: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Write ``transform(batch)`` of each micro-batch as Parquet under ``folder/batch=<id>``.
+
+    A retried batch overwrites its own folder, so every batch lands once;
+    :func:`read_batches` reads the table back.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    if name:
+        writer = writer.queryName(name)
+    with scoped_conf(df.sparkSession, settings or {}):
+        return _with_trigger(writer, trigger).start()
+
+
+def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All rows written by :func:`start_batch_writes` (empty when nothing was written)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path) or len(fs.listStatus(jvm_path)) == 0:
+        return spark.createDataFrame([], schema)
+    frame = spark.read.schema(schema).option("basePath", folder).parquet(folder)
+    return frame.select(*[f.name for f in frame.schema.fields if f.name != "batch"])
+
+
 def start_snapshots(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Keep a table that always holds a complete-mode result's latest state.
 

@@ -35,6 +35,10 @@ from logpulse.streaming import messages as M
 from logpulse.streaming import panes as P
 
 DEFAULT_WINDOW_SECONDS = 60
+#: Schemas of the per-batch tables written by the window jobs.
+COUNTS_SCHEMA = "pageviews BIGINT, minute TIMESTAMP"
+STATS_SCHEMA = "window_end TIMESTAMP, pageviews BIGINT, total_bytes BIGINT, unique_users DOUBLE"
+CODES_SCHEMA = "window_end TIMESTAMP, http_response BIGINT, pageviews BIGINT"
 DEFAULT_LATENESS_SECONDS = 86400
 #: Publish-time retention for deduplicating redeliveries outside windowed jobs.
 REDELIVERY_HORIZON = "1 hour"
@@ -49,41 +53,36 @@ def _accepted_in_windows(messages: DataFrame, size_seconds: int, delay: str) ->
     return records.drop(M.EVENT_TIME).dropDuplicates(["message_id", "window"])
 
 
-def closed_window_stats(
+def window_partials_stream(
     messages: DataFrame,
     keys: tuple[str, ...] = (),
     size_seconds: int = DEFAULT_WINDOW_SECONDS,
     with_users: bool = False,
 ) -> DataFrame:
-    """Per window (and ``keys``): page views, total bytes and distinct users, emitted once when it closes.
+    """Per closed window (and ``keys``) and message bucket: page views, bytes and users.
 
-    Output: ``window_end`` (exclusive), the keys, ``pageviews``,
-    ``total_bytes`` and ``unique_users`` (0 unless ``with_users``).
+    Each window's buckets are emitted together in the micro-batch whose
+    watermark closes it; the sink combines them per batch
+    (:func:`logpulse.streaming.panes.combine_partials`).
     """
     records = _accepted_in_windows(messages, size_seconds, "0 seconds")
-    return P.closed_windows(records, size_seconds, keys, with_users)
+    return P.closed_window_partials(records, keys, with_users)
 
 
-def minute_traffic_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Page views per window, labelled ``minute`` with the window end."""
-    return closed_window_stats(messages, size_seconds=size_seconds).select("pageviews", F.col("window_end").alias("minute"))
+def minute_counts(partials: DataFrame) -> DataFrame:
+    """Final rows of the on-time job: ``pageviews`` and ``minute`` (the window end)."""
+    return P.combine_partials(partials).select("pageviews", F.col("window_end").alias("minute"))
 
 
-def bytes_per_window_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Per closed window: page views and total bytes of the counted messages."""
-    return closed_window_stats(messages, size_seconds=size_seconds).select("window_end", "pageviews", "total_bytes")
+def window_stats(partials: DataFrame) -> DataFrame:
+    """Final per-window rows: ``window_end``, ``pageviews``, ``total_bytes`` and ``unique_users``."""
+    combined = P.combine_partials(partials)
+    return combined.select("window_end", "pageviews", "total_bytes", F.col("unique_users").cast("double").alias("unique_users"))
 
 
-def unique_users_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Per closed window: the number of distinct users (counted exactly from the window's state)."""
-    stats = closed_window_stats(messages, size_seconds=size_seconds, with_users=True)
-    return stats.select("window_end", F.col("unique_users").cast("double").alias("unique_users"))
-
-
-def response_code_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Per closed window and status code: page views."""
-    stats = closed_window_stats(messages, keys=("http_response",), size_seconds=size_seconds)
-    return stats.select("window_end", "http_response", "pageviews")
+def response_code_counts(partials: DataFrame) -> DataFrame:
+    """Final per-window, per-status rows: ``window_end``, ``http_response`` and ``pageviews``."""
+    return P.combine_partials(partials, ("http_response",)).select("window_end", "http_response", "pageviews")
 
 
 def _distinct_by_publish_time(messages: DataFrame) -> DataFrame:
@@ -160,9 +159,18 @@ def dead_letter_stream(messages: DataFrame) -> DataFrame:
 
 
 def start_minute_traffic(messages: DataFrame, out_dir: str, trigger: dict | None = None, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> list[StreamingQuery]:
-    """Page views per window (labelled with the window end) and the raw audit rows, from one source."""
+    """Page views per window (labelled with the window end) and the raw audit rows, from one source.
+
+    Read the counts back with ``streams.read_batches(spark, out_dir + "/counts", COUNTS_SCHEMA)``.
+    """
     return [
-        streams.start_append(minute_traffic_stream(messages, size_seconds), f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", trigger),
+        streams.start_batch_writes(
+            window_partials_stream(messages, size_seconds=size_seconds),
+            f"{out_dir}/counts",
+            f"{out_dir}/_checkpoints/counts",
+            minute_counts,
+            trigger,
+        ),
         streams.start_append(audit_stream(messages), f"{out_dir}/audit", f"{out_dir}/_checkpoints/audit", trigger),
     ]
 
@@ -216,18 +224,22 @@ def start_user_traffic(messages: DataFrame, out_dir: str, trigger: dict | None =
     return [streams.start_snapshots(user_traffic_stream(messages), f"{out_dir}/table", f"{out_dir}/_checkpoints/users", trigger)]
 
 
-def window_report_stream(messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Per closed window: page views, total bytes and distinct users, in one stateful step."""
-    stats = closed_window_stats(messages, size_seconds=size_seconds, with_users=True)
-    return stats.select("window_end", "pageviews", "total_bytes", F.col("unique_users").cast("double").alias("unique_users"))
-
-
 def start_window_reports(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Per closed window: bytes and distinct users (table ``stats``) and status codes (table ``response_codes``)."""
     return [
-        streams.start_append(window_report_stream(messages), f"{out_dir}/stats", f"{out_dir}/_checkpoints/stats", trigger),
-        streams.start_append(
-            response_code_stream(messages), f"{out_dir}/response_codes", f"{out_dir}/_checkpoints/response_codes", trigger
+        streams.start_batch_writes(
+            window_partials_stream(messages, with_users=True),
+            f"{out_dir}/stats",
+            f"{out_dir}/_checkpoints/stats",
+            window_stats,
+            trigger,
+        ),
+        streams.start_batch_writes(
+            window_partials_stream(messages, keys=("http_response",)),
+            f"{out_dir}/response_codes",
+            f"{out_dir}/_checkpoints/response_codes",
+            response_code_counts,
+            trigger,
         ),
     ]
 

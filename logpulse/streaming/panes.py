@@ -92,26 +92,28 @@ def late_panes(rows: DataFrame, size_seconds: int = 60, lateness_seconds: int =
 
 
 CLOSED_STATE_SCHEMA = "pageviews long, total_bytes long, users array<string>"
+#: Buckets a window's messages are spread over, so a burst window is closed by many tasks.
+DEFAULT_BUCKETS = 16
 
 
-def closed_window_function(size_seconds: int, with_users: bool):
-    """State function emitting each window once, at the first micro-batch whose watermark reaches its end.
+def closed_window_function(with_users: bool):
+    """State function emitting each (window, bucket) once, at the first micro-batch whose watermark reaches the end.
 
     Rows that arrive in that batch or later are dropped as late. The state
     holds the running count and byte total (and the distinct users, when
-    asked for) of a window that is still open.
+    asked for) of a window bucket that is still open. Every bucket of a
+    window closes in the same micro-batch, so the buckets' partial results
+    are combined per batch by :func:`combine_partials`.
     """
 
-    def on_window(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def on_bucket(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         end = int(key[0])
         spark_watermark = int(state.getCurrentWatermarkMs())
-        closed = spark_watermark > 0 and spark_watermark >= end
-        if closed:
+        if spark_watermark > 0 and spark_watermark >= end:
             if state.exists:
                 count, total, users = state.get
-                out = {"pageviews": [int(count)], "total_bytes": [int(total)], "unique_users": [len(users or [])]}
-                for i, value in enumerate(key):
-                    out[f"_k{i}"] = [value]
+                out = {f"_k{i}": [value] for i, value in enumerate(key)}
+                out.update({"pageviews": [int(count)], "total_bytes": [int(total)], "users": [list(users or [])]})
                 state.remove()
                 yield pd.DataFrame(out)
             return
@@ -127,35 +129,58 @@ def closed_window_function(size_seconds: int, with_users: bool):
             state.update((int(count), int(total), sorted(seen) if with_users else []))
             state.setTimeoutTimestamp(max(end - 1, spark_watermark))
 
-    return on_window
+    return on_bucket
 
 
-def closed_windows(
-    rows: DataFrame, size_seconds: int = 60, keys: tuple[str, ...] = (), with_users: bool = False
+def closed_window_partials(
+    rows: DataFrame,
+    keys: tuple[str, ...] = (),
+    with_users: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Per window (and ``keys``), page views, bytes and distinct users, emitted once when the window closes.
-
-    ``rows`` holds one row per counted message with ``window``, derived from
-    an event time watermarked with delay 0, plus ``num_bytes`` and
-    ``user_id``. A row is late, and dropped, when the watermark of its own
-    micro-batch has reached its window end. (Spark's built-in append-mode
-    aggregation judges lateness by the previous micro-batch's watermark
-    instead, which admits rows into windows that close in the same batch.)
-    Distinct users are counted exactly from the set kept in state.
+    """Per window, ``keys`` and message bucket: count, bytes and users, emitted once when the window closes.
+
+    ``rows`` holds one row per counted message with ``message_id``,
+    ``window`` (derived from an event time watermarked with delay 0),
+    ``num_bytes`` and ``user_id``. A row is late, and dropped, when the
+    watermark of its own micro-batch has reached its window end. (Spark's
+    built-in append-mode aggregation judges lateness by the previous
+    micro-batch's watermark instead, which admits rows into windows that
+    close in the same batch.) Messages are spread over ``buckets`` by a hash
+    of their id, so one busy window is counted by many tasks.
     """
-    key_cols = [F.unix_millis(F.col("window.end")).alias("window_end_ms"), *[F.col(k) for k in keys]]
+    bucket = F.pmod(F.xxhash64("message_id"), F.lit(buckets)).alias("_bucket")
+    key_cols = [F.unix_millis(F.col("window.end")).alias("window_end_ms"), *[F.col(k) for k in keys], bucket]
     keyed = rows.select(*key_cols, "window", "num_bytes", "user_id")
-    key_schema = ", ".join(f"_k{i + 1} {t}" for i, (_, t) in enumerate(keyed.select(*keys).dtypes))
-    out_schema = "_k0 long" + (f", {key_schema}" if key_schema else "") + ", pageviews long, total_bytes long, unique_users long"
-    emitted = keyed.groupBy("window_end_ms", *keys).applyInPandasWithState(
-        closed_window_function(size_seconds, with_users),
+    names = ["window_end_ms", *keys, "_bucket"]
+    types = dict(keyed.dtypes)
+    out_schema = ", ".join(f"_k{i} {types[n]}" for i, n in enumerate(names))
+    out_schema += ", pageviews long, total_bytes long, users array<string>"
+    emitted = keyed.groupBy(*names).applyInPandasWithState(
+        closed_window_function(with_users),
         outputStructType=out_schema,
         stateStructType=CLOSED_STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    renamed = [F.timestamp_millis("_k0").alias("window_end")] + [F.col(f"_k{i + 1}").alias(k) for i, k in enumerate(keys)]
-    return emitted.select(*renamed, "pageviews", "total_bytes", "unique_users")
+    renamed = [F.col("_k0").alias("window_end_ms")] + [F.col(f"_k{i + 1}").alias(k) for i, k in enumerate(keys)]
+    return emitted.select(*renamed, "pageviews", "total_bytes", "users")
+
+
+def combine_partials(partials: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum the bucket partials of the windows closed in one micro-batch (a batch DataFrame).
+
+    Output: ``window_end``, the keys, ``pageviews``, ``total_bytes`` and
+    ``unique_users`` (distinct users over the buckets' user sets).
+    """
+    combined = partials.groupBy("window_end_ms", *keys).agg(
+        F.sum("pageviews").cast("long").alias("pageviews"),
+        F.sum("total_bytes").cast("long").alias("total_bytes"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("users")))).cast("long").alias("unique_users"),
+    )
+    return combined.select(
+        F.timestamp_millis("window_end_ms").alias("window_end"), *keys, "pageviews", "total_bytes", "unique_users"
+    )
 
 
 def watermark_delay(size_seconds: int, lateness_seconds: int, tolerance_seconds: int = 0) -> str:

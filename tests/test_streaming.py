@@ -55,7 +55,7 @@ def test_on_time_counts_and_audit(spark, replay):
     root, src = replay
     out = os.path.join(root, "minute")
     _run(SJ.start_minute_traffic(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
-    counts = sorted((_seconds(r.minute), r.pageviews) for r in spark.read.parquet(f"{out}/counts").collect())
+    counts = sorted((_seconds(r.minute), r.pageviews) for r in streams.read_batches(spark, f"{out}/counts", SJ.COUNTS_SCHEMA).collect())
     assert counts == [(60, 2), (120, 1), (180, 1)]
     assert spark.read.parquet(f"{out}/audit").count() == 10
 
@@ -100,10 +100,13 @@ def test_row_arriving_in_the_closing_batch_is_late(spark):
     write_batches(src, batches)
     out = os.path.join(root, "out")
     _run(SJ.start_minute_traffic(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
-    counts = sorted((_seconds(r.minute), r.pageviews) for r in spark.read.parquet(f"{out}/counts").collect())
+    counts = sorted((_seconds(r.minute), r.pageviews) for r in streams.read_batches(spark, f"{out}/counts", SJ.COUNTS_SCHEMA).collect())
     assert counts == [(60, 1), (120, 1)]
     _run(SJ.start_window_reports(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
-    stats = sorted((_seconds(r.window_end), r.pageviews, r.total_bytes, r.unique_users) for r in spark.read.parquet(f"{out}/stats").collect())
+    stats = sorted(
+        (_seconds(r.window_end), r.pageviews, r.total_bytes, r.unique_users)
+        for r in streams.read_batches(spark, f"{out}/stats", SJ.STATS_SCHEMA).collect()
+    )
     assert stats == [(60, 1, 100, 1.0), (120, 1, 7, 1.0)]
 
 
@@ -118,3 +121,17 @@ def test_sql_counts_drop_rows_in_the_closing_batch(spark):
     out = os.path.join(root, "out")
     _run(SJ.start_minute_traffic_sql(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
     assert sorted(r.pageviews for r in spark.read.parquet(f"{out}/counts").collect()) == [1, 1]
+
+
+def test_busy_window_is_split_over_buckets(spark):
+    # Made-up burst: 300 messages from 40 users in one minute, closed by a later batch.
+    root = tempfile.mkdtemp(prefix="logpulse-burst-")
+    src = os.path.join(root, "messages")
+    burst = [message(f"m{i}", 5 + (i % 50), 0) for i in range(300)]
+    for i, row in enumerate(burst):
+        row["value"] = row["value"].replace('"user_id": "a"', f'"user_id": "u{i % 40}"')
+    write_batches(src, [burst, [message("late", 130, 1)]])
+    out = os.path.join(root, "out")
+    _run(SJ.start_window_reports(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
+    stats = [tuple(r) for r in streams.read_batches(spark, f"{out}/stats", SJ.STATS_SCHEMA).collect()]
+    assert [(s[1], s[2], s[3]) for s in stats] == [(300, 30000, 40.0)]
