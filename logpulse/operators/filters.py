@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.timefmt import instant_after
 
-#: Cutoff instant of the filtered extract, as written by the original job.
+#: Default cutoff instant of the filtered extract.
 DEFAULT_CUTOFF = "2025-03-03T22:07:40.214042Z"
 #: Response-size range of the filtered extract: above 150 bytes, up to 400 bytes.
 DEFAULT_MIN_BYTES_EXCLUSIVE = 150
