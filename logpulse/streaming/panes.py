@@ -93,7 +93,7 @@ def late_panes(rows: DataFrame, size_seconds: int = 60, lateness_seconds: int =
 
 CLOSED_STATE_SCHEMA = "pageviews long, total_bytes long, users array<string>"
 #: Buckets a window's messages are spread over, so a burst window is closed by many tasks.
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 8
 
 
 def closed_window_function(with_users: bool):
