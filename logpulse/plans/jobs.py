@@ -32,6 +32,14 @@ REJECTED = "rejected"
 EXTRACT = "extract"
 
 
+def line_keys(lines: DataFrame) -> list[str]:
+    """Columns that identify a line: ``line_id`` for line tables, ``file_name`` for text files."""
+    for key in ("line_id", "file_name"):
+        if key in lines.columns:
+            return [key]
+    return []
+
+
 def _routed_lines(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every line with its parse, typed fields, event time and route name."""
     marked = D.mark(lines)
@@ -45,14 +53,16 @@ def _routed_lines(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     return timed.withColumn("_route_name", route)
 
 
-def stage_lines(lines: DataFrame, path: str, keep: Sequence[str] = ("line_id",)) -> sinks.Routed:
+def stage_lines(lines: DataFrame, path: str, keep: Sequence[str] | None = None) -> sinks.Routed:
     """Decode ``lines`` once into a staging dataset with three routes.
 
     ``record``: keep columns, nine log fields and ``timestamp_joda``;
     ``time_rejected``: keep columns and the nine log fields;
     ``rejected``: keep columns and the raw ``value``.
+
+    ``keep`` defaults to the line's identifying column (:func:`line_keys`).
     """
-    keep = list(keep)
+    keep = line_keys(lines) if keep is None else list(keep)
     routes = {
         RECORD: [*keep, *LOG_FIELDS, D.EVENT_TIME],
         TIME_REJECTED: [*keep, *LOG_FIELDS],
@@ -62,14 +72,18 @@ def stage_lines(lines: DataFrame, path: str, keep: Sequence[str] = ("line_id",))
     return sinks.write_routed(routed, path, routes, F.col("_route_name"))
 
 
-def decoded_from_stage(spark: SparkSession, stage: sinks.Routed, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+def _stage_keys(stage: sinks.Routed) -> list[str]:
+    return [k for k in ("line_id", "file_name") if k in stage.schema.fieldNames()]
+
+
+def decoded_from_stage(spark: SparkSession, stage: sinks.Routed) -> DataFrame:
     """All accepted records of a staging dataset, timestamps readable or not."""
-    return stage.read(spark, [RECORD, TIME_REJECTED], [*keep, *LOG_FIELDS])
+    return stage.read(spark, [RECORD, TIME_REJECTED], [*_stage_keys(stage), *LOG_FIELDS])
 
 
-def timed_from_stage(spark: SparkSession, stage: sinks.Routed, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+def timed_from_stage(spark: SparkSession, stage: sinks.Routed) -> DataFrame:
     """Accepted records whose timestamp reads, with ``timestamp_joda``."""
-    return stage.read(spark, [RECORD], [*keep, *LOG_FIELDS, D.EVENT_TIME])
+    return stage.read(spark, [RECORD], [*_stage_keys(stage), *LOG_FIELDS, D.EVENT_TIME])
 
 
 def user_traffic_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -114,8 +128,9 @@ def reject_lines_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> Dat
     exactly, and the line id points back to the source.
     """
     path = f"{out_dir}/quarantine"
-    D.rejects(lines).write.mode("overwrite").json(path)
-    return spark.read.schema("line_id BIGINT, value STRING").json(path)
+    rejected = D.rejects(lines, keep=line_keys(lines))
+    rejected.write.mode("overwrite").json(path)
+    return spark.read.schema(rejected.schema).json(path)
 
 
 def raw_archive_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:

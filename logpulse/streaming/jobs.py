@@ -40,6 +40,8 @@ COUNTS_SCHEMA = "pageviews BIGINT, minute TIMESTAMP"
 STATS_SCHEMA = "window_end TIMESTAMP, pageviews BIGINT, total_bytes BIGINT, unique_users DOUBLE"
 CODES_SCHEMA = "window_end TIMESTAMP, http_response BIGINT, pageviews BIGINT"
 DEFAULT_LATENESS_SECONDS = 86400
+#: Dead letters are flushed on a processing-time cadence.
+DEAD_LETTER_FLUSH = {"processingTime": "10 seconds"}
 #: Publish-time retention for deduplicating redeliveries outside windowed jobs.
 REDELIVERY_HORIZON = "1 hour"
 
@@ -202,7 +204,11 @@ def start_late_panes(
             late_panes_stream(messages, size_seconds, lateness_seconds), f"{out_dir}/panes", f"{out_dir}/_checkpoints/panes", trigger
         ),
         streams.start_text_flushes(
-            dead_letter_stream(messages), f"{out_dir}/deadletter", f"{out_dir}/_checkpoints/deadletter", dead_letter_files, trigger
+            dead_letter_stream(messages),
+            f"{out_dir}/deadletter",
+            f"{out_dir}/_checkpoints/deadletter",
+            dead_letter_files,
+            trigger or DEAD_LETTER_FLUSH,
         ),
     ]
 

@@ -212,3 +212,26 @@ def test_properties_of_windows_and_routes(spark, items):
     assert sorted(tuple(r) for r in by_sql.collect()) == sorted(tuple(r) for r in counts.collect())
     sliding = traffic.sliding_window_counts(timed, D.EVENT_TIME, 5, 1)
     assert (sliding.agg(F.sum("pageviews")).first()[0] or 0) == 5 * accepted
+
+
+def test_jobs_read_plain_text_log_files(spark, tmp_path):
+    from logpulse.sources import tables
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    values = [line(u, t, b) for u, t, b in BOUNDARY]
+    (folder / "access-22.json").write_text("\n".join(values[:4] + ["{broken"]) + "\n")
+    (folder / "access-23.json").write_text("\n".join(values[4:]) + "\n")
+    lines = tables.log_files(spark, str(folder))
+    nested = jobs.user_traffic_job(spark, lines, str(tmp_path / "users"))
+    assert {r.key.user_id: tuple(r.value) for r in nested.collect()} == {
+        "a": (3, 501, 200, 150),
+        "b": (2, 801, 401, 400),
+        "c": (1, 300, 300, 300),
+    }
+    minutes = jobs.minute_traffic_job(spark, lines, str(tmp_path / "minutes"))
+    assert sorted(r.pageviews for r in minutes.collect()) == [1, 2, 3]
+    quarantined = jobs.reject_lines_job(spark, lines, str(tmp_path / "rejects")).collect()
+    assert [r.value for r in quarantined] == ["{broken"] and quarantined[0].file_name.endswith("access-22.json")
+    extract = jobs.archive_and_extract_job(spark, lines, str(tmp_path / "extract"))
+    assert sorted(r.num_bytes for r in extract.collect()) == [151, 300, 400]
