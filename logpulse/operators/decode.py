@@ -24,9 +24,18 @@ EVENT_TIME = "timestamp_joda"
 
 
 def mark(df: DataFrame, text_col: str = "value") -> DataFrame:
-    """Add the parsed struct ``_log`` and the never-null flag ``_accepted``."""
-    parsed = parse_log_object(F.col(text_col))
-    return df.withColumn(PARSED, parsed).withColumn(ACCEPTED, acceptance(F.col(PARSED), F.col(text_col)))
+    """Add the parsed struct ``_log`` and the never-null flag ``_accepted``.
+
+    The parse is produced by a one-row ``explode``: a filter on the result
+    cannot be pushed below that generator, so each line is parsed once, where
+    the frame's partitioning puts it, and the filter and the typed columns
+    read the same parsed value instead of parsing again.
+    """
+    parsed = F.explode(F.array(F.struct(parse_log_object(F.col(text_col)).alias("parsed")))).alias("_parse")
+    columns = [F.col(c) for c in df.columns]
+    exploded = df.select(*columns, parsed)
+    marked = exploded.withColumn(PARSED, F.col("_parse.parsed")).drop("_parse")
+    return marked.withColumn(ACCEPTED, acceptance(F.col(PARSED), F.col(text_col)))
 
 
 def typed(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
