@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import line_dedup, mixing, packing, quality_model, simhash
+from logpulse.llm import line_dedup, line_frequency, mixing, packing, quality_model, simhash, top_products, warc
 from logpulse.llm.stages import MIN_QUALITY, tokenizer_file
+from logpulse.llm.storage import fresh_folder
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,24 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the packed sequences, with a checksum of its ids."""
     pieces = packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def line_frequency_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's word and line counts, and whether the quality rules keep it."""
+    return line_frequency.line_frequency_rules(_table(spark, sf_dir, "documents")).drop("clean_text")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the largest inner products, components in steps of 1/256."""
+    table = _table(spark, sf_dir, "embeddings").where(top_products.is_finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    vectors = table.select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return top_products.top_inner_products(vectors, vectors.where("id % 50 = 0"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives and read every record back."""
+    pages = _table(spark, sf_dir, "pages")
+    path = fresh_folder(pages, "archives")
+    warc.write_archives(pages, path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
