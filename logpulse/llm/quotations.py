@@ -74,13 +74,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parents = sources.groupBy("message_id").agg(F.min_by("source_id", F.struct("level", -F.col("length"), -F.col("source_id"))).alias("parent_id"))
     linked = stored(messages.join(parents, "message_id", "left").select("message_id", "parent_id", own_text().alias("text")), "messages")
 
-    # Each round doubles the replies that a step leads back, until all have reached a first message.
+    # A round doubles the replies that a step leads back; messages whose step has met a first one take no further part.
     steps = stored(linked.select("message_id", F.coalesce("parent_id", "message_id").alias("above"), F.col("parent_id").isNotNull().cast("long").alias("depth")), "replies")
-    while True:
-        further = steps.select(F.col("message_id").alias("above"), F.col("above").alias("top"), F.col("depth").alias("more"))
-        steps = stored(steps.join(further, "above").select("message_id", F.col("top").alias("above"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "replies")
-        if not steps.agg(F.max("more")).first()[0]:
-            break
-        steps = steps.drop("more")
+    steps, moving = steps.where("depth = 0"), steps.where("depth > 0")
+    while not moving.isEmpty():
+        further = steps.unionByName(moving).select(F.col("message_id").alias("above"), F.col("above").alias("top"), F.col("depth").alias("more"))
+        moved = stored(moving.join(further, "above").select("message_id", F.col("top").alias("above"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "replies")
+        steps, moving = steps.unionByName(moved.where("more = 0").drop("more")), moved.where("more > 0").drop("more")
     ordered = linked.join(steps, "message_id").select(F.col("above").alias("conversation_id"), "message_id", "parent_id", "depth", "text")
     return ordered.orderBy("conversation_id", "message_id")
