@@ -18,8 +18,9 @@ Everything here is a built-in Spark expression, so decoding runs in the JVM
 next to the scan; no Python runs per row. A struct parse with a
 corrupt-record column reports values of the wrong type. Trailing text and
 second values, which a plain parse ignores, are exposed by parsing the line
-wrapped in ``[`` ``]`` and counting elements; that second parse only runs
-for lines where a ``}`` is followed by more text.
+wrapped in ``[`` ``]`` and counting elements, and as the value of a name in an
+object, since text such as ``]`` would close the first wrapping; these parses
+only run for lines where a ``}`` is followed by more text.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ from logpulse.schema import (
 )
 
 #: A JSON number as text: optional minus, digits, optional fraction, optional exponent.
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+#: A plain number whose fraction holds a digit other than zero, however far behind the point.
+_FRACTION = r"\A-?[0-9]+\.[0-9]*[1-9][0-9]*\z"
 
 #: Decimal wide enough for every 64-bit integer plus a fraction to test integrality.
 _WIDE_DECIMAL = T.DecimalType(38, 18)
@@ -48,7 +52,7 @@ _LONG_MAX = 2**63 - 1
 #: Parse options: single quotes are allowed (Spark's default), and the corrupt
 #: column is always requested so the parse is never pruned away and type
 #: errors are reported instead of silently becoming null.
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowNonNumericNumbers": "false"}
 
 _VALUE_COUNT_SCHEMA = T.ArrayType(T.StructType([]))
 
@@ -72,9 +76,15 @@ def json_value_count(text: Column) -> Column:
     return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), _VALUE_COUNT_SCHEMA, {"mode": "PERMISSIVE"}))
 
 
+def is_member_value(text: Column) -> Column:
+    """True when ``text`` can stand as the value of a name in an object, so no bracket closes more than it opens."""
+    wrapped = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), f"x STRING, {CORRUPT_COLUMN} STRING", _PARSE_OPTIONS)
+    return wrapped["x"].isNotNull() & wrapped[CORRUPT_COLUMN].isNull()
+
+
 def integral_long(text: Column) -> Column:
     """The 64-bit integer written in ``text`` (``"404"``, ``1234.0``), else null."""
-    wide = F.when(text.rlike(_NUMBER_TEXT), text).try_cast(_WIDE_DECIMAL)
+    wide = F.when(text.rlike(_NUMBER_TEXT) & ~text.rlike(_FRACTION), text).try_cast(_WIDE_DECIMAL)
     integral = (wide == F.floor(wide)) & (wide >= F.lit(_LONG_MIN)) & (wide <= F.lit(_LONG_MAX))
     return F.when(integral, wide.cast(T.LongType()))
 
@@ -86,7 +96,7 @@ def finite_or_null(value: Column) -> Column:
 
 def acceptance(parsed: Column, text: Column) -> Column:
     """Never-null boolean: is ``text`` (with its ``parsed`` struct) an acceptable log object."""
-    single_value = ~text.rlike(_TEXT_AFTER_BRACE) | (json_value_count(text) == 1)
+    single_value = ~text.rlike(_TEXT_AFTER_BRACE) | ((json_value_count(text) == 1) & is_member_value(text))
     conditions = [
         parsed.isNotNull(),
         parsed[CORRUPT_COLUMN].isNull(),

@@ -20,8 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: The event-time layout that reads (see module docstring).
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _SUB_MICRO_DIGITS = r"\.[0-9]{6}([0-9]{1,3})"
 
 
@@ -50,10 +50,11 @@ def event_time_millis(text: Column) -> Column:
 def attribute_event_time(attr: Column) -> Column:
     """Event time of a message attribute: epoch milliseconds when all digits, else RFC 3339.
 
-    Both forms of one instant give the same value (milliseconds).
+    Both forms of one instant give the same value (milliseconds). Numbers of
+    more than 15 digits, beyond any date, don't read.
     """
-    as_millis = F.timestamp_millis(attr.try_cast("bigint"))
-    return F.when(attr.rlike(r"^[0-9]+$"), as_millis).otherwise(event_time_millis(attr))
+    as_millis = F.timestamp_millis(F.when(attr.rlike(r"\A0*[0-9]{1,15}\z"), attr).try_cast("bigint"))
+    return F.when(attr.rlike(r"\A[0-9]+\z"), as_millis).otherwise(event_time_millis(attr))
 
 
 def parse_cutoff(cutoff: str) -> tuple[int, int]:

@@ -65,14 +65,18 @@ def decode_strict(df: DataFrame, key: str = "line_id", keep: Sequence[str] = ("l
     rejected line's ``key``. Because the filter reads the acceptance flag,
     which depends on every field of the parse, Catalyst cannot prune the parse
     away even when later steps use only a few fields; a write fed by this
-    frame commits nothing when the check fails.
+    frame commits nothing when the check fails. The checked rows pass a
+    one-row ``explode``, below which no later filter can move, so rows that a
+    caller drops afterwards are checked too.
     """
     marked = mark(df, text_col)
     guard = F.when(
         ~F.col(ACCEPTED),
         F.raise_error(F.concat(F.lit(f"rejected log line: {key}="), F.col(key).cast("string"))),
     ).otherwise(F.lit(True))
-    return typed(marked.where(guard), keep)
+    columns = [F.col(c).alias(c) for c in (*keep, PARSED)]
+    checked = marked.where(guard).select(F.explode(F.array(F.struct(*columns))).alias("_checked")).select("_checked.*")
+    return typed(checked, keep)
 
 
 def with_event_time(df: DataFrame, ts_col: str = "timestamp", out: str = EVENT_TIME) -> DataFrame:

@@ -121,16 +121,15 @@ def timestamp_column_job(spark: SparkSession, lines: DataFrame, out_dir: str) ->
 
 
 def reject_lines_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write rejected lines to a quarantine folder as JSON-lines text and read them back.
+    """Write rejected lines to a quarantine folder as they were, for replay, and a table that says where they came from.
 
-    Each quarantine line is ``{"line_id": .., "value": ..}``; JSON escaping
-    keeps every raw text (blanks, control characters, broken encodings)
-    exactly, and the line id points back to the source.
+    ``quarantine`` holds the raw text, byte for byte; ``rejected`` the same
+    lines with their identifying column, which is returned.
     """
-    path = f"{out_dir}/quarantine"
-    rejected = D.rejects(lines, keep=line_keys(lines))
-    rejected.write.mode("overwrite").json(path)
-    return spark.read.schema(rejected.schema).json(path)
+    table = sinks.replace_table(D.rejects(lines, keep=line_keys(lines)), f"{out_dir}/rejected")
+    rejected = spark.read.parquet(table)
+    sinks.write_text(rejected, f"{out_dir}/quarantine")
+    return rejected
 
 
 def raw_archive_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -151,8 +150,10 @@ def archive_and_extract_job(
 
     The input is read once: the archive is written first, and the extract is
     decoded from the archive, which holds the same lines byte for byte. A
-    single routed write then produces the extract table and the quarantines
-    of rejected and time-rejected lines.
+    single routed write then holds the extract's rows and the quarantines of
+    rejected and time-rejected lines. The extract, small by then, is copied to
+    ``extract``, a table with its own columns only, which exists even when no
+    row matches.
     """
     archive = sinks.write_text(lines, f"{out_dir}/archive")
     routed = _routed_lines(sinks.read_text(spark, archive), [])
@@ -164,7 +165,8 @@ def archive_and_extract_job(
         REJECTED: ["value"],
     }
     out = sinks.write_routed(routed, f"{out_dir}/routed", routes, route)
-    return out.read(spark, [EXTRACT], filters.EXTRACT_COLUMNS)
+    table = sinks.replace_table(out.read(spark, [EXTRACT], filters.EXTRACT_COLUMNS), f"{out_dir}/extract")
+    return spark.read.parquet(table)
 
 
 def typed_user_traffic_job(spark: SparkSession, logs: DataFrame, out_dir: str) -> DataFrame:

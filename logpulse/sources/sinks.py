@@ -77,5 +77,5 @@ def write_routed(df: DataFrame, path: str, routes: dict[str, list[str]], route_o
             # no route pays for another route's columns.
             projected.append(F.when(route.isin(*keepers), F.col(name)).alias(name))
     out = tagged.select(*projected, route)
-    out.write.mode("overwrite").partitionBy(ROUTE_COLUMN).parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(ROUTE_COLUMN).parquet(path)
     return Routed(path, out.schema)

@@ -80,29 +80,58 @@ def start_append(
         return _with_trigger(writer, trigger).start(path)
 
 
-def start_text_flushes(
-    df: DataFrame, folder: str, checkpoint: str, max_files: int = 10, trigger: dict | None = None, name: str | None = None
-) -> StreamingQuery:
-    """Write each micro-batch's ``value`` column as text under ``folder/batch=<id>``.
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def first_deliveries(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+    """The messages of a micro-batch that no earlier micro-batch has delivered, each once.
 
-    At most ``max_files`` files per flush; batches without rows write nothing.
+    Copies of a message share its publish time, so the ids delivered so far are
+    kept by publish hour in the table ``ledger``, and only the hours that occur
+    in the batch are read. However late a message is, its first delivery
+    counts. A retried batch finds the same messages new as the first attempt.
     """
+    spark = batch.sparkSession
+    hour = F.coalesce(F.floor(F.unix_seconds("publish_time") / 3600), F.lit(-1))
+    distinct = batch.dropDuplicates(["message_id"]).withColumn("publish_hour", hour)
+    folders = [f"{ledger}/publish_hour={row[0]}" for row in batch.select(hour).distinct().collect()]
+    if folders := [folder for folder in folders if _exists(spark, folder)]:
+        known = spark.read.schema("message_id STRING, publish_hour BIGINT, batch BIGINT").option("basePath", ledger).parquet(*folders)
+        distinct = distinct.join(known.where(F.col("batch") != batch_id), ["publish_hour", "message_id"], "left_anti")
+    return distinct
 
-    def flush(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("value").persist()
+
+def start_first_deliveries(messages: DataFrame, ledger: str, checkpoint: str, write, trigger: dict | None = None) -> StreamingQuery:
+    """Call ``write(new, batch_id)`` with the messages of each micro-batch that are delivered for the first time.
+
+    ``write`` must replace what an earlier attempt at the same batch has written.
+    """
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        new = first_deliveries(batch, batch_id, ledger).persist()
         try:
-            if rows.count() == 0:
-                return
-            rows.repartition(max_files).write.mode("overwrite").option("lineSep", "\n").text(f"{folder}/batch={batch_id}")
+            write(new.drop("publish_hour"), batch_id)
+            delivered = new.select("message_id", "publish_hour", F.lit(batch_id).cast("long").alias("batch"))
+            delivered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("publish_hour", "batch").parquet(ledger)
         finally:
-            rows.unpersist()
+            new.unpersist()
 
-    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(flush)
-    if name:
-        writer = writer.queryName(name)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
     return _with_trigger(writer, trigger).start()
 
 
+#: Ends a dead letter: a body may hold line breaks, but not this.
+LETTER_END = "\x1e\n"
+
+
+def flush_text(rows: DataFrame, folder: str, batch_id: int, max_files: int = 10) -> None:
+    """Write the ``value`` column as text under ``folder/batch=<id>``, in at most ``max_files`` files, none without rows."""
+    if not rows.isEmpty():
+        rows.select("value").repartition(max_files).write.mode("overwrite").option("lineSep", LETTER_END).text(f"{folder}/batch={batch_id}")
+
+
 def start_batch_writes(
     df: DataFrame,
     folder: str,
@@ -138,22 +167,6 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     return frame.select(*[f.name for f in frame.schema.fields if f.name != "batch"])
 
 
-def start_snapshots(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Keep a table that always holds a complete-mode result's latest state.
-
-    Each micro-batch writes the whole result as version ``folder/v=<id>``;
-    :func:`read_latest` reads the newest committed version.
-    """
-
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/v={batch_id:012d}")
-
-    writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot)
-    if name:
-        writer = writer.queryName(name)
-    return _with_trigger(writer, trigger).start()
-
-
 def start_upserts(
     df: DataFrame, folder: str, key: str, value: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
@@ -182,12 +195,12 @@ def start_upserts(
 
 
 def read_flushed_text(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines written by :func:`start_text_flushes` (empty when nothing was flushed)."""
+    """All texts written by :func:`flush_text` (empty when nothing was flushed)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path) or len(fs.listStatus(jvm_path)) == 0:
         return spark.createDataFrame([], "value STRING")
-    return spark.read.option("lineSep", "\n").text(f"{folder}/batch=*").select("value")
+    return spark.read.option("lineSep", LETTER_END).text(f"{folder}/batch=*").select("value")
 
 
 def read_latest(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:

@@ -42,8 +42,15 @@ CODES_SCHEMA = "window_end TIMESTAMP, http_response BIGINT, pageviews BIGINT"
 DEFAULT_LATENESS_SECONDS = 86400
 #: Dead letters are flushed on a processing-time cadence.
 DEAD_LETTER_FLUSH = {"processingTime": "10 seconds"}
-#: Publish-time retention for deduplicating redeliveries outside windowed jobs.
-REDELIVERY_HORIZON = "1 hour"
+#: Schemas of the tables written for every message.
+RECORDS_SCHEMA = (
+    "message_id STRING, event_time TIMESTAMP, user_id STRING, ip STRING, lat DOUBLE, lng DOUBLE, timestamp STRING, "
+    "http_request STRING, user_agent STRING, http_response BIGINT, num_bytes BIGINT"
+)
+USER_TRAFFIC_SCHEMA = (
+    "user_id STRING, TotalNumOfBytes BIGINT, TotalSumOfBytes BIGINT, MaxValueOfBytes BIGINT, MinValueOfBytes BIGINT"
+)
+AUDIT_SCHEMA = "user_id STRING, event_timestamp TIMESTAMP, processing_timestamp TIMESTAMP"
 
 
 def _accepted_in_windows(messages: DataFrame, size_seconds: int, delay: str) -> DataFrame:
@@ -87,30 +94,20 @@ def response_code_counts(partials: DataFrame) -> DataFrame:
     return P.combine_partials(partials, ("http_response",)).select("window_end", "http_response", "pageviews")
 
 
-def _distinct_by_publish_time(messages: DataFrame) -> DataFrame:
-    """Drop redelivered copies; state is kept for ``REDELIVERY_HORIZON`` of publish time.
-
-    Redelivered copies are identical, publish time included, and the stream
-    arrives in publish order, so nothing is dropped as late here and the
-    deduplication state stays bounded.
-    """
-    return messages.withWatermark("publish_time", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["message_id"])
-
-
-def decoded_messages_stream(messages: DataFrame) -> DataFrame:
-    """Every distinct accepted message as a typed record with its attribute event time; late ones kept."""
-    marked = M.mark(M.with_attribute_time(_distinct_by_publish_time(messages)))
+def decoded_messages(messages: DataFrame) -> DataFrame:
+    """Accepted messages as typed records with their attribute event time; late ones kept."""
+    marked = M.mark(M.with_attribute_time(messages))
     return M.typed_records(M.routed(marked, True)).select("message_id", M.EVENT_TIME, *LOG_FIELDS)
 
 
-def audit_stream(messages: DataFrame) -> DataFrame:
-    """Audit rows ``(user_id, event_timestamp, processing_timestamp)`` of every distinct accepted message.
+def audit_rows(messages: DataFrame) -> DataFrame:
+    """Audit rows ``(user_id, event_timestamp, processing_timestamp)`` of accepted messages.
 
     ``event_timestamp`` is the body's timestamp (milliseconds); rows whose
     body timestamp does not read are left out. ``processing_timestamp`` is
-    the micro-batch's processing time. No watermark applies: late rows stay.
+    the time of writing. No watermark applies: late rows stay.
     """
-    records = M.with_payload_time(decoded_messages_stream(messages))
+    records = M.with_payload_time(decoded_messages(messages))
     return records.where(F.col(M.PAYLOAD_TIME).isNotNull()).select(
         "user_id",
         F.col(M.PAYLOAD_TIME).alias("event_timestamp"),
@@ -131,14 +128,15 @@ def minute_traffic_sql_stream(messages: DataFrame) -> DataFrame:
     return messages.sparkSession.sql(statements.STREAM_MINUTE_TRAFFIC, logs=timed)
 
 
-def user_traffic_stream(messages: DataFrame) -> DataFrame:
-    """Per-user statistics over distinct accepted messages, late ones included (complete mode)."""
-    records = decoded_messages_stream(messages)
-    return records.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("TotalNumOfBytes"),
-        F.sum("num_bytes").alias("TotalSumOfBytes"),
-        F.max("num_bytes").alias("MaxValueOfBytes"),
-        F.min("num_bytes").alias("MinValueOfBytes"),
+def user_traffic(messages: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per-user statistics: ``totals`` so far, of the same columns, and those of new accepted messages."""
+    bytes_served = F.col("num_bytes")
+    new = decoded_messages(messages).select("user_id", F.lit(1).cast("long").alias("n"), bytes_served.alias("total"), bytes_served.alias("high"), bytes_served.alias("low"))
+    return new.union(totals).groupBy("user_id").agg(
+        F.sum("n").alias("TotalNumOfBytes"),
+        F.sum("total").alias("TotalSumOfBytes"),
+        F.max("high").alias("MaxValueOfBytes"),
+        F.min("low").alias("MinValueOfBytes"),
     )
 
 
@@ -151,15 +149,24 @@ def late_panes_stream(
     return P.late_panes(records, size_seconds, lateness_seconds)
 
 
-def dead_letter_stream(messages: DataFrame) -> DataFrame:
-    """Bodies of distinct messages that fail decoding, verbatim, however late they are."""
-    marked = M.mark(_distinct_by_publish_time(messages))
-    return marked.where(~F.col(D.ACCEPTED)).select("message_id", "value")
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """Messages that :func:`decoded_messages` leaves out: the body fails decoding or the event time does not read."""
+    marked = M.mark(M.with_attribute_time(messages))
+    return marked.where(~F.col(D.ACCEPTED) | F.col(M.EVENT_TIME).isNull()).select("message_id", "value")
 
 
 # Starting the jobs: each output gets its own checkpoint under ``out_dir``.
 
 
+def _start_rows(messages: DataFrame, transform, out_dir: str, name: str, trigger: dict | None) -> StreamingQuery:
+    """Add ``transform`` of every message's first delivery to the table ``name``; read it with ``streams.read_batches``."""
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        transform(new).write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
+
+    return streams.start_first_deliveries(messages, f"{out_dir}/_delivered/{name}", f"{out_dir}/_checkpoints/{name}", write, trigger)
+
+
 def start_minute_traffic(messages: DataFrame, out_dir: str, trigger: dict | None = None, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> list[StreamingQuery]:
     """Page views per window (labelled with the window end) and the raw audit rows, from one source.
 
@@ -173,7 +180,7 @@ def start_minute_traffic(messages: DataFrame, out_dir: str, trigger: dict | None
             minute_counts,
             trigger,
         ),
-        streams.start_append(audit_stream(messages), f"{out_dir}/audit", f"{out_dir}/_checkpoints/audit", trigger),
+        _start_rows(messages, audit_rows, out_dir, "audit", trigger),
     ]
 
 
@@ -199,16 +206,16 @@ def start_late_panes(
     dead_letter_files: int = 10,
 ) -> list[StreamingQuery]:
     """Late-tolerant panes and the dead-letter folder, as two queries over one source."""
+
+    def write_letters(new: DataFrame, batch_id: int) -> None:
+        streams.flush_text(dead_letters(new), f"{out_dir}/deadletter", batch_id, dead_letter_files)
+
     return [
         streams.start_append(
             late_panes_stream(messages, size_seconds, lateness_seconds), f"{out_dir}/panes", f"{out_dir}/_checkpoints/panes", trigger
         ),
-        streams.start_text_flushes(
-            dead_letter_stream(messages),
-            f"{out_dir}/deadletter",
-            f"{out_dir}/_checkpoints/deadletter",
-            dead_letter_files,
-            trigger or DEAD_LETTER_FLUSH,
+        streams.start_first_deliveries(
+            messages, f"{out_dir}/_delivered/deadletter", f"{out_dir}/_checkpoints/deadletter", write_letters, trigger or DEAD_LETTER_FLUSH
         ),
     ]
 
@@ -226,8 +233,14 @@ def start_window_upsert(
 
 
 def start_user_traffic(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Per-user statistics kept current in a versioned table."""
-    return [streams.start_snapshots(user_traffic_stream(messages), f"{out_dir}/table", f"{out_dir}/_checkpoints/users", trigger)]
+    """Per-user statistics kept current in a versioned table; read it with ``streams.read_latest``."""
+    table = f"{out_dir}/table"
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        totals = streams.read_latest(new.sparkSession, table, USER_TRAFFIC_SCHEMA, before=batch_id)
+        user_traffic(new, totals).write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
+
+    return [streams.start_first_deliveries(messages, f"{out_dir}/_delivered/users", f"{out_dir}/_checkpoints/users", write, trigger)]
 
 
 def start_window_reports(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -252,4 +265,4 @@ def start_window_reports(messages: DataFrame, out_dir: str, trigger: dict | None
 
 def start_decoded_messages(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Typed records of every distinct accepted message, appended to a table."""
-    return [streams.start_append(decoded_messages_stream(messages), f"{out_dir}/records", f"{out_dir}/_checkpoints/records", trigger)]
+    return [_start_rows(messages, decoded_messages, out_dir, "records", trigger)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from logpulse.operators import activity, filters, traffic
 from logpulse.operators import decode as D
 from logpulse.plans import jobs
 from logpulse.plans import sql as statements
+from stream_files import body
 
 
 def line(user, ts, num_bytes, **extra):
@@ -235,3 +237,30 @@ def test_jobs_read_plain_text_log_files(spark, tmp_path):
     assert [r.value for r in quarantined] == ["{broken"] and quarantined[0].file_name.endswith("access-22.json")
     extract = jobs.archive_and_extract_job(spark, lines, str(tmp_path / "extract"))
     assert sorted(r.num_bytes for r in extract.collect()) == [151, 300, 400]
+
+
+def _lines(spark, *values):
+    return spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+
+
+def test_strict_check_covers_rows_that_are_dropped_later(spark):
+    good = body(10)
+    assert D.decode_strict(_lines(spark, good, good)).where("line_id = 1").count() == 1
+    with pytest.raises(Exception, match="rejected log line: line_id=0"):
+        D.decode_strict(_lines(spark, "broken", good)).where("line_id = 1").collect()
+
+
+def test_lines_that_only_look_like_one_object(spark):
+    good = body(10)
+    bad = [good + "]", good + "] garbage", good + '] {"x":1}', good + good, good.replace("100", '"12\\n"'), good.replace('"a"', "NaN")]
+    found = D.decode(_lines(spark, good, good + " \n", *bad)).select("line_id").collect()
+    assert sorted(r.line_id for r in found) == [0, 1]
+
+
+def test_stored_extract_and_quarantine(spark, tmp_path):
+    lines = _lines(spark, body(10), "broken \x01 text")
+    jobs.archive_and_extract_job(spark, lines, str(tmp_path / "a"))
+    stored = spark.read.parquet(str(tmp_path / "a" / "extract"))
+    assert stored.count() == 0 and stored.columns == list(filters.EXTRACT_COLUMNS)
+    assert [tuple(r) for r in jobs.reject_lines_job(spark, lines, str(tmp_path / "r")).collect()] == [(1, "broken \x01 text")]
+    assert [r.value for r in spark.read.text(str(tmp_path / "r" / "quarantine")).collect()] == ["broken \x01 text"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from brute_decoder import decode as brute_decode
 from brute_decoder import event_millis
 from logpulse.operators import decode as D

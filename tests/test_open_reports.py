@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-from conftest import data_dir
+from table_folders import data_dir
 from logpulse.operators import anomaly, clustering
 from logpulse.operators import decode as D
 from logpulse.plans import reference_sql, reports

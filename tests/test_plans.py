@@ -1,11 +1,11 @@
-"""Physical-plan checks: JVM-only decoding, one parse per line, pushed filters, one shuffle per count."""
+"""Physical-plan checks: JVM-only decoding, one parse per line and no shuffle, pushed filters, one shuffle per count."""
 
 from __future__ import annotations
 
 import contextlib
 import io
 
-from conftest import data_dir
+from table_folders import data_dir
 from logpulse.operators import decode as D
 from logpulse.operators import filters, traffic
 from logpulse.sources import tables
@@ -22,11 +22,11 @@ def node_names(plan: str) -> list[str]:
     return [line.split(")", 1)[1].split()[0] for line in plan.splitlines() if line.startswith("(")]
 
 
-def test_decode_is_jvm_only_and_parses_after_the_exchange(spark):
+def test_decode_is_jvm_only_and_parses_once(spark):
     plan = physical(D.decode(tables.access_lines(spark, data_dir("sf0.01"))))
     assert "EvalPython" not in plan
     names = node_names(plan)
-    assert names.index("Exchange") < names.index("Generate") < names.index("Filter")
+    assert "Exchange" not in names and names.index("Generate") < names.index("Filter")
     assert plan.count("from_json(StructField(user_id") == 1
 
 

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from logpulse.plans import jobs, reference_sql, reports
 from logpulse.streaming import reference_sql as stream_sql
 from logpulse.streaming import reports as stream_reports

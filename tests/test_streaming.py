@@ -57,7 +57,7 @@ def test_on_time_counts_and_audit(spark, replay):
     _run(SJ.start_minute_traffic(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
     counts = sorted((_seconds(r.minute), r.pageviews) for r in streams.read_batches(spark, f"{out}/counts", SJ.COUNTS_SCHEMA).collect())
     assert counts == [(60, 2), (120, 1), (180, 1)]
-    assert spark.read.parquet(f"{out}/audit").count() == 10
+    assert streams.read_batches(spark, f"{out}/audit", SJ.AUDIT_SCHEMA).count() == 10
 
 
 def test_late_panes_and_dead_letters(spark, replay):
@@ -66,7 +66,7 @@ def test_late_panes_and_dead_letters(spark, replay):
     _run(SJ.start_late_panes(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
     panes = sorted((_seconds(r.window_end), r.pageviews) for r in spark.read.parquet(f"{out}/panes").collect())
     assert panes == [(60, 2), (60, 3), (60, 5), (120, 1), (180, 1)]
-    letters = [r.value for r in spark.read.text(f"{out}/deadletter/*").collect()]
+    letters = [r.value for r in streams.read_flushed_text(spark, f"{out}/deadletter").collect()]
     assert letters == ['{"user_id":"a","num_bytes":1.5} x']
 
 
@@ -80,7 +80,7 @@ def test_restart_gives_same_panes(spark, replay):
         _run(SJ.start_late_panes(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
     panes = sorted((_seconds(r.window_end), r.pageviews) for r in spark.read.parquet(f"{out}/panes").collect())
     assert panes == [(60, 2), (60, 3), (60, 5), (120, 1), (180, 1)]
-    assert spark.read.text(f"{out}/deadletter/*").count() == 1
+    assert streams.read_flushed_text(spark, f"{out}/deadletter").count() == 1
 
 
 def test_sql_counts_on_payload_time(spark, replay):
@@ -135,3 +135,22 @@ def test_busy_window_is_split_over_buckets(spark):
     _run(SJ.start_window_reports(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
     stats = [tuple(r) for r in streams.read_batches(spark, f"{out}/stats", SJ.STATS_SCHEMA).collect()]
     assert [(s[1], s[2], s[3]) for s in stats] == [(300, 30000, 40.0)]
+
+
+def test_delayed_messages_count_once_in_exactly_one_output(spark):
+    # Made-up backlog: messages published hours before the newest arrive after it, one of them again later.
+    root = tempfile.mkdtemp(prefix="logpulse-delayed-")
+    src = os.path.join(root, "messages")
+    delayed, broken = message("delayed", 10, 0), message("broken", 20, 0, value="{two\nlines")
+    unreadable = message("unreadable", 30, 0) | {"timestamp_attr": "9" * 17}
+    batches = [[message("new", 100, 50)], [delayed, broken, unreadable], [dict(delayed), dict(broken), message("newest", 200, 60)]]
+    write_batches(src, batches)
+    out = os.path.join(root, "out")
+    for start in (SJ.start_decoded_messages, SJ.start_minute_traffic, SJ.start_user_traffic, SJ.start_late_panes):
+        _run(start(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
+    records = [r.message_id for r in streams.read_batches(spark, f"{out}/records", SJ.RECORDS_SCHEMA).collect()]
+    letters = [r.value for r in streams.read_flushed_text(spark, f"{out}/deadletter").collect()]
+    assert sorted(records) == ["delayed", "new", "newest"]
+    assert sorted(letters) == sorted([broken["value"], unreadable["value"]])
+    assert streams.read_batches(spark, f"{out}/audit", SJ.AUDIT_SCHEMA).count() == 3
+    assert [tuple(r) for r in streams.read_latest(spark, f"{out}/table", SJ.USER_TRAFFIC_SCHEMA).collect()] == [("a", 3, 300, 100, 100)]
