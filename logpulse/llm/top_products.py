@@ -80,7 +80,12 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     bound = turned_queries[:, :head] @ turned[:, :head].T + np.outer(rest(turned_queries), rest(turned))
     bound += 1e-9 * np.outer(length(queries), length(vectors)) + 1e-6  # rounding never hides a pair
     q, v = np.nonzero((bound >= floors[:, None]) & (query_ids[:, None] != ids[None, :]))
-    scores = np.concatenate([_products(queries[q[i : i + 100_000]], vectors[v[i : i + 100_000]]) for i in range(0, len(q), 100_000)] or [np.array([], np.int64)])
+    if 16 * len(q) > bound.size and length(queries).max() * length(vectors).max() < _EXACT:
+        scores = (queries @ vectors.T)[q, v].astype(np.int64)  # so many pairs are cheaper all at once, and as exact
+    else:
+        scores = np.concatenate([_products(queries[q[i : i + 100_000]], vectors[v[i : i + 100_000]]) for i in range(0, len(q), 100_000)] or [np.array([], np.int64)])
+    reached = scores >= floors[q]
+    q, v, scores = q[reached], v[reached], scores[reached]
     order = np.lexsort((ids[v], ~scores, q))
     q, v, scores = q[order], v[order], scores[order]
     rank = np.arange(len(q)) - np.searchsorted(q, q)
