@@ -43,6 +43,13 @@ _NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 #: A plain number whose fraction holds a digit other than zero, however far behind the point.
 _FRACTION = r"\A-?[0-9]+\.[0-9]*[1-9][0-9]*\z"
 
+#: A member of a text or integral field whose value is an unquoted number with a fraction or an exponent. A name
+#: inside a string value does not match, as its quotes are escaped there.
+_FRACTIONAL_MEMBER = (
+    r"""(["'](?:%s)["'][ \t\n\r]*:[ \t\n\r]*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=[ \t\n\r]*[,}])"""
+    % "|".join(REQUIRED_TEXT_FIELDS + REQUIRED_INTEGRAL_FIELDS)
+)
+
 #: Decimal wide enough for every 64-bit integer plus a fraction to test integrality.
 _WIDE_DECIMAL = T.DecimalType(38, 18)
 
@@ -62,9 +69,25 @@ _VALUE_COUNT_SCHEMA = T.ArrayType(T.StructType([]))
 _TEXT_AFTER_BRACE = r"\}[ \t\n\r]*[^ \t\n\r]"
 
 
+def _with_literal_numbers(text: Column) -> Column:
+    """``text`` with fractional numbers in text and integral fields put in quotes, so that parsing keeps every digit."""
+    return F.regexp_replace(text, _FRACTIONAL_MEMBER, '$1"$2"')
+
+
 def parse_log_object(text: Column) -> Column:
     """Struct of the wire fields plus ``_corrupt_record`` (set on a type error)."""
-    return F.from_json(text, LOG_WIRE, _PARSE_OPTIONS)
+    return F.from_json(_with_literal_numbers(text), LOG_WIRE, _PARSE_OPTIONS)
+
+
+def parse_fields(text: Column, types: dict[str, str]) -> Column:
+    """Struct of the named fields, each read as the given type, plus ``_corrupt_record`` (set on a type error)."""
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, CORRUPT_COLUMN: "string"}.items())
+    return F.from_json(_with_literal_numbers(text), schema, _PARSE_OPTIONS)
+
+
+def json_values(text: Column) -> Column:
+    """The top-level JSON values in ``text`` as strings, whatever their kinds; null when it is not valid JSON."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})
 
 
 def json_value_count(text: Column) -> Column:

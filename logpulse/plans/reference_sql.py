@@ -275,3 +275,43 @@ WHERE num_bytes > 150 AND num_bytes <= 400 AND {_CUTOFF_US_NS}"""
 
 TYPED_RELOAD_DUPLICATES = """
 SELECT log_id, count(*) AS copies FROM typed_logs GROUP BY log_id HAVING count(*) >= 2"""
+
+PAGE_FLOWS = TIMED + f"""
+, ordered AS (
+  SELECT user_id, {_PATH} AS from_path, lead({_PATH}) OVER w AS to_path, lead(event_ms) OVER w - event_ms AS pause
+  FROM timed WINDOW w AS (PARTITION BY user_id ORDER BY event_ms, line_id)
+)
+SELECT from_path, to_path, count(*) AS steps, count(DISTINCT user_id) AS users
+FROM ordered WHERE pause <= 1800000 GROUP BY 1, 2"""
+
+REJECT_CAUSES = DECODED_LINES + """
+, missing AS (
+  SELECT *, CASE WHEN user_id IS NULL THEN 'user_id' WHEN ip IS NULL THEN 'ip' WHEN timestamp IS NULL THEN 'timestamp'
+                 WHEN http_request IS NULL THEN 'http_request' WHEN user_agent IS NULL THEN 'user_agent'
+                 WHEN coalesce(json_type(v_http_response), 'NULL') = 'NULL' THEN 'http_response'
+                 WHEN coalesce(json_type(v_num_bytes), 'NULL') = 'NULL' THEN 'num_bytes' END AS absent
+  FROM checked WHERE line_id IN (SELECT line_id FROM lines WHERE NOT accepted)
+),
+named AS (
+  SELECT file_name,
+         CASE WHEN trim(value, E' \\t\\n\\r') = '' THEN 'blank' WHEN json_valid(norm) AND j IS NULL THEN 'not_object'
+              WHEN j IS NULL THEN 'broken' WHEN absent IS NOT NULL THEN 'missing_field' ELSE 'bad_value' END AS cause,
+         CASE WHEN j IS NULL THEN NULL WHEN absent IS NOT NULL THEN absent WHEN NOT lat_ok THEN 'lat' WHEN NOT lng_ok THEN 'lng'
+              WHEN http_response IS NULL THEN 'http_response' ELSE 'num_bytes' END AS field
+  FROM missing
+)
+SELECT cause, field, count(*) AS lines, count(DISTINCT file_name) AS files FROM named GROUP BY 1, 2"""
+
+TRAFFIC_TABLE_REFRESH = TIMED + f"""
+SELECT 'user_traffic' AS table_name, count(DISTINCT user_id) AS row_count, count(*) AS records FROM decoded
+UNION ALL SELECT 'minute_traffic', count(DISTINCT event_ms // 60000), count(*) FROM timed
+UNION ALL SELECT 'traffic_extract', count(*), count(*) FROM instants WHERE num_bytes > 150 AND num_bytes <= 400 AND {_CUTOFF_US_NS}"""
+
+INCREMENTAL_TRAFFIC_LOAD = TIMED + """
+, dated AS (SELECT line_id, TRY_CAST(CASE WHEN regexp_matches(file_name, '^[^/]*/[0-9]{4}-[0-9]{2}-[0-9]{2}/') THEN split_part(file_name, '/', 2) END AS DATE) AS load_date FROM access_lines),
+shares AS (SELECT load_date, event_ms // 60000 AS m, count(*) AS n FROM timed JOIN dated USING (line_id) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY load_date NULLS LAST) AS place FROM shares),
+counted AS (SELECT load_date, sum(n) AS n, count(*) FILTER (WHERE place = 1) AS begun, count(*) FILTER (WHERE place > 1) AS later FROM ranked GROUP BY 1),
+loaded AS (SELECT load_date, count(*) AS lines FROM dated GROUP BY 1)
+SELECT l.load_date, lines, CAST(coalesce(n, 0) AS BIGINT) AS pageviews, coalesce(begun, 0) AS new_minutes, coalesce(later, 0) AS corrected_minutes
+FROM loaded l LEFT JOIN counted c ON l.load_date IS NOT DISTINCT FROM c.load_date"""

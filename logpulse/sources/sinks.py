@@ -8,6 +8,8 @@ atomic for concurrent readers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,23 @@ def replace_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def replace_named_table(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Replace the contents of the catalog table ``name``, creating it if missing, and return the table.
+
+    The rows are written to a new folder under ``folder`` first; then the
+    table is pointed there in one step. A run that fails before that leaves
+    the table as it was. Earlier folders stay until someone clears them.
+    """
+    spark, path = df.sparkSession, f"{folder}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    return spark.table(name)
+
+
 def write_text(df: DataFrame, path: str, column: str = "value") -> str:
     """Write one text line per row of ``column``, unchanged, replacing ``path``."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from table_folders import data_dir
-from logpulse.plans import jobs, reference_sql, reports
+from logpulse.plans import analyses, jobs, loads, reference_sql, reports
 from logpulse.streaming import reference_sql as stream_sql
 from logpulse.streaming import reports as stream_reports
 
@@ -49,6 +49,10 @@ CASES = {
     "typed_minute_traffic_sql": (jobs.typed_minute_traffic_sql, reference_sql.TYPED_MINUTE_TRAFFIC_SQL),
     "typed_user_traffic": (jobs.typed_user_traffic, reference_sql.TYPED_USER_TRAFFIC),
     "typed_extract": (jobs.typed_extract, reference_sql.TYPED_EXTRACT),
+    "page_flows": (analyses.page_flows, reference_sql.PAGE_FLOWS),
+    "reject_causes": (analyses.reject_causes, reference_sql.REJECT_CAUSES),
+    "traffic_table_refresh": (loads.traffic_table_refresh, reference_sql.TRAFFIC_TABLE_REFRESH),
+    "incremental_traffic_load": (loads.incremental_traffic_load, reference_sql.INCREMENTAL_TRAFFIC_LOAD),
     "typed_reload_duplicates": (reports.typed_reload_duplicates, reference_sql.TYPED_RELOAD_DUPLICATES),
     "stream_attribute_time": (stream_reports.stream_attribute_time, stream_sql.STREAM_ATTRIBUTE_TIME),
     "message_clock_skew": (stream_reports.message_clock_skew, stream_sql.MESSAGE_CLOCK_SKEW),
