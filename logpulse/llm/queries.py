@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logpulse.llm import line_dedup, line_frequency, mixing, packing, quality_model, simhash, top_products, warc
 from logpulse.llm.stages import MIN_QUALITY, tokenizer_file
-from logpulse.llm.storage import fresh_folder
+from logpulse.sources.intermediate import fresh_folder
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from logpulse.llm import warc
-from logpulse.llm.storage import fresh_folder
+from logpulse.sources.intermediate import fresh_folder
 
 # A made-up record inside a payload, complete with a length of its own.
 INNER = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"
