@@ -155,19 +155,21 @@ def hourly_forecast(stream_counts: DataFrame, weights: tuple[float, ...] = (0.5,
 
     Minute counts (labelled with the window end) are summed per hour; the
     forecast for hour ``h + 1`` is a weighted average of the totals of hours
-    ``h, h - 1, ...`` (weights renormalised when fewer hours exist), scaled by
-    the ratio of the same hour yesterday to its own preceding hours when a
-    day of history exists. Columns: hour (the forecast hour's start),
+    ``h, h - 1, ...`` by the clock, averaged with the same hour yesterday if
+    that had traffic. Hours without traffic count as zero; those before the
+    first one have no weight. Columns: hour (the forecast hour's start),
     forecast_pageviews, actual_pageviews (null while the hour is in the future).
     """
     minute_start = F.col("minute") - F.expr("INTERVAL 1 MINUTE")
     hourly = stream_counts.groupBy(tumbling(minute_start, 3600)["start"].alias("hour")).agg(
         F.sum("pageviews").cast("double").alias("total")
     )
-    order = Window.orderBy("hour")
-    lags = [F.lag("total", i).over(order) for i in range(len(weights))]
-    weighted = sum((F.coalesce(lag, F.lit(0.0)) * F.lit(w) for lag, w in zip(lags, weights)), F.lit(0.0))
-    weight_sum = sum((F.when(lag.isNotNull(), F.lit(w)).otherwise(F.lit(0.0)) for lag, w in zip(lags, weights)), F.lit(0.0))
+    number = F.floor(F.unix_seconds("hour") / 3600)
+    known = number - F.min(number).over(Window.partitionBy(F.lit(0)))  # one row an hour
+    order = Window.orderBy(number)
+    total_at = lambda back: F.coalesce(F.sum("total").over(order.rangeBetween(-back, -back)), F.lit(0.0))
+    weighted = sum((total_at(i) * F.lit(w) for i, w in enumerate(weights)), F.lit(0.0))
+    weight_sum = sum((F.when(known >= i, F.lit(w)).otherwise(F.lit(0.0)) for i, w in enumerate(weights)), F.lit(0.0))
     base = hourly.select(
         (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("target"),
         (weighted / weight_sum).alias("level"),

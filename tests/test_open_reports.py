@@ -13,6 +13,7 @@ from table_folders import data_dir
 from logpulse.operators import anomaly, clustering
 from logpulse.operators import decode as D
 from logpulse.plans import reference_sql, reports
+from logpulse.streaming import analysis
 
 
 def _timed_rows(base):
@@ -56,24 +57,38 @@ def test_anomaly_expectation_matches_recomputation(spark):
     base = data_dir("sf0.01")
     rows = _timed_rows(base)
     minutes = rows.groupby(rows.event_ms // 60_000).size().rename("n").reset_index().rename(columns={"event_ms": "m"})
-    minutes["day"] = minutes.m // 1440
-    minutes["hod"] = (minutes.m % 1440) // 60
-    hourly = minutes.groupby(["day", "hod"]).agg(s1=("n", "sum"), s2=("n", lambda x: (x * x).sum())).reset_index()
-    expected = {}
-    for (day, hod) in hourly[["day", "hod"]].itertuples(index=False):
-        history = hourly[(hourly.hod == hod) & (hourly.day < day) & (hourly.day >= day - 7)]
-        if len(history):
-            seen = 60.0 * len(history)
-            expected[(day, hod)] = history.s1.sum() / seen
-    got = reports.traffic_anomaly_minutes(spark, base).collect()
-    assert len(got) == len(minutes)
-    for r in got:
-        m = int(r.minute.replace(tzinfo=dt.timezone.utc).timestamp()) // 60
-        key = (m // 1440, (m % 1440) // 60)
-        if key in expected:
-            assert abs(r.expected - expected[key]) < 1e-9
+    views = dict(zip(minutes.m.tolist(), minutes.n.tolist()))
+    busy, totals = collections.defaultdict(set), collections.Counter()
+    for m, n in views.items():
+        busy[m % 1440 // 60].add(m // 1440)
+        totals[m // 1440, m % 1440 // 60] += n
+    got = {int(r.minute.replace(tzinfo=dt.timezone.utc).timestamp()) // 60: r for r in reports.traffic_anomaly_minutes(spark, base).collect()}
+    for m in set(got) | set(views):
+        day, hour = m // 1440, m % 1440 // 60
+        history = [d for d in range(day - 7, day) if any(d - 7 <= t <= d for t in busy[hour])]
+        assert got[m].pageviews == views.get(m, 0)
+        if history:
+            assert abs(got[m].expected - sum(totals[d, hour] for d in history) / (60 * len(history))) < 1e-9
         else:
-            assert r.expected is None and not r.is_anomaly
+            assert got[m].expected is None and not got[m].is_anomaly
+
+
+def test_anomaly_flags_an_outage(spark):
+    # Made-up traffic: 30 requests in every minute of an hour on three days, but none for two minutes of the last day.
+    origin = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+    silent = {(2, 20), (2, 21)}
+    stamps = [origin + dt.timedelta(days=d, minutes=k, seconds=s) for d in range(3) for k in range(60) if (d, k) not in silent for s in range(30)]
+    frame = spark.createDataFrame(pd.DataFrame({"timestamp_joda": stamps}))
+    flagged = anomaly.anomaly_minutes(frame, "timestamp_joda").where("is_anomaly").collect()
+    assert {(r.minute.day - 1, r.minute.minute, r.pageviews) for r in flagged} == {(2, 20, 0), (2, 21, 0)}
+    assert anomaly.anomaly_minutes(frame.limit(0), "timestamp_joda").count() == 0
+
+
+def test_forecast_goes_by_clock_hours(spark):
+    # Made-up counts: traffic in the hours from 0:00 and 9:00 only; minutes carry their window's end.
+    counts = [(dt.datetime(2025, 3, 1, 0, 5), 1000), (dt.datetime(2025, 3, 1, 9, 5), 200)]
+    got = analysis.hourly_forecast(spark.createDataFrame(counts, "minute timestamp, pageviews long")).collect()
+    assert {r.hour.hour: r.forecast_pageviews for r in got} == {1: 1000.0, 10: 100.0}
 
 
 def test_anomaly_flags_a_burst(spark):
