@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 #: The event-time layout that reads (see module docstring).
 ISO_INSTANT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_OFFSET = r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
+_RFC_3339 = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])\z"
+#: The first and the last millisecond of the years 1 to 9999.
+_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 _SUB_MICRO_DIGITS = r"\.[0-9]{6}([0-9]{1,3})"
 
 
@@ -48,13 +52,19 @@ def event_time_millis(text: Column) -> Column:
 
 
 def attribute_event_time(attr: Column) -> Column:
-    """Event time of a message attribute: epoch milliseconds when all digits, else RFC 3339.
+    """Event time of a message attribute: epoch milliseconds when all digits, else RFC 3339, where a zone is due.
 
-    Both forms of one instant give the same value (milliseconds). Numbers of
-    more than 15 digits, beyond any date, don't read.
+    Both forms of one instant give the same value, truncated to milliseconds.
+    Instants outside the years 1 to 9999 don't read.
     """
-    as_millis = F.timestamp_millis(F.when(attr.rlike(r"\A0*[0-9]{1,15}\z"), attr).try_cast("bigint"))
-    return F.when(attr.rlike(r"\A[0-9]+\z"), as_millis).otherwise(event_time_millis(attr))
+    as_number = F.when(attr.rlike(r"\A0*[0-9]{1,15}\z"), attr).try_cast("bigint")
+    offset = F.regexp_extract(attr, _OFFSET, 0)
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
+    east = F.when(offset == "", 0).when(offset.startswith("-"), -minutes).otherwise(minutes)
+    local = F.concat(F.regexp_replace(attr, _ZONE_SUFFIX, ""), F.lit("Z")).try_cast("timestamp")
+    as_text = F.when(attr.rlike(_RFC_3339), F.unix_millis(local) - east * 60_000)
+    millis = F.when(attr.rlike(r"\A[0-9]+\z"), as_number).otherwise(as_text)
+    return F.timestamp_millis(F.when(millis.between(*_MILLIS_RANGE), millis))
 
 
 def parse_cutoff(cutoff: str) -> tuple[int, int]:

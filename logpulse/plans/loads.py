@@ -89,6 +89,24 @@ def load_report(lines: DataFrame, minutes: DataFrame | None) -> DataFrame:
     return joined.na.fill(0, ["pageviews", "new_minutes", "corrected_minutes"])
 
 
+def join_history(batch_minutes: DataFrame, stream_minutes: DataFrame) -> DataFrame:
+    """One row per minute of either table (``minute``, ``pageviews``), with its ``source``.
+
+    Log files are the complete record, so their count replaces the stream's.
+    """
+    counts = batch_minutes.select("minute", F.col("pageviews").alias("batch")).join(
+        stream_minutes.select("minute", F.col("pageviews").alias("stream")), "minute", "full"
+    )
+    source = F.when(F.col("batch").isNotNull(), "batch").otherwise("stream")
+    return counts.select("minute", F.coalesce("batch", "stream").alias("pageviews"), source.alias("source"))
+
+
+def refresh_history(spark: SparkSession, lines: DataFrame, stream_minutes: DataFrame, out_dir: str, table: str = "traffic_history") -> DataFrame:
+    """Count the page views per minute of log files, join those of the live stream and replace the catalog table ``table``."""
+    batch_minutes = jobs.minute_traffic_job(spark, lines, f"{out_dir}/minutes")
+    return sinks.replace_named_table(join_history(batch_minutes, stream_minutes), table, f"{out_dir}/tables")
+
+
 def traffic_table_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the named report tables from one set of log files."""
     return refresh_tables(spark, tables.access_lines(spark, base_dir), workspace.job_dir(spark, base_dir, "traffic_table_refresh"))

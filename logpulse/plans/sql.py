@@ -15,11 +15,18 @@ FROM {logs}
 GROUP BY window(timestamp_joda, '60 seconds')
 """
 
-#: Page views per one-minute window of the payload time in a stream; only the count is kept.
-#: Counting distinct message ids makes a redelivered message count once within
-#: the one stateful aggregation; the set is dropped when the window closes.
+#: Page views per one-minute window of the payload time in a stream, split by a hash of the message id, so that a
+#: busy minute is counted by many tasks. Counting distinct message ids makes a redelivered message count once within
+#: the one stateful aggregation; the sets are dropped when the window closes.
 STREAM_MINUTE_TRAFFIC = """
-SELECT CAST(size(collect_set(message_id)) AS BIGINT) AS pageviews
+SELECT CAST(size(collect_set(message_id)) AS BIGINT) AS pageviews, window.start AS minute
 FROM {logs}
-GROUP BY window(timestamp_joda, '1 minute')
+GROUP BY window(timestamp_joda, '1 minute'), pmod(xxhash64(message_id), 8)
+"""
+
+#: Page views of the windows that closed in one micro-batch.
+CLOSED_MINUTES = """
+SELECT SUM(pageviews) AS pageviews, minute
+FROM {counts}
+GROUP BY minute
 """

@@ -64,20 +64,10 @@ def scoped_conf(spark: SparkSession, settings: dict[str, str]):
 CURRENT_WATERMARK_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def start_append(
-    df: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    name: str | None = None,
-    settings: dict[str, str] | None = None,
-) -> StreamingQuery:
-    """Append rows to the Parquet table at ``path`` (created if missing)."""
+def start_append(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append rows to the catalog table ``table``, creating it with the stream's columns if missing."""
     writer = df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    with scoped_conf(df.sparkSession, settings or {}):
-        return _with_trigger(writer, trigger).start(path)
+    return _with_trigger(writer, trigger).toTable(table)
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
@@ -103,6 +93,11 @@ def first_deliveries(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     return distinct
 
 
+def start_batches(df: DataFrame, checkpoint: str, write, trigger: dict | None = None) -> StreamingQuery:
+    """Call ``write(batch, batch_id)`` with every micro-batch; it must replace what an earlier attempt at the batch has written."""
+    return _with_trigger(df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
+
+
 def start_first_deliveries(messages: DataFrame, ledger: str, checkpoint: str, write, trigger: dict | None = None) -> StreamingQuery:
     """Call ``write(new, batch_id)`` with the messages of each micro-batch that are delivered for the first time.
 
@@ -118,8 +113,7 @@ def start_first_deliveries(messages: DataFrame, ledger: str, checkpoint: str, wr
         finally:
             new.unpersist()
 
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
-    return _with_trigger(writer, trigger).start()
+    return start_batches(messages, checkpoint, deliver, trigger)
 
 
 #: Ends a dead letter: a body may hold line breaks, but not this.
@@ -163,35 +157,37 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path) or len(fs.listStatus(jvm_path)) == 0:
         return spark.createDataFrame([], schema)
-    frame = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    return frame.select(*[f.name for f in frame.schema.fields if f.name != "batch"])
+    return spark.read.schema(schema).option("basePath", folder).parquet(folder).drop("batch")
 
 
-def start_upserts(
-    df: DataFrame, folder: str, key: str, value: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
-) -> StreamingQuery:
-    """Merge each micro-batch into a table keyed by ``key`` that keeps the largest ``value``.
+def _day(time_column: str):
+    return F.floor(F.unix_seconds(time_column) / 86_400)
+
+
+def read_days(spark: SparkSession, folder: str, schema: str, days: list[int] | None = None, before: int | None = None) -> DataFrame:
+    """The table that :func:`merge_days` keeps: all of it, or some days since 1970 as they were before a micro-batch."""
+    folders = [folder] if days is None else [f"{folder}/day={day}" for day in days]
+    if not (folders := [f for f in folders if _exists(spark, f)]):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, day BIGINT, version BIGINT").option("basePath", folder).parquet(*folders)
+    if before is not None:
+        rows = rows.where(F.col("version") < before)
+    newest = rows.groupBy("day").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["day", "version"], "left_semi").drop("day", "version")
 
-    The merged table is written as a new version ``folder/v=<id>`` from the
-    previous version and the batch's rows, so readers of
-    :func:`read_latest` never see two rows for one key.
+
+def merge_days(changes: DataFrame, batch_id: int, folder: str, schema: str, time_column: str, merge) -> DataFrame:
+    """Merge a micro-batch into a table kept by UTC day, writing a new version of the days that occur in ``changes`` only.
+
+    ``merge(changes, rows)`` returns the days' new rows from those before the
+    batch. Returns these, which are the same when the batch is tried again.
     """
-    spark = df.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = read_latest(spark, folder, batch.schema, before=batch_id)
-        merged = (
-            batch.select(key, value)
-            .unionByName(previous.select(key, value))
-            .groupBy(key)
-            .agg(F.max(value).alias(value))
-        )
-        merged.write.mode("overwrite").parquet(f"{folder}/v={batch_id:012d}")
-
-    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    if name:
-        writer = writer.queryName(name)
-    return _with_trigger(writer, trigger).start()
+    spark = changes.sparkSession
+    days = [row[0] for row in changes.select(_day(time_column)).distinct().collect()]
+    before = read_days(spark, folder, schema, days, before=batch_id)
+    merged = merge(changes, before).withColumn("day", _day(time_column)).withColumn("version", F.lit(batch_id))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "version").parquet(folder)
+    return before
 
 
 def read_flushed_text(spark: SparkSession, folder: str) -> DataFrame:

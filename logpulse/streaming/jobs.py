@@ -39,6 +39,8 @@ DEFAULT_WINDOW_SECONDS = 60
 COUNTS_SCHEMA = "pageviews BIGINT, minute TIMESTAMP"
 STATS_SCHEMA = "window_end TIMESTAMP, pageviews BIGINT, total_bytes BIGINT, unique_users DOUBLE"
 CODES_SCHEMA = "window_end TIMESTAMP, http_response BIGINT, pageviews BIGINT"
+PANES_SCHEMA = "pageviews BIGINT, window_end TIMESTAMP"
+WINDOWS_SCHEMA = "window_end TIMESTAMP, pageviews BIGINT"
 DEFAULT_LATENESS_SECONDS = 86400
 #: Dead letters are flushed on a processing-time cadence.
 DEAD_LETTER_FLUSH = {"processingTime": "10 seconds"}
@@ -116,7 +118,7 @@ def audit_rows(messages: DataFrame) -> DataFrame:
 
 
 def minute_traffic_sql_stream(messages: DataFrame) -> DataFrame:
-    """Page views per one-minute window of the payload time, by a SQL statement; count only.
+    """Page views per one-minute window of the payload time and bucket of messages, by a SQL statement.
 
     The watermark is on the payload time of accepted messages, the column the
     statement windows on. The statement is the query's only stateful
@@ -140,13 +142,13 @@ def user_traffic(messages: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def late_panes_stream(
+def late_counts_stream(
     messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS, lateness_seconds: int = DEFAULT_LATENESS_SECONDS
 ) -> DataFrame:
-    """Panes ``(pageviews, window_end)``: on time at the watermark, then accumulated late panes until expiry."""
+    """Page views per window and bucket of messages: on time at the watermark, then late ones until expiry."""
     delay = P.watermark_delay(size_seconds, lateness_seconds)
     records = _accepted_in_windows(messages, size_seconds, delay)
-    return P.late_panes(records, size_seconds, lateness_seconds)
+    return P.late_counts(records, size_seconds, lateness_seconds)
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -184,19 +186,40 @@ def start_minute_traffic(messages: DataFrame, out_dir: str, trigger: dict | None
     ]
 
 
-def start_minute_traffic_sql(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Page views per payload minute written by SQL (count column only)."""
+def start_minute_traffic_sql(messages: DataFrame, out_dir: str, trigger: dict | None = None, with_minute: bool = False) -> list[StreamingQuery]:
+    """Page views per payload minute counted by SQL: the count alone or, if asked for, with the window's start as ``minute``."""
+
+    def closed(counts: DataFrame) -> DataFrame:
+        minutes = counts.sparkSession.sql(statements.CLOSED_MINUTES, counts=counts)
+        return minutes if with_minute else minutes.select("pageviews")
+
     return [
-        streams.start_append(
+        streams.start_batch_writes(
             minute_traffic_sql_stream(messages),
             f"{out_dir}/counts",
             f"{out_dir}/_checkpoints/counts",
+            closed,
             trigger,
             settings=streams.CURRENT_WATERMARK_LATENESS,
         )
     ]
 
 
+def _start_late_counts(messages: DataFrame, size_seconds: int, lateness_seconds: int, checkpoint: str, write, trigger: dict | None) -> StreamingQuery:
+    """Call ``write(changes, batch_id)`` with the windows that a micro-batch closes or corrects, if there are any."""
+
+    def summed(counts: DataFrame, batch_id: int) -> None:
+        changes = P.window_changes(counts).persist()
+        try:
+            if not changes.isEmpty():
+                write(changes, batch_id)
+        finally:
+            changes.unpersist()
+
+    counts = late_counts_stream(messages, size_seconds, lateness_seconds)
+    return streams.start_batches(counts, checkpoint, summed, trigger)
+
+
 def start_late_panes(
     messages: DataFrame,
     out_dir: str,
@@ -205,15 +228,20 @@ def start_late_panes(
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
     dead_letter_files: int = 10,
 ) -> list[StreamingQuery]:
-    """Late-tolerant panes and the dead-letter folder, as two queries over one source."""
+    """Late-tolerant panes and the dead-letter folder, as two queries over one source.
+
+    Read the panes back with ``streams.read_batches(spark, out_dir + "/panes", PANES_SCHEMA)``.
+    """
 
     def write_letters(new: DataFrame, batch_id: int) -> None:
         streams.flush_text(dead_letters(new), f"{out_dir}/deadletter", batch_id, dead_letter_files)
 
+    def write_panes(changes: DataFrame, batch_id: int) -> None:
+        before = streams.merge_days(changes, batch_id, f"{out_dir}/_totals", WINDOWS_SCHEMA, "window_end", P.add_changes)
+        P.panes(changes, before).write.mode("overwrite").parquet(f"{out_dir}/panes/batch={batch_id}")
+
     return [
-        streams.start_append(
-            late_panes_stream(messages, size_seconds, lateness_seconds), f"{out_dir}/panes", f"{out_dir}/_checkpoints/panes", trigger
-        ),
+        _start_late_counts(messages, size_seconds, lateness_seconds, f"{out_dir}/_checkpoints/panes", write_panes, trigger),
         streams.start_first_deliveries(
             messages, f"{out_dir}/_delivered/deadletter", f"{out_dir}/_checkpoints/deadletter", write_letters, trigger or DEAD_LETTER_FLUSH
         ),
@@ -227,9 +255,12 @@ def start_window_upsert(
     size_seconds: int = DEFAULT_WINDOW_SECONDS,
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
 ) -> list[StreamingQuery]:
-    """Late panes merged into a table with one row per window holding its latest count."""
-    panes = late_panes_stream(messages, size_seconds, lateness_seconds)
-    return [streams.start_upserts(panes, f"{out_dir}/table", "window_end", "pageviews", f"{out_dir}/_checkpoints/upsert", trigger)]
+    """Late panes merged into a table with one row per window holding its latest count; read it with ``streams.read_days``."""
+
+    def merge(changes: DataFrame, batch_id: int) -> None:
+        streams.merge_days(changes, batch_id, f"{out_dir}/table", WINDOWS_SCHEMA, "window_end", P.add_changes)
+
+    return [_start_late_counts(messages, size_seconds, lateness_seconds, f"{out_dir}/_checkpoints/upsert", merge, trigger)]
 
 
 def start_user_traffic(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:

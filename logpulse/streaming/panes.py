@@ -1,132 +1,135 @@
-"""Late panes: an on-time pane at the watermark, then accumulated late panes until expiry.
-
-Spark's watermark is a single threshold; a window with allowed lateness needs
-two: fire at ``end`` and expire at ``end + lateness``. This operator keeps,
-per window, ``(count, fired)`` in Spark's state store with
-``applyInPandasWithState`` and an event-time timeout:
-
-* The stream's watermark is set with delay ``lateness + size``, so Spark never
-  drops a row of a window that has not expired. The logical watermark
-  ``W = Spark watermark + lateness + size`` is the latest event time seen in
-  earlier micro-batches.
-* At the first call with ``W >= end`` the window emits its stored count as
-  the on-time pane (if not zero) and is marked fired.
-* Rows arriving when ``W >= end + lateness`` are discarded and the window's
-  state is removed (it has expired). Otherwise they are added, and a fired
-  window emits the new running total as a late pane.
-* The timeout is set so the function is called again exactly when ``W``
-  reaches ``end`` (to fire) and then ``end + lateness`` (to expire), even
-  when no new rows arrive.
-
-Panes are appended, so a window's panes strictly increase and readers take
-the largest per window. The state function only counts rows; the rows of one
-window in one micro-batch are shipped to one task as Arrow batches.
+"""Closing event-time windows of a stream: once at the watermark, or again for late messages until expiry.
+
+Both operators spread a window's messages over buckets by a hash of their id,
+so a busy minute is counted by many tasks. A bucket is one key of Spark's
+state store (``applyInPandasWithState``) and holds what has arrived while its
+window was open. All buckets of a window close in the same micro-batch, and
+the sink sums what they emit.
+
+Late panes need two thresholds, ``end`` to fire and ``end + lateness`` to
+expire, where Spark has one watermark. That one is set back by ``lateness +
+size``, so Spark never drops a row of a window that has not expired; the
+logical watermark ``W``, the latest event time of earlier micro-batches, is
+``lateness + size`` ahead of it. At the first call with ``W >= end`` a bucket
+emits its count and forgets it. Rows that come later are emitted as they are,
+until ``W`` reaches ``end + lateness``. Running totals are kept by the sink, in
+a table by day (:func:`logpulse.sources.streams.read_days`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE_SCHEMA = "count long, fired boolean"
-PANE_SCHEMA = "pageviews long, window_end_ms long"
+#: Buckets a window's messages are spread over, so a burst window is closed by many tasks.
+DEFAULT_BUCKETS = 8
+#: Distinct users of a window are counted exactly up to this number and estimated, within about 2 %, beyond it.
+EXACT_USERS = 4096
+
+
+def bucket_of(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("message_id"), F.lit(buckets)).alias("_bucket")
 
 
-def pane_function(size_seconds: int, lateness_seconds: int):
-    """The per-window state function for ``applyInPandasWithState``."""
-    size_ms = size_seconds * 1000
+def late_pane_function(size_seconds: int, lateness_seconds: int):
+    """State function of a window's bucket: what came in time, once, and then what comes late."""
     lateness_ms = lateness_seconds * 1000
+    behind = lateness_ms + size_seconds * 1000
 
-    def on_window(key, counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        end = int(key[0])
-        spark_watermark = int(state.getCurrentWatermarkMs())
-        logical = spark_watermark + lateness_ms + size_ms if spark_watermark > 0 else None
-        arrived = 0
-        if not state.hasTimedOut:
-            for frame in counts:
-                arrived += len(frame)
-        stored, fired = (int(state.get[0]), bool(state.get[1])) if state.exists else (0, False)
-        panes: list[int] = []
-        if logical is not None and logical >= end and not fired:
-            fired = True
-            if stored > 0:
-                panes.append(stored)
-        if logical is not None and logical >= end + lateness_ms:
+    def on_bucket(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        end, spark_watermark = int(key[0]), int(state.getCurrentWatermarkMs())
+        arrived = 0 if state.hasTimedOut else sum(map(len, rows))
+        held = int(state.get[0]) if state.exists else 0
+        if spark_watermark <= 0 or spark_watermark + behind < end:
+            if held + arrived:
+                state.update((held + arrived,))
+                state.setTimeoutTimestamp(max(end - behind - 1, spark_watermark))
+            return
+        if state.exists:
             state.remove()
-        else:
-            if arrived:
-                stored += arrived
-                if fired:
-                    panes.append(stored)
-            if stored > 0:
-                state.update((stored, fired))
-                wake = end - lateness_ms - size_ms - 1 if not fired else end - size_ms - 1
-                state.setTimeoutTimestamp(max(wake, spark_watermark))
-        if panes:
-            yield pd.DataFrame({"pageviews": panes, "window_end_ms": [end] * len(panes)})
-
-    return on_window
-
-
-def late_panes(rows: DataFrame, size_seconds: int = 60, lateness_seconds: int = 86400) -> DataFrame:
-    """Panes ``(pageviews, window_end)`` of the counted rows of a stream.
-
-    ``rows`` holds one row per counted message with its tumbling ``window``,
-    derived from an event time watermarked with :func:`watermark_delay`.
-    The ``window`` column travels into the stateful step because it carries
-    the watermark that event-time timeouts need.
+        if spark_watermark + behind >= end + lateness_ms:
+            arrived = 0
+        if held or arrived:
+            yield pd.DataFrame({"window_end_ms": [end], "on_time": [held], "late": [arrived]})
+
+    return on_bucket
+
+
+def late_counts(rows: DataFrame, size_seconds: int = 60, lateness_seconds: int = 86400, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per window and bucket, in each micro-batch that brings any: messages counted in time, at the watermark, and late ones.
+
+    ``rows`` holds one row per counted message with its ``message_id`` and
+    tumbling ``window``, derived from an event time watermarked with
+    :func:`watermark_delay`. The ``window`` column travels into the stateful
+    step because it carries the watermark that event-time timeouts need.
     """
-    keyed = rows.select(F.unix_millis(F.col("window.end")).alias("window_end_ms"), "window")
-    panes = keyed.groupBy("window_end_ms").applyInPandasWithState(
-        pane_function(size_seconds, lateness_seconds),
-        outputStructType=PANE_SCHEMA,
-        stateStructType=STATE_SCHEMA,
+    keyed = rows.select(F.unix_millis(F.col("window.end")).alias("window_end_ms"), bucket_of(buckets), "window")
+    counts = keyed.groupBy("window_end_ms", "_bucket").applyInPandasWithState(
+        late_pane_function(size_seconds, lateness_seconds),
+        outputStructType="window_end_ms long, on_time long, late long",
+        stateStructType="count long",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    return panes.select("pageviews", F.timestamp_millis("window_end_ms").alias("window_end"))
+    return counts.select(F.timestamp_millis("window_end_ms").alias("window_end"), "on_time", "late")
 
 
-CLOSED_STATE_SCHEMA = "pageviews long, total_bytes long, users array<string>"
-#: Buckets a window's messages are spread over, so a burst window is closed by many tasks.
-DEFAULT_BUCKETS = 8
+def window_changes(counts: DataFrame) -> DataFrame:
+    """The buckets' counts of one micro-batch summed per window."""
+    return counts.groupBy("window_end").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
+
+
+def panes(changes: DataFrame, totals: DataFrame) -> DataFrame:
+    """Panes ``(pageviews, window_end)`` of a micro-batch, given the windows' ``totals`` before it.
+
+    A window's first pane holds what came in time; each batch with late
+    messages adds one with the new running total.
+    """
+    before = F.coalesce("pageviews", F.lit(0))
+    in_time = F.when(F.col("on_time") > 0, before + F.col("on_time"))
+    running = F.when(F.col("late") > 0, before + F.col("on_time") + F.col("late"))
+    found = F.explode(F.array_compact(F.array(in_time, running)))
+    return changes.join(totals, "window_end", "left").select(found.alias("pageviews"), "window_end")
+
+
+def add_changes(changes: DataFrame, totals: DataFrame) -> DataFrame:
+    """The windows' running totals ``(window_end, pageviews)`` after a micro-batch."""
+    new = changes.select("window_end", (F.col("on_time") + F.col("late")).alias("pageviews"))
+    return new.unionByName(totals).groupBy("window_end").agg(F.sum("pageviews").alias("pageviews"))
 
 
 def closed_window_function(with_users: bool):
     """State function emitting each (window, bucket) once, at the first micro-batch whose watermark reaches the end.
 
     Rows that arrive in that batch or later are dropped as late. The state
-    holds the running count and byte total (and the distinct users, when
-    asked for) of a window bucket that is still open. Every bucket of a
-    window closes in the same micro-batch, so the buckets' partial results
-    are combined per batch by :func:`combine_partials`.
+    holds the running count and byte total of a window bucket that is still
+    open and, when asked for, the smallest hashes of its users.
     """
 
     def on_bucket(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         end = int(key[0])
         spark_watermark = int(state.getCurrentWatermarkMs())
+        count, total, users = state.get if state.exists else (0, 0, [])
         if spark_watermark > 0 and spark_watermark >= end:
             if state.exists:
-                count, total, users = state.get
-                out = {f"_k{i}": [value] for i, value in enumerate(key)}
-                out.update({"pageviews": [int(count)], "total_bytes": [int(total)], "users": [list(users or [])]})
                 state.remove()
-                yield pd.DataFrame(out)
+                out = {f"_k{i}": [value] for i, value in enumerate(key)}
+                yield pd.DataFrame(out | {"pageviews": [int(count)], "total_bytes": [int(total)], "users": [list(users or [])]})
             return
-        count, total, users = state.get if state.exists else (0, 0, [])
-        seen = set(users or [])
+        users = np.array(users or [], np.int64)
         if not state.hasTimedOut:
             for frame in rows:
                 count += len(frame)
                 total += int(frame["num_bytes"].sum())
                 if with_users:
-                    seen.update(frame["user_id"].tolist())
+                    users = np.union1d(users, frame["user"].to_numpy(np.int64))[:EXACT_USERS]
         if count:
-            state.update((int(count), int(total), sorted(seen) if with_users else []))
+            state.update((int(count), int(total), users.tolist()))
             state.setTimeoutTimestamp(max(end - 1, spark_watermark))
 
     return on_bucket
@@ -146,20 +149,18 @@ def closed_window_partials(
     watermark of its own micro-batch has reached its window end. (Spark's
     built-in append-mode aggregation judges lateness by the previous
     micro-batch's watermark instead, which admits rows into windows that
-    close in the same batch.) Messages are spread over ``buckets`` by a hash
-    of their id, so one busy window is counted by many tasks.
+    close in the same batch.)
     """
-    bucket = F.pmod(F.xxhash64("message_id"), F.lit(buckets)).alias("_bucket")
-    key_cols = [F.unix_millis(F.col("window.end")).alias("window_end_ms"), *[F.col(k) for k in keys], bucket]
-    keyed = rows.select(*key_cols, "window", "num_bytes", "user_id")
+    key_cols = [F.unix_millis(F.col("window.end")).alias("window_end_ms"), *[F.col(k) for k in keys], bucket_of(buckets)]
+    keyed = rows.select(*key_cols, "window", "num_bytes", F.xxhash64("user_id").alias("user"))
     names = ["window_end_ms", *keys, "_bucket"]
     types = dict(keyed.dtypes)
     out_schema = ", ".join(f"_k{i} {types[n]}" for i, n in enumerate(names))
-    out_schema += ", pageviews long, total_bytes long, users array<string>"
+    out_schema += ", pageviews long, total_bytes long, users array<long>"
     emitted = keyed.groupBy(*names).applyInPandasWithState(
         closed_window_function(with_users),
         outputStructType=out_schema,
-        stateStructType=CLOSED_STATE_SCHEMA,
+        stateStructType="pageviews long, total_bytes long, users array<long>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
@@ -167,16 +168,23 @@ def closed_window_partials(
     return emitted.select(*renamed, "pageviews", "total_bytes", "users")
 
 
+def distinct_users(hashes: Column) -> Column:
+    """Number of users from the smallest hashes of each bucket: all of them up to ``EXACT_USERS``, else estimated from their density."""
+    smallest = F.sort_array(F.array_distinct(F.flatten(hashes)))
+    share = (F.get(smallest, F.lit(EXACT_USERS - 1)).cast("double") + 2.0**63) / 2.0**64
+    return F.when(F.size(smallest) < EXACT_USERS, F.size(smallest)).otherwise(F.round((EXACT_USERS - 1) / share)).cast("long")
+
+
 def combine_partials(partials: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Sum the bucket partials of the windows closed in one micro-batch (a batch DataFrame).
 
     Output: ``window_end``, the keys, ``pageviews``, ``total_bytes`` and
-    ``unique_users`` (distinct users over the buckets' user sets).
+    ``unique_users``.
     """
     combined = partials.groupBy("window_end_ms", *keys).agg(
         F.sum("pageviews").cast("long").alias("pageviews"),
         F.sum("total_bytes").cast("long").alias("total_bytes"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("users")))).cast("long").alias("unique_users"),
+        distinct_users(F.collect_list("users")).alias("unique_users"),
     )
     return combined.select(
         F.timestamp_millis("window_end_ms").alias("window_end"), *keys, "pageviews", "total_bytes", "unique_users"

@@ -10,9 +10,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from logpulse.sources import streams
 from logpulse.streaming import jobs as SJ
+from logpulse.streaming import messages, panes, routes
 from stream_files import ORIGIN, message, write_batches
 
 REPLAY = [[10, 20], [70], [130], [30], [40, 50], [86600], [15], [25]]
@@ -64,7 +66,7 @@ def test_late_panes_and_dead_letters(spark, replay):
     root, src = replay
     out = os.path.join(root, "panes")
     _run(SJ.start_late_panes(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
-    panes = sorted((_seconds(r.window_end), r.pageviews) for r in spark.read.parquet(f"{out}/panes").collect())
+    panes = sorted((_seconds(r.window_end), r.pageviews) for r in streams.read_batches(spark, f"{out}/panes", SJ.PANES_SCHEMA).collect())
     assert panes == [(60, 2), (60, 3), (60, 5), (120, 1), (180, 1)]
     letters = [r.value for r in streams.read_flushed_text(spark, f"{out}/deadletter").collect()]
     assert letters == ['{"user_id":"a","num_bytes":1.5} x']
@@ -78,7 +80,7 @@ def test_restart_gives_same_panes(spark, replay):
     for first in range(0, len(batches), 3):
         write_batches(src, batches[first : first + 3], first=first)
         _run(SJ.start_late_panes(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
-    panes = sorted((_seconds(r.window_end), r.pageviews) for r in spark.read.parquet(f"{out}/panes").collect())
+    panes = sorted((_seconds(r.window_end), r.pageviews) for r in streams.read_batches(spark, f"{out}/panes", SJ.PANES_SCHEMA).collect())
     assert panes == [(60, 2), (60, 3), (60, 5), (120, 1), (180, 1)]
     assert streams.read_flushed_text(spark, f"{out}/deadletter").count() == 1
 
@@ -87,7 +89,7 @@ def test_sql_counts_on_payload_time(spark, replay):
     root, src = replay
     out = os.path.join(root, "minute_sql")
     _run(SJ.start_minute_traffic_sql(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
-    counts = sorted(r.pageviews for r in spark.read.parquet(f"{out}/counts").collect())
+    counts = sorted(r.pageviews for r in streams.read_batches(spark, f"{out}/counts", "pageviews BIGINT").collect())
     assert counts == [1, 1, 2]
 
 
@@ -120,7 +122,7 @@ def test_sql_counts_drop_rows_in_the_closing_batch(spark):
     write_batches(src, batches)
     out = os.path.join(root, "out")
     _run(SJ.start_minute_traffic_sql(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
-    assert sorted(r.pageviews for r in spark.read.parquet(f"{out}/counts").collect()) == [1, 1]
+    assert sorted(r.pageviews for r in streams.read_batches(spark, f"{out}/counts", "pageviews BIGINT").collect()) == [1, 1]
 
 
 def test_busy_window_is_split_over_buckets(spark):
@@ -154,3 +156,67 @@ def test_delayed_messages_count_once_in_exactly_one_output(spark):
     assert sorted(letters) == sorted([broken["value"], unreadable["value"]])
     assert streams.read_batches(spark, f"{out}/audit", SJ.AUDIT_SCHEMA).count() == 3
     assert [tuple(r) for r in streams.read_latest(spark, f"{out}/table", SJ.USER_TRAFFIC_SCHEMA).collect()] == [("a", 3, 300, 100, 100)]
+
+
+def test_each_window_keeps_its_latest_pane(spark, replay):
+    root, src = replay
+    out = os.path.join(root, "upsert")
+    _run(SJ.start_window_upsert(streams.message_stream(spark, src, 1), out, AVAILABLE_NOW))
+    table = sorted((_seconds(r.window_end), r.pageviews) for r in streams.read_days(spark, f"{out}/table", SJ.WINDOWS_SCHEMA).collect())
+    assert table == [(60, 5), (120, 1), (180, 1)]
+
+
+def test_busy_minute_with_late_messages_gives_whole_panes(spark):
+    # Made-up burst of 200 messages in one minute, then 50 late ones in two batches.
+    root = tempfile.mkdtemp(prefix="logpulse-late-burst-")
+    src = os.path.join(root, "messages")
+    burst = [message(f"m{i}", i % 60, 0) for i in range(200)]
+    late = [message(f"late{i}", i % 60, 2 + i // 30) for i in range(50)]
+    write_batches(src, [burst, [message("next", 70, 1)], late[:30], late[30:]])
+    _run(SJ.start_late_panes(streams.message_stream(spark, src, 1), f"{root}/out", AVAILABLE_NOW))
+    panes_written = streams.read_batches(spark, f"{root}/out/panes", SJ.PANES_SCHEMA).where("pageviews > 1")
+    assert sorted(r.pageviews for r in panes_written.collect()) == [200, 230, 250]
+
+
+def test_user_estimate_is_exact_for_few_and_close_for_many(spark):
+    for users in (0, 100, 4095, 50_000):
+        hashes = spark.range(users).select(F.array(F.xxhash64("id")).alias("h"))
+        found = hashes.agg(panes.distinct_users(F.collect_list("h")).alias("n")).first()[0]
+        assert found == users if users < panes.EXACT_USERS else abs(found - users) < 0.06 * users
+
+
+def test_every_message_takes_one_route(spark):
+    # Made-up messages: odd attributes, broken bodies with line breaks, copies that come again after a restart.
+    root = tempfile.mkdtemp(prefix="logpulse-routes-")
+    src, out = os.path.join(root, "messages"), os.path.join(root, "out")
+    times = {
+        "digits": "1704067200123", "zone": "2024-01-01T02:00:00.123456789+02:00", "far_zone": "2024-01-01T23:59:00Z",
+        "no_zone": "2024-01-01T00:00:00", "blank": "", "line_end": "1704067200123\n", "too_late": "253402300800000", "huge": "9" * 30, "no_day": "2024-02-30T00:00:00Z",
+    }
+    rows = [message(name, 0, 0) | {"timestamp_attr": text} for name, text in times.items()]
+    broken = message("broken", 0, 0, value='{"a":\r\n1}\n')
+    source = lambda: streams.message_stream(spark, src, 1).select(
+        "message_id", "publish_time", F.when(F.col("message_id") != "zone", F.create_map(F.lit("sent"), "timestamp_attr")).otherwise(F.create_map(F.lit("sent"), "timestamp_attr", F.lit("x"), F.lit("y"))).alias("attributes"), "value"
+    )
+    write_batches(src, [rows, [broken]])
+    _run(routes.start_message_routes(source(), out, "sent", AVAILABLE_NOW))
+    write_batches(src, [[dict(broken), dict(rows[0]), message("new", 5, 0)]], first=2)
+    _run(routes.start_message_routes(source(), out, "sent", AVAILABLE_NOW))
+    found = {r.message_id: r for r in routes.read_routes(spark, out).collect()}
+    assert routes.read_routes(spark, out).count() == len(found) == len(times) + 2
+    assert {i for i, r in found.items() if r.route == "record"} == {"digits", "zone", "far_zone", "new"}
+    assert found["digits"].event_time == found["zone"].event_time and found["digits"].user_id == "a"
+    assert {i for i, r in found.items() if r.route == "unreadable_time"} == set(times) - {"digits", "zone", "far_zone"}
+    assert found["broken"].route == "dead_letter" and found["broken"].value == broken["value"]
+    assert found["huge"].attributes == {"sent": "9" * 30} and found["huge"].value == rows[7]["value"]
+
+
+def test_appends_to_a_named_table_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="logpulse-named-")
+    src = os.path.join(root, "messages")
+    name = "appended_" + os.path.basename(root).replace("-", "_")
+    for first in (0, 1):
+        write_batches(src, [[message(f"m{first}", 10, first)]], first=first)
+        times = messages.with_attribute_time(streams.message_stream(spark, src, 1)).select("message_id", "event_time")
+        _run([streams.start_append(times, name, f"{root}/checkpoint", AVAILABLE_NOW)])
+    assert sorted(r.message_id for r in spark.table(name).collect()) == ["m0", "m1"]
