@@ -9,7 +9,7 @@ from logpulse.functions.timefmt import (
     iso_instant,
     truncate_to_millis,
 )
-from logpulse.functions.windows import sliding, tumbling, window_end, window_start
+from logpulse.functions.windows import tumbling, window_end, window_start
 
 __all__ = [
     "acceptance",
@@ -21,7 +21,6 @@ __all__ = [
     "iso_instant",
     "parse_log_object",
     "request_path",
-    "sliding",
     "truncate_to_millis",
     "tumbling",
     "typed_fields",

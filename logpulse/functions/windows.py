@@ -1,4 +1,4 @@
-"""Epoch-aligned tumbling and sliding windows over event time.
+"""Epoch-aligned tumbling windows over event time.
 
 ``F.window`` aligns windows to the Unix epoch and is evaluated in the JVM; for
 tumbling windows it compiles to a plain projection. A window is the half-open
@@ -30,8 +30,3 @@ def window_start(ts: Column, seconds: int = 60) -> Column:
 def window_end(ts: Column, seconds: int = 60) -> Column:
     """Exclusive end of the tumbling window holding ``ts`` (not ``window_time``, 1 µs earlier)."""
     return tumbling(ts, seconds)["end"]
-
-
-def sliding(ts: Column, size_seconds: int, slide_seconds: int) -> Column:
-    """Struct ``<start, end>`` of every sliding window holding ``ts`` (one row per window)."""
-    return F.window(ts, _duration(size_seconds), _duration(slide_seconds))

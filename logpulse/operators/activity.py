@@ -67,25 +67,17 @@ def sessions(df: DataFrame, ts_col: str, gap_minutes: int = 30, bucket_seconds:
 def traffic_gaps(df: DataFrame, ts_col: str) -> DataFrame:
     """Runs of consecutive empty minutes between the first and last busy minute.
 
-    Busy minutes are found by a distinct over the minute start. Each busy
-    minute's predecessor is found within its UTC day (a window partitioned by
-    day); the first busy minute of a day takes the last busy minute of the
-    latest earlier busy day from a per-day summary. A gap is the run between
-    a busy minute and its predecessor when they are more than a minute apart.
+    Each UTC day's busy minutes, 1440 at most, are gathered in one row; a
+    minute's predecessor lies there or is the last of the day before. A gap is
+    the run between the two when they are more than a minute apart.
     """
-    minute = tumbling(F.col(ts_col), 60)["start"]
-    busy = df.select(F.unix_seconds(minute).alias("m")).distinct().withColumn("day", F.floor(F.col("m") / F.lit(86400)))
-    by_day = Window.partitionBy("day").orderBy("m")
-    within = busy.withColumn("prev_m", F.lag("m").over(by_day))
-    day_last = busy.groupBy("day").agg(F.max("m").alias("last_m"))
-    previous_day_last = day_last.select(
-        "day", F.lag("last_m").over(Window.orderBy("day")).alias("prev_day_last")
-    )
-    joined = within.join(previous_day_last, "day", "left")
-    prev = F.coalesce(F.col("prev_m"), F.col("prev_day_last"))
-    gaps = joined.where(prev.isNotNull() & (F.col("m") - prev > F.lit(60)))
-    return gaps.select(
-        F.timestamp_seconds(prev + F.lit(60)).alias("gap_start"),
-        F.timestamp_seconds(F.col("m")).alias("gap_end"),
-        ((F.col("m") - prev) / F.lit(60) - F.lit(1)).cast("long").alias("empty_minutes"),
+    minute = F.unix_seconds(tumbling(F.col(ts_col), 60)["start"])
+    days = df.groupBy(F.floor(minute / 86400).alias("day")).agg(F.sort_array(F.collect_set(minute)).alias("minutes"))
+    days = days.withColumn("before", F.lag(F.element_at("minutes", -1)).over(Window.orderBy("day")))
+    previous = lambda i: F.when(i == 0, F.col("before")).otherwise(F.get("minutes", i - 1))
+    steps = days.select(F.inline(F.transform("minutes", lambda m, i: F.struct(previous(i).alias("prev"), m.alias("m")))))
+    return steps.where(F.col("m") - F.col("prev") > 60).select(
+        F.timestamp_seconds(F.col("prev") + 60).alias("gap_start"),
+        F.timestamp_seconds("m").alias("gap_end"),
+        ((F.col("m") - F.col("prev")) / 60 - 1).cast("long").alias("empty_minutes"),
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.requests import request_path
 from logpulse.functions.windows import tumbling
+from logpulse.sources.intermediate import stored
 
 FEATURES = [
     "log_pageviews",
@@ -30,12 +31,12 @@ FEATURES = [
 
 
 def user_features(df: DataFrame, ts_col: str) -> DataFrame:
-    """One row of request-pattern features per user."""
+    """One row of request-pattern features per user; distinct values are estimated within 1 %."""
     agg = df.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("pageviews"),
-        F.countDistinct("ip").alias("distinct_ips"),
-        F.countDistinct(request_path(F.col("http_request"))).alias("distinct_paths"),
-        F.countDistinct(tumbling(F.col(ts_col), 60)["start"]).alias("active_minutes"),
+        F.approx_count_distinct("ip", 0.01).alias("distinct_ips"),
+        F.approx_count_distinct(request_path(F.col("http_request")), 0.01).alias("distinct_paths"),
+        F.approx_count_distinct(tumbling(F.col(ts_col), 60)["start"], 0.01).alias("active_minutes"),
         F.avg(F.when(F.col("http_response") >= 400, 1.0).otherwise(0.0)).alias("error_share"),
         F.avg("num_bytes").alias("mean_bytes"),
     )
@@ -53,7 +54,7 @@ def user_features(df: DataFrame, ts_col: str) -> DataFrame:
 
 def crawler_users(df: DataFrame, ts_col: str, k: int = 2, max_iter: int = 50, seed: int = 7) -> DataFrame:
     """Per user: features, the k-means cluster and ``is_automated``."""
-    features = user_features(df, ts_col).na.fill(0.0, subset=FEATURES)
+    features = stored(user_features(df, ts_col).na.fill(0.0, subset=FEATURES), "user-features")
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(features)
     scaler = StandardScaler(inputCol="raw", outputCol="scaled", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)

@@ -52,11 +52,6 @@ def nest_user_stats(flat: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
-def flatten_user_stats(nested: DataFrame) -> DataFrame:
-    """Inverse of :func:`nest_user_stats`."""
-    return nested.select("key.user_id", "value.*")
-
-
 def window_counts(df: DataFrame, ts_col: str, seconds: int = 60, label: str = "start", name: str = "minute") -> DataFrame:
     """Page views per epoch-aligned tumbling window: ``pageviews`` and the window ``start`` or ``end``.
 

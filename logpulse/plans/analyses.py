@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions.requests import request_path
-from logpulse.operators import audience, causes, privacy
+from logpulse.operators import audience, causes, clients, privacy
 from logpulse.operators import decode as D
 from logpulse.plans.reports import timed
 from logpulse.sources import sinks, tables, workspace
@@ -21,6 +21,12 @@ def linked_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return audience.linked_users(stored(requests.select("user_id", "ip").distinct(), "user-addresses"))
 
 
+def automated_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients told apart into programs and people by their requests, learned from the reviewed ones."""
+    requests, reviews = (spark.read.parquet(tables.table_path(base_dir, name)) for name in ("client_requests", "client_reviews"))
+    return clients.automated_clients(D.with_event_time(requests), reviews, D.EVENT_TIME)
+
+
 def page_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often visitors go from one page to the next within a session."""
     views = timed(spark, base_dir).select("user_id", F.col(D.EVENT_TIME).alias("ts"), "line_id", request_path(F.col("http_request")).alias("path"))

@@ -53,7 +53,7 @@ def _routed_lines(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     return timed.withColumn("_route_name", route)
 
 
-def stage_lines(lines: DataFrame, path: str, keep: Sequence[str] | None = None) -> sinks.Routed:
+def stage_lines(lines: DataFrame, path: str, keep: Sequence[str] | None = None, record_columns: Sequence[str] | None = None) -> sinks.Routed:
     """Decode ``lines`` once into a staging dataset with three routes.
 
     ``record``: keep columns, nine log fields and ``timestamp_joda``;
@@ -61,10 +61,12 @@ def stage_lines(lines: DataFrame, path: str, keep: Sequence[str] | None = None)
     ``rejected``: keep columns and the raw ``value``.
 
     ``keep`` defaults to the line's identifying column (:func:`line_keys`).
+    ``record_columns`` names the columns that a job reads of its records, if
+    it needs no others; quarantined lines are always whole.
     """
     keep = line_keys(lines) if keep is None else list(keep)
     routes = {
-        RECORD: [*keep, *LOG_FIELDS, D.EVENT_TIME],
+        RECORD: list(record_columns or [*keep, *LOG_FIELDS, D.EVENT_TIME]),
         TIME_REJECTED: [*keep, *LOG_FIELDS],
         REJECTED: [*keep, "value"],
     }
@@ -86,30 +88,34 @@ def timed_from_stage(spark: SparkSession, stage: sinks.Routed) -> DataFrame:
     return stage.read(spark, [RECORD], [*_stage_keys(stage), *LOG_FIELDS, D.EVENT_TIME])
 
 
+def staged_times(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Event times of the records in ``lines``, all that counting by time needs; other lines are quarantined in ``path``."""
+    return stage_lines(lines, path, record_columns=[D.EVENT_TIME]).read(spark, [RECORD], [D.EVENT_TIME])
+
+
 def user_traffic_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Per-user statistics, nested as ``key`` and ``value``, replacing ``out_dir/table``.
 
     Rejected lines are quarantined in the staging area. Timestamps are not
     read, so records whose timestamp does not read still count.
     """
-    stage = stage_lines(lines, f"{out_dir}/staging")
-    stats = traffic.nest_user_stats(traffic.user_stats(decoded_from_stage(spark, stage)))
+    columns = ["user_id", "num_bytes"]
+    stage = stage_lines(lines, f"{out_dir}/staging", record_columns=columns)
+    stats = traffic.nest_user_stats(traffic.user_stats(stage.read(spark, [RECORD, TIME_REJECTED], columns)))
     table = sinks.replace_table(stats, f"{out_dir}/table")
     return spark.read.parquet(table)
 
 
 def minute_traffic_job(spark: SparkSession, lines: DataFrame, out_dir: str, seconds: int = 60) -> DataFrame:
     """Page views per epoch-aligned window, labelled with the window start, replacing ``out_dir/table``."""
-    stage = stage_lines(lines, f"{out_dir}/staging")
-    counts = traffic.window_counts(timed_from_stage(spark, stage), D.EVENT_TIME, seconds, "start", "minute")
+    counts = traffic.window_counts(staged_times(spark, lines, f"{out_dir}/staging"), D.EVENT_TIME, seconds, "start", "minute")
     table = sinks.replace_table(counts, f"{out_dir}/table")
     return spark.read.parquet(table)
 
 
 def minute_traffic_sql_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """The per-minute page views as one SQL statement over the decoded relation."""
-    stage = stage_lines(lines, f"{out_dir}/staging")
-    counts = spark.sql(statements.MINUTE_TRAFFIC, logs=timed_from_stage(spark, stage))
+    counts = spark.sql(statements.MINUTE_TRAFFIC, logs=staged_times(spark, lines, f"{out_dir}/staging"))
     table = sinks.replace_table(counts, f"{out_dir}/table")
     return spark.read.parquet(table)
 

@@ -69,8 +69,7 @@ def load_by_date(spark: SparkSession, lines: DataFrame, out_dir: str, minutes: D
     for date in dates:
         load = str(date) if date else "undated"
         batch = dated.where(F.col("load_date").eqNullSafe(F.lit(date).cast("date"))).drop("load_date")
-        stage = jobs.stage_lines(batch, f"{out_dir}/staging/{load}")
-        counts = traffic.window_counts(jobs.timed_from_stage(spark, stage), D.EVENT_TIME)
+        counts = traffic.window_counts(jobs.staged_times(spark, batch, f"{out_dir}/staging/{load}"), D.EVENT_TIME)
         minutes = stored(merge_load(minutes, counts, load), "minute-traffic")
     return minutes
 

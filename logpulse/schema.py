@@ -82,21 +82,3 @@ LOG_MESSAGE = T.StructType(
 
 #: Records already decoded by an upstream loader.
 TYPED_LOGS = T.StructType([T.StructField("log_id", T.LongType(), False)] + list(LOG_RECORD.fields))
-
-#: Nested per-user statistics: ``key<user_id>``, ``value<four measures>``.
-USER_TRAFFIC_NESTED = T.StructType(
-    [
-        T.StructField("key", T.StructType([T.StructField("user_id", T.StringType())])),
-        T.StructField(
-            "value",
-            T.StructType(
-                [
-                    T.StructField("TotalNumOfBytes", T.LongType()),
-                    T.StructField("TotalSumOfBytes", T.LongType()),
-                    T.StructField("MaxValueOfBytes", T.LongType()),
-                    T.StructField("MinValueOfBytes", T.LongType()),
-                ]
-            ),
-        ),
-    ]
-)

@@ -66,10 +66,6 @@ class Routed:
         frame = spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
         return frame.where(F.col(ROUTE_COLUMN).isin(*routes)).select(*columns)
 
-    def route_path(self, route: str) -> str:
-        """Folder holding one route's files, readable as a table of its own."""
-        return f"{self.path}/{ROUTE_COLUMN}={route}"
-
 
 def write_routed(df: DataFrame, path: str, routes: dict[str, list[str]], route_of) -> Routed:
     """Write several outputs of one DataFrame in a single pass.

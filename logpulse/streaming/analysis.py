@@ -37,18 +37,22 @@ def _marked(messages: DataFrame) -> DataFrame:
     return M.mark(M.with_attribute_time(M.distinct_messages(messages)))
 
 
-def batch_watermarks(marked: DataFrame, batch_col: str = "batch") -> DataFrame:
+def batch_watermarks(timed: DataFrame, batch_col: str = "batch") -> DataFrame:
     """Per batch: ``watermark``, the latest event time of earlier batches (null for the first)."""
-    per_batch = marked.groupBy(batch_col).agg(F.max(M.EVENT_TIME).alias("latest"))
+    per_batch = timed.groupBy(batch_col).agg(F.max(M.EVENT_TIME).alias("latest"))
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select(batch_col, F.max("latest").over(earlier).alias("watermark"))
 
 
 def placed(messages: DataFrame, batch_of=publish_hour, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Distinct messages with acceptance, event time, window end, batch and the batch's watermark."""
+    """Distinct messages with acceptance, event time, window end, batch and the batch's watermark.
+
+    Watermarks need no body, so none is parsed for them; they are one row a
+    batch, an hour by default, and go to every task.
+    """
     marked = _marked(messages).withColumn("batch", batch_of(F.col("publish_time")))
-    marks = batch_watermarks(marked)
-    return marked.join(marks, "batch", "left").withColumn(
+    marks = batch_watermarks(M.with_attribute_time(messages).withColumn("batch", batch_of(F.col("publish_time"))))
+    return marked.join(F.broadcast(marks), "batch", "left").withColumn(
         "window_end", tumbling(F.col(M.EVENT_TIME), size_seconds)["end"]
     )
 

@@ -32,6 +32,11 @@ def stream_arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.arrival_delay(tables.log_messages(spark, base_dir))
 
 
+def audit_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per minute of event time: how long after it the streaming job wrote the audit rows."""
+    return analysis.processing_lag(spark.read.parquet(tables.table_path(base_dir, "audit_rows")))
+
+
 def stream_dropped_late(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted messages the on-time page-view job drops as late."""
     return analysis.dropped_late(tables.log_messages(spark, base_dir))

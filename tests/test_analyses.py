@@ -7,11 +7,12 @@ import hashlib
 import hmac
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from logpulse.operators import audience, causes, privacy
+from logpulse.operators import audience, causes, clients, privacy
 from logpulse.operators import decode as D
 from logpulse.plans import analyses, loads
-from logpulse.sources import sinks
+from logpulse.sources import sinks, tables
 from table_folders import data_dir
 from test_batch_rules import frame, line
 
@@ -106,3 +107,23 @@ def test_a_load_that_comes_again_changes_nothing(spark, tmp_path):
     assert rows(once) == rows(again) and [r[1] for r in rows(once)] == [2, 2]
     day = lambda d: dt.date(2025, 3, d)
     assert {tuple(r) for r in loads.load_report(df, again).collect()} == {(day(3), 1, 1, 1, 0), (day(4), 2, 2, 1, 1), (day(5), 1, 0, 0, 0), (None, 1, 1, 0, 1)}
+
+
+def test_automated_clients_are_found_among_those_held_out(spark):
+    base = data_dir("sf0.01")
+    requests, reviews = (spark.read.parquet(tables.table_path(base, name)) for name in ("client_requests", "client_reviews"))
+    held_out = F.pmod(F.xxhash64("user_id"), F.lit(3)) == 0
+    found = clients.automated_clients(D.with_event_time(requests), reviews.where(~held_out), D.EVENT_TIME)
+    assert found.count() == requests.select("user_id").distinct().count()
+    judged = found.join(reviews.where(held_out).withColumnRenamed("is_automated", "reviewed"), "user_id").collect()
+    right = sum(r.is_automated == r.reviewed for r in judged)
+    assert len(judged) >= 20 and right >= 0.9 * len(judged), (right, len(judged))
+
+
+def test_history_counts_each_minute_once(spark):
+    # Made-up counts: minute 1 in log files only, 2 in both, 3 in the stream only.
+    at = lambda m: dt.datetime(2025, 3, 1, 0, m)
+    schema = "minute timestamp, pageviews long"
+    batch, stream = spark.createDataFrame([(at(1), 5), (at(2), 7)], schema), spark.createDataFrame([(at(2), 6), (at(3), 4)], schema)
+    found = {(r.minute.minute, r.pageviews, r.source) for r in loads.join_history(batch, stream).collect()}
+    assert found == {(1, 5, "batch"), (2, 7, "batch"), (3, 4, "stream")}

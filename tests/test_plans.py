@@ -7,8 +7,10 @@ import io
 
 from table_folders import data_dir
 from logpulse.operators import decode as D
-from logpulse.operators import filters, traffic
+from logpulse.operators import activity, filters, traffic
+from logpulse.plans import jobs
 from logpulse.sources import tables
+from logpulse.streaming import analysis
 
 
 def physical(df) -> str:
@@ -41,3 +43,19 @@ def test_minute_count_over_typed_records_shuffles_once(spark):
     names = node_names(physical(traffic.window_counts(logs, D.EVENT_TIME)))
     assert names.count("Exchange") == 1
     assert names.count("HashAggregate") == 2
+
+
+def test_gaps_and_late_messages_parse_each_line_once(spark):
+    gaps = activity.traffic_gaps(D.time_valid(D.decode(tables.access_lines(spark, data_dir("sf0.01")))), D.EVENT_TIME)
+    plan = physical(gaps)
+    assert node_names(plan).count("Scan") == 1 and plan.count("from_json(StructField(user_id") == 1
+    assert physical(analysis.dropped_late(tables.log_messages(spark, data_dir("sf0.01")))).count("from_json(StructField(user_id") == 1
+
+
+def test_staging_stores_what_the_job_reads(spark, tmp_path):
+    lines = tables.access_lines(spark, data_dir("sf0.001"))
+    jobs.minute_traffic_job(spark, lines, str(tmp_path))
+    staged = spark.read.parquet(f"{tmp_path}/staging")
+    records = staged.where("_route = 'record'")
+    assert records.where("timestamp_joda is null or user_id is not null or line_id is not null").isEmpty() and not records.isEmpty()
+    assert staged.where("_route = 'time_rejected' and user_id is null").isEmpty()
