@@ -164,26 +164,34 @@ def _day(time_column: str):
     return F.floor(F.unix_seconds(time_column) / 86_400)
 
 
+def _numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers N of the subfolders ``<name>=N``; none if the folder is missing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder, f"{name}=*")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [int(status.getPath().getName().split("=")[1]) for status in found or []]
+
+
 def read_days(spark: SparkSession, folder: str, schema: str, days: list[int] | None = None, before: int | None = None) -> DataFrame:
     """The table that :func:`merge_days` keeps: all of it, or some days since 1970 as they were before a micro-batch."""
-    folders = [folder] if days is None else [f"{folder}/day={day}" for day in days]
-    if not (folders := [f for f in folders if _exists(spark, f)]):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, day BIGINT, version BIGINT").option("basePath", folder).parquet(*folders)
-    if before is not None:
-        rows = rows.where(F.col("version") < before)
-    newest = rows.groupBy("day").agg(F.max("version").alias("version"))
-    return rows.join(newest, ["day", "version"], "left_semi").drop("day", "version")
+    folders = []
+    for day in _numbers(spark, folder, "day") if days is None else days:
+        versions = [v for v in _numbers(spark, f"{folder}/day={day}", "version") if before is None or v < before]
+        if versions:
+            folders.append(f"{folder}/day={day}/version={max(versions)}")
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def merge_days(changes: DataFrame, batch_id: int, folder: str, schema: str, time_column: str, merge) -> DataFrame:
+def merge_days(changes: DataFrame, batch_id: int, folder: str, schema: str, time_column: str, merge) -> DataFrame | None:
     """Merge a micro-batch into a table kept by UTC day, writing a new version of the days that occur in ``changes`` only.
 
     ``merge(changes, rows)`` returns the days' new rows from those before the
-    batch. Returns these, which are the same when the batch is tried again.
+    batch. Returns these, which are the same when the batch is tried again, or
+    None if there are no changes.
     """
     spark = changes.sparkSession
     days = [row[0] for row in changes.select(_day(time_column)).distinct().collect()]
+    if not days:
+        return None
     before = read_days(spark, folder, schema, days, before=batch_id)
     merged = merge(changes, before).withColumn("day", _day(time_column)).withColumn("version", F.lit(batch_id))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "version").parquet(folder)

@@ -206,13 +206,12 @@ def start_minute_traffic_sql(messages: DataFrame, out_dir: str, trigger: dict |
 
 
 def _start_late_counts(messages: DataFrame, size_seconds: int, lateness_seconds: int, checkpoint: str, write, trigger: dict | None) -> StreamingQuery:
-    """Call ``write(changes, batch_id)`` with the windows that a micro-batch closes or corrects, if there are any."""
+    """Call ``write(changes, batch_id)`` with the windows that a micro-batch closes or corrects."""
 
     def summed(counts: DataFrame, batch_id: int) -> None:
         changes = P.window_changes(counts).persist()
         try:
-            if not changes.isEmpty():
-                write(changes, batch_id)
+            write(changes, batch_id)
         finally:
             changes.unpersist()
 
@@ -238,7 +237,8 @@ def start_late_panes(
 
     def write_panes(changes: DataFrame, batch_id: int) -> None:
         before = streams.merge_days(changes, batch_id, f"{out_dir}/_totals", WINDOWS_SCHEMA, "window_end", P.add_changes)
-        P.panes(changes, before).write.mode("overwrite").parquet(f"{out_dir}/panes/batch={batch_id}")
+        if before is not None:
+            P.panes(changes, before).write.mode("overwrite").parquet(f"{out_dir}/panes/batch={batch_id}")
 
     return [
         _start_late_counts(messages, size_seconds, lateness_seconds, f"{out_dir}/_checkpoints/panes", write_panes, trigger),

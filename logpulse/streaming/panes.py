@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-#: Buckets a window's messages are spread over, so a burst window is closed by many tasks.
-DEFAULT_BUCKETS = 8
+#: Buckets a window's messages are spread over, so a burst window is closed by several tasks. Each costs a call per window.
+DEFAULT_BUCKETS = 4
 #: Distinct users of a window are counted exactly up to this number and estimated, within about 2 %, beyond it.
 EXACT_USERS = 4096
 
