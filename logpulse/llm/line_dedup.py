@@ -125,32 +125,34 @@ def _edit_links(max_edits: int):
     return run
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.char_length("line") >= min_chars)
+    lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.col("line") != "")
     return lines.withColumn("item", F.xxhash64("line"))
 
 
 def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 40, group_size: int = GROUP_SIZE) -> DataFrame:
-    """Every line of ``min_chars`` characters or more, with the first line of its class.
+    """Every line that isn't blank, with the first line of its class.
 
-    Lines are compared without white space at their ends. Lines at most
-    ``max_edits`` edits apart link, and a class is all that links reach. The
-    result has ``doc_id``, ``line_no`` (from 0), ``first_doc_id`` and
+    Lines are compared without white space at their ends. Equal lines link,
+    whatever their length, and so do lines of ``min_chars`` characters or more
+    that are at most ``max_edits`` edits apart: in shorter ones so few edits
+    can change what is said. A class is all that links reach. The result has ``doc_id``, ``line_no`` (from 0), ``first_doc_id`` and
     ``first_line_no`` (the smallest of the class) and ``copies``, the lines in
     the class. A class of one line names itself.
 
     Equal lines are one node of the search, known by a 64-bit hash. Longer
     groups of lines with a common substring are dealt over several tasks.
-    Null and empty texts and shorter lines give no row. Rows with equal
+    Null and empty texts and blank lines give no row. Rows with equal
     ``doc_id`` count as separate lines, and as equally early. An empty table
     gives an empty result; columns other than ``doc_id`` and ``text`` are
     ignored.
     """
-    lines = _lines(docs, min_chars)
-    keyed = lines.select(F.col("line").cast("binary").alias("line")).mapInArrow(_substring_keys(max_edits), "key long, item long")
+    lines = _lines(docs)
+    longer = lines.where(F.char_length("line") >= min_chars)
+    keyed = longer.select(F.col("line").cast("binary").alias("line")).mapInArrow(_substring_keys(max_edits), "key long, item long")
     near = stored(shared_keys(keyed), "substrings")
-    wanted = lines.join(near.select("item").distinct(), "item", "left_semi").groupBy("item").agg(F.min("line").alias("line"))
+    wanted = longer.join(near.select("item").distinct(), "item", "left_semi").groupBy("item").agg(F.min("line").alias("line"))
     compared = stored(near.join(wanted, "item"), "compared")
     classes = connected_components(in_blocks(compared, group_size).mapInArrow(_edit_links(max_edits), "a long, b long"))
     placed = lines.select("doc_id", "line_no", "item").join(classes, F.col("item") == F.col("node"), "left")

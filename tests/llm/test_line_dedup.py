@@ -46,18 +46,20 @@ def made_up_lines():
             at, c = rng.randrange(len(base)), rng.choice("xyz")
             base = base[:at] + rng.choice(["", c, c + base[at]]) + base[at + 1 :]
             lines += [base] * rng.choice([1, 2])
+    lines += ["}", "}", "ok", "ok", "ok.", "short one", "short one", "short on", " \t"]
     rng.shuffle(lines)
     return lines
 
 
-def brute_classes(places, texts, limit):
+def brute_classes(places, texts, limit, min_chars):
+    near = lambda a, b: a == b or min(len(a), len(b)) >= min_chars and distance(a, b) <= limit
     group = {p: p for p in places}
     changed = True
     while changed:
         changed = False
         for p in places:
             for q in places:
-                if group[q] < group[p] and distance(texts[p], texts[q]) <= limit:
+                if group[q] < group[p] and near(texts[p], texts[q]):
                     group[p], changed = group[q], True
     return group
 
@@ -65,8 +67,8 @@ def brute_classes(places, texts, limit):
 def test_classes_match_brute_force(spark):
     lines = made_up_lines()
     docs = [(i, "\n".join(lines[i * 4 : i * 4 + 4])) for i in range(len(lines) // 4 + 1)]
-    texts = {(i, n): x.strip() for i, t in docs for n, x in enumerate(t.split("\n")) if len(x.strip()) >= 10}
-    expected = brute_classes(sorted(texts), texts, 2)
+    texts = {(i, n): x.strip() for i, t in docs for n, x in enumerate(t.split("\n")) if x.strip()}
+    expected = brute_classes(sorted(texts), texts, 2, 10)
     for size in (512, 3):
         found = line_dedup.line_classes(spark.createDataFrame(docs, "doc_id long, text string"), 2, 10, size).collect()
         assert {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no) for r in found} == expected
@@ -81,5 +83,5 @@ def test_texts_keep_first_lines_only(documents):
     ]
     found = line_dedup.without_repeated_lines(documents(rows))
     assert found.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "short\nshort", 4: None, 5: "", 7: "x" * 100_000, 8: "more"}
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "short", 4: None, 5: "", 7: "x" * 100_000, 8: "more"}
     assert line_dedup.without_repeated_lines(documents([]).limit(0)).count() == 0
