@@ -48,11 +48,11 @@ def _normal(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(F.btrim(line, F.lit(WHITE_SPACE))), r"[0-9]+", "0"), r"[\x20\x09-\x0D]+", " ")
 
 
-def line_frequency_rules(docs: DataFrame, max_share: float = 0.1, min_documents: int = 10, min_left: float = 0.3, min_words: int = 20, max_repeated: float = 0.3) -> DataFrame:
+def line_frequency_rules(docs: DataFrame, min_documents: int = 10, min_left: float = 0.3, min_words: int = 20, max_repeated: float = 0.3) -> DataFrame:
     """Judge every document by its own repetition and by what is left without its host's common lines.
 
-    ``source`` is the host. A line is common if over ``max_share`` of the
-    host's distinct texts, and over ``min_documents``, hold it; copies of one
+    ``source`` is the host. A line is common if over ``min_documents`` distinct
+    documents of the host hold it, however many the host has. Copies of one
     text count once, so they don't make its lines common. Lines are compared
     by a hash, after :func:`_normal`.
 
@@ -63,31 +63,35 @@ def line_frequency_rules(docs: DataFrame, max_share: float = 0.1, min_documents:
     least ``min_left`` of the words outside common lines) and ``clean_text``,
     the text without its common lines.
 
-    Common lines are few: a host has at most ``1 / max_share`` times as many as
-    a text has lines on average, which is why they travel as one array a host.
     Null texts count as empty and have no words. Null hosts are one host.
     Repeated rows are judged each; an empty table gives an empty result; other
     columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)), _normal)
-    held = docs.select("source", F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))).alias("line"))
-    spread = held.groupBy("source", "line").agg(F.count_distinct("copy").alias("n")).where(F.col("n") > min_documents)
-    hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
-    common = spread.join(hosts, F.col("source").eqNullSafe(F.col("host"))).where(F.col("n") > F.col("texts") * max_share)
-    common = stored(common.groupBy("host").agg(F.collect_list("line").alias("common")), "common-lines")
-
-    is_common = lambda x: F.array_contains("common", F.xxhash64(_normal(x)))
-    in_common = F.aggregate(F.split(text, "\n"), F.lit(0), lambda n, x: n + F.when(is_common(x), F.regexp_count(x, F.lit(WORD))).otherwise(0))
+    copy = F.xxhash64("text").alias("copy")
+    # The hash is taken before the lines are dealt out, once a text.
+    lines = docs.select("source", copy, F.split("text", "\n").alias("lines")).select("source", "copy", F.posexplode("lines").alias("line_no", "line"))
+    lines = lines.where(F.col("line").rlike(WORD)).select("source", "copy", "line_no", F.xxhash64(_normal(F.col("line"))).alias("line"), F.regexp_count("line", F.lit(WORD)).alias("words"))
+    common = lines.groupBy(F.col("source").alias("host"), F.col("line").alias("common")).agg(F.count_distinct("copy").alias("n")).where(F.col("n") > min_documents)
+    common = stored(common.select("host", "common"), "common-lines")
+    found = lines.join(common, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common")), "left_semi")
+    found = found.groupBy(F.col("source").alias("host"), F.col("copy").alias("held_by")).agg(F.collect_set(F.struct("line_no", "words")).alias("common"))
+    found = stored(found, "texts-with-common-lines")
+
     own_lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
     words = words_of(text)
-    judged = docs.join(common, F.col("source").eqNullSafe(F.col("host")), "left").select(
-        "doc_id",
+    judged = docs.select(
+        "doc_id", "source", "text", copy,
         _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"), repeated_words(w).cast("long").alias("n_repeat_words"))).alias("w"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         _let(own_lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.when(F.col("common").isNull(), 0).otherwise(in_common).cast("long").alias("n_common_words"),
-        F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), lambda x: ~is_common(x)), "\n")).alias("clean_text"),
+    ).join(found, F.col("source").eqNullSafe(F.col("host")) & (F.col("copy") == F.col("held_by")), "left")
+    others = lambda x: F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("common.line_no"))
+    clean_text = _let(F.split("text", "\n"), lambda x: F.array_join(F.transform(others(x), lambda i: F.get(x, i)), "\n"))
+    judged = judged.select(
+        "doc_id", "w", "n_symbols", "n_dup_lines",
+        F.coalesce(F.aggregate("common", F.lit(0).cast("long"), lambda n, x: n + x["words"]), F.lit(0).cast("long")).alias("n_common_words"),
+        F.when(F.col("common").isNull(), F.col("text")).otherwise(clean_text).alias("clean_text"),
     )
     n = F.col("w.n_words")
     failed = (n < min_words) | (F.col("w.n_repeat_words") * 100 > n * round(100 * max_repeated))

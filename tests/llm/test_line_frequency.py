@@ -45,3 +45,11 @@ def test_common_lines_deplete_documents(documents):
     assert all(r.kept for i, r in found.items() if i != 100)
     assert found[0].clean_text == rows[0][1].split("\n")[1] and found[101].clean_text == rows[61][1]
     assert line_frequency.line_frequency_rules(documents([]).limit(0)).count() == 0
+
+
+def test_common_lines_do_not_depend_on_the_size_of_the_host(documents):
+    own = lambda n: " ".join(f"{chr(97 + n % 26)}{chr(97 + n // 26)}{chr(97 + k)}" for k in range(25))
+    rows = [(n, f"{own(n)}\nAll rights reserved.\n\nend" if n < 11 else f"{own(n)}\nA line of ten texts" if n < 21 else own(n), host) for n in range(300) for host in ("large", None)]
+    found = line_frequency.line_frequency_rules(documents(rows + rows[:1])).collect()
+    assert len(found) == 601
+    assert {(r.doc_id, r.clean_text, r.n_common_words) for r in found if r.doc_id < 21} == {(n, f"{own(n)}\n" if n < 11 else rows[2 * n][1], 4 if n < 11 else 0) for n in range(21)}
