@@ -115,14 +115,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     cut is a candidate with the offset of its successor; only those that a
     chain from the start of the file meets are records. Others lie inside a
     payload, whose parts are then put together again. A file's candidates, a
-    few numbers each, pass through one task.
+    few numbers each, pass through one task. How files are split follows the
+    cores at hand, so the parts are numbered once and stored with their numbers.
 
     Length and digest are those of the payload read; a ``revisit`` has no
     payload and gives the ones it was written with. Files that don't begin with
     a record give none.
     """
     source = spark.read.option("lineSep", MAGIC).text(path)
-    parts = source.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("part"))
+    numbered = source.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("part"))
+    parts = stored(numbered, "archive-parts")
     head = F.substring_index("value", BREAK, 1)
     content = F.coalesce(_field(head, "Content-Length").try_cast("bigint"), F.lit(-(1 << 40)))
     measured = parts.select("file", "block", "part", F.octet_length("value").cast("long").alias("bytes"), F.octet_length(head).cast("long").alias("head"), content.alias("content"))

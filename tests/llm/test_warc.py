@@ -47,6 +47,21 @@ def test_round_trip(spark, split_bytes):
     assert all(bytes(r.payload) == texts[r.page_id] for r in records if r.record_type == "response")
 
 
+def test_records_stay_whole_when_files_are_split_anew(spark):
+    rows = [(n, f"u{n}", f"{INNER if n % 3 else ''}page {n} " * 20) for n in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
+    path = fresh_folder(pages, "archives")
+    warc.write_archives(pages, path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    records = warc.read_archives(spark, path)
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        found = {r.page_id: bytes(r.payload).decode() for r in records.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {n: html for n, _, html in rows}
+
+
 def test_pages_without_copies_above_the_limit(spark):
     pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (3, "u", "longer text"), (4, "u", "longer text")], "page_id long, url string, html string")
     path = fresh_folder(pages, "archives")
