@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import line_dedup, line_frequency, mixing, packing, quality_model, simhash, top_products, warc
+from logpulse.llm import collocations, line_dedup, line_frequency, mixing, packing, quality_model, simhash, subspace_join, top_products, warc
 from logpulse.llm.stages import MIN_QUALITY, tokenizer_file
 from logpulse.sources.intermediate import fresh_folder
 
@@ -64,3 +64,14 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = fresh_folder(pages, "archives")
     warc.write_archives(pages, path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's group of near-duplicates of the same label, and how many others it links with."""
+    table = _table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").cast("array<double>").alias("vector"))
+    return subspace_join.near_vectors(table).withColumnRenamed("id", "vec_id")
+
+
+def corpus_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"))
