@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import collocations, line_dedup, line_frequency, mixing, packing, quality_model, simhash, subspace_join, top_products, warc
+from logpulse.llm import collocations, hard_negatives, line_dedup, line_frequency, mixing, packing, quality_model, simhash, subspace_join, top_products, warc
 from logpulse.llm.stages import MIN_QUALITY, tokenizer_file
 from logpulse.sources.intermediate import fresh_folder
 
@@ -75,3 +75,12 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def corpus_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most firmly."""
     return collocations.collocations(_table(spark, sf_dir, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; each seventh gets the next label first, so that near vectors of other labels exist."""
+    table = _table(spark, sf_dir, "embeddings").where(top_products.is_finite(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    vectors = table.select(F.col("vec_id").alias("id"), label.alias("label"), steps.alias("vector"), (F.col("vec_id") % 100 == 0).alias("anchor"))
+    return hard_negatives.mine_hard_negatives(vectors)
