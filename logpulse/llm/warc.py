@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.sources.intermediate import stored
+from logpulse.sources.intermediate import fresh_folder, stored
 
 MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
@@ -124,7 +124,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     source = spark.read.option("lineSep", MAGIC).text(path)
     numbered = source.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("part"))
-    parts = stored(numbered, "archive-parts")
+    folder = fresh_folder(numbered, "archive-parts")
+    numbered.write.option("compression", "zstd").parquet(folder)  # as large as the archives, so packed tightly
+    parts = spark.read.schema(numbered.schema).parquet(folder)
     head = F.substring_index("value", BREAK, 1)
     content = F.coalesce(_field(head, "Content-Length").try_cast("bigint"), F.lit(-(1 << 40)))
     measured = parts.select("file", "block", "part", F.octet_length("value").cast("long").alias("bytes"), F.octet_length(head).cast("long").alias("head"), content.alias("content"))
