@@ -20,7 +20,9 @@ corrupt-record column reports values of the wrong type. Trailing text and
 second values, which a plain parse ignores, are exposed by parsing the line
 wrapped in ``[`` ``]`` and counting elements, and as the value of a name in an
 object, since text such as ``]`` would close the first wrapping; these parses
-only run for lines where a ``}`` is followed by more text.
+only run for lines where a ``}`` is followed by more text. A parse by type
+loses digits of unquoted fractions in text fields, and judges every value of a
+name given twice; lines that show signs of either are read again token by token.
 """
 
 from __future__ import annotations
@@ -37,24 +39,23 @@ from logpulse.schema import (
     REQUIRED_TEXT_FIELDS,
 )
 
-#: A JSON number as text: optional minus, digits, optional fraction, optional exponent.
+#: A number as text: optional minus, digits, optional fraction, optional exponent.
 _NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-#: A plain number whose fraction holds a digit other than zero, however far behind the point.
-_FRACTION = r"\A-?[0-9]+\.[0-9]*[1-9][0-9]*\z"
+#: A whole number as text, with zeros at most behind the point and no exponent.
+_WHOLE_TEXT = r"\A-?[0-9]+(\.0+)?\z"
 
-#: A member of a text or integral field whose value is an unquoted number with a fraction or an exponent. A name
-#: inside a string value does not match, as its quotes are escaped there.
-_FRACTIONAL_MEMBER = (
-    r"""(["'](?:%s)["'][ \t\n\r]*:[ \t\n\r]*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=[ \t\n\r]*[,}])"""
-    % "|".join(REQUIRED_TEXT_FIELDS + REQUIRED_INTEGRAL_FIELDS)
-)
+#: What an unquoted number with a fraction or an exponent looks like once it has gone through a double.
+_DOUBLE_TEXT = r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
 
-#: Decimal wide enough for every 64-bit integer plus a fraction to test integrality.
-_WIDE_DECIMAL = T.DecimalType(38, 18)
+#: A member's literal (with its colon), a string, a lone quote, other text or a single mark: all of a JSON text but its white space.
+_TOKEN = (
+    r"""(?s):[ \t\n\r]*+[^"'{}\[\],: \t\n\r]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|["']|[^"'{}\[\],: \t\n\r]++|[{}\[\],:]"""
+)
+_NUMBER_MEMBER = r"\A:[ \t\n\r]*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\z"
 
-_LONG_MIN = -(2**63)
-_LONG_MAX = 2**63 - 1
+#: Longer than any text, for substrings that reach to the end.
+_TO_END = 2**31 - 1
 
 #: Parse options: single quotes are allowed (Spark's default), and the corrupt
 #: column is always requested so the parse is never pruned away and type
@@ -63,26 +64,59 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL
 
 _VALUE_COUNT_SCHEMA = T.ArrayType(T.StructType([]))
 
-#: A closing brace followed by more text. A single object whose only ``}`` is
-#: its last character cannot hold a second value or trailing text, so the
-#: bracket-wrapped parse only runs for lines matching this.
-_TEXT_AFTER_BRACE = r"\}[ \t\n\r]*[^ \t\n\r]"
 
+def parse_log_object(text: Column) -> Column:
+    """Struct of the wire fields plus ``_corrupt_record`` (set on a type error)."""
+    return F.from_json(text, LOG_WIRE, _PARSE_OPTIONS)
 
-def _with_literal_numbers(text: Column) -> Column:
-    """``text`` with fractional numbers in text and integral fields put in quotes, so that parsing keeps every digit."""
-    return F.regexp_replace(text, _FRACTIONAL_MEMBER, '$1"$2"')
 
+def read_tokens(text: Column, names: list[str]) -> Column:
+    """Struct of the named members' last values as they are written, for the few lines where a parse by type isn't enough.
 
-def parse_log_object(text: Column) -> Column:
-    """Struct of the wire fields plus ``_corrupt_record`` (set on a type error)."""
-    return F.from_json(_with_literal_numbers(text), LOG_WIRE, _PARSE_OPTIONS)
+    A string comes with an ``s`` before it and a number, digit by digit, with
+    an ``n``; other values are their JSON text. ``_corrupt_record`` is set if
+    the text is no JSON object.
+    """
+
+    def marked(token: Column) -> Column:
+        number = F.regexp_extract(token, _NUMBER_MEMBER, 1)
+        string = F.concat(F.substring(token, 1, 1), F.lit("s"), F.substring(token, 2, _TO_END))
+        return F.when(token.rlike(r"""\A["']."""), string).when(number != "", F.concat(F.lit(':"n'), number, F.lit('"'))).otherwise(token)
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), marked)
+    schema = ", ".join(f"`{name}` STRING" for name in [*[f"s{n}" for n in names], CORRUPT_COLUMN])
+    found = F.from_json(F.array_join(tokens, " "), schema, _PARSE_OPTIONS)
+    return F.transform(F.array(found), lambda x: F.struct(*[x[f"s{n}"].alias(n) for n in names], x[CORRUPT_COLUMN].alias(CORRUPT_COLUMN)))[0]
 
 
-def parse_fields(text: Column, types: dict[str, str]) -> Column:
-    """Struct of the named fields, each read as the given type, plus ``_corrupt_record`` (set on a type error)."""
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, CORRUPT_COLUMN: "string"}.items())
-    return F.from_json(_with_literal_numbers(text), schema, _PARSE_OPTIONS)
+def number_text(value: Column) -> Column:
+    """The number that a value of :func:`read_tokens` is, as written; null for all others."""
+    return F.when(value.startswith("n"), F.substring(value, 2, _TO_END))
+
+
+def needs_tokens(parsed: Column) -> Column:
+    """Whether a number in a text field may have lost digits, an integral one is more than digits, or a type is wrong, which a later value may mend."""
+    needed = parsed[CORRUPT_COLUMN].isNotNull()
+    for name in REQUIRED_TEXT_FIELDS:
+        needed = needed | F.coalesce(parsed[name].rlike(_DOUBLE_TEXT), F.lit(False))
+    for name in REQUIRED_INTEGRAL_FIELDS:
+        needed = needed | F.coalesce(~parsed[name].rlike(r"\A-?[0-9]+\z"), F.lit(False))
+    return needed
+
+
+def reread(text: Column, parsed: Column) -> Column:
+    """``parsed`` with numbers in text fields as they are written, integral fields as plain digits or null, and coordinates judged by their last values."""
+
+    def mended(tokens: Column) -> Column:
+        values = {name: F.coalesce(number_text(tokens[name]), parsed[name]) for name in REQUIRED_TEXT_FIELDS + REQUIRED_INTEGRAL_FIELDS}
+        values |= {name: integral_long(values[name]).cast("string") for name in REQUIRED_INTEGRAL_FIELDS}
+        values |= {name: number_text(tokens[name]).cast("double") for name in OPTIONAL_COORDINATE_FIELDS}
+        wrong = [tokens[name].isNotNull() & ~tokens[name].startswith("n") for name in OPTIONAL_COORDINATE_FIELDS]
+        values[CORRUPT_COLUMN] = F.coalesce(tokens[CORRUPT_COLUMN], F.when(wrong[0] | wrong[1], text))
+        return F.struct(*[values[name].alias(name) for name in LOG_WIRE.fieldNames()])
+
+    names = [name for name in LOG_WIRE.fieldNames() if name != CORRUPT_COLUMN]
+    return F.transform(F.array(read_tokens(text, names)), mended)[0]
 
 
 def json_values(text: Column) -> Column:
@@ -106,10 +140,23 @@ def is_member_value(text: Column) -> Column:
 
 
 def integral_long(text: Column) -> Column:
-    """The 64-bit integer written in ``text`` (``"404"``, ``1234.0``), else null."""
-    wide = F.when(text.rlike(_NUMBER_TEXT) & ~text.rlike(_FRACTION), text).try_cast(_WIDE_DECIMAL)
-    integral = (wide == F.floor(wide)) & (wide >= F.lit(_LONG_MIN)) & (wide <= F.lit(_LONG_MAX))
-    return F.when(integral, wide.cast(T.LongType()))
+    """The 64-bit integer written in ``text`` (``"404"``, ``1234.0``, ``12e2``), else null."""
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(_WHOLE_TEXT), plain).when(text.rlike(_NUMBER_TEXT), _shifted_long(text))
+
+
+def _shifted_long(text: Column) -> Column:
+    """The integer that a number is once its exponent has moved the point, if only zeros are left behind it."""
+    mantissa, power = F.regexp_extract(text, "^-?([0-9.]+)", 1), F.regexp_extract(text, "[eE](.*)$", 1)
+    before = F.regexp_extract(mantissa, "^0*([0-9]*)", 1)
+    digits = F.concat(before, F.regexp_extract(mantissa, r"\.(.*)$", 1))
+    point = F.length(before) + F.when(power == "", 0).otherwise(power.try_cast("int")).cast("bigint")
+    zeros = F.length(F.regexp_extract(digits, "^0*", 0))
+    length = F.greatest(F.least(point, F.length(digits) + 19), F.lit(0)).cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), length), length, "0")
+    fits = (point > zeros) & (point - zeros <= 19) & F.substring(digits, length + 1, F.lit(_TO_END)).rlike(r"\A0*\z")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(digits.rlike(r"\A0*\z"), F.lit(0).cast("bigint")).when(fits, F.concat(sign, whole).try_cast("bigint"))
 
 
 def finite_or_null(value: Column) -> Column:
@@ -118,15 +165,17 @@ def finite_or_null(value: Column) -> Column:
 
 
 def acceptance(parsed: Column, text: Column) -> Column:
-    """Never-null boolean: is ``text`` (with its ``parsed`` struct) an acceptable log object."""
-    single_value = ~text.rlike(_TEXT_AFTER_BRACE) | ((json_value_count(text) == 1) & is_member_value(text))
+    """Never-null boolean: is ``text``, with its struct ``parsed`` and reread where needed, an acceptable log object."""
+    # An object that ends at its first closing brace leaves no room for a second value or trailing text.
+    up_to_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
+    single_value = (up_to_brace >= F.octet_length(F.rtrim(text, F.lit(" \t\n\r")))) | ((json_value_count(text) == 1) & is_member_value(text))
     conditions = [
         parsed.isNotNull(),
         parsed[CORRUPT_COLUMN].isNull(),
         single_value,
     ]
     conditions += [parsed[name].isNotNull() for name in REQUIRED_TEXT_FIELDS]
-    conditions += [integral_long(parsed[name]).isNotNull() for name in REQUIRED_INTEGRAL_FIELDS]
+    conditions += [parsed[name].try_cast("bigint").isNotNull() for name in REQUIRED_INTEGRAL_FIELDS]
     conditions += [finite_or_null(parsed[name]) for name in OPTIONAL_COORDINATE_FIELDS]
     accepted = conditions[0]
     for condition in conditions[1:]:
@@ -144,6 +193,6 @@ def typed_fields(parsed: Column) -> list[Column]:
         parsed["timestamp"].alias("timestamp"),
         parsed["http_request"].alias("http_request"),
         parsed["user_agent"].alias("user_agent"),
-        integral_long(parsed["http_response"]).alias("http_response"),
-        integral_long(parsed["num_bytes"]).alias("num_bytes"),
+        parsed["http_response"].try_cast("bigint").alias("http_response"),
+        parsed["num_bytes"].try_cast("bigint").alias("num_bytes"),
     ]

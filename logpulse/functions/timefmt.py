@@ -31,8 +31,23 @@ _SUB_MICRO_DIGITS = r"\.[0-9]{6}([0-9]{1,3})"
 
 def iso_instant(text: Column) -> Column:
     """Instant written in ``text`` at microsecond precision (extra digits truncated), else null."""
-    zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
+    utc = F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
+    shifted = F.timestamp_micros(F.unix_micros(_local_time(text)) - _minutes_east(text) * 60_000_000)
+    instant = F.when(text.rlike(r"[+-][0-9]{2}:[0-9]{2}\z"), shifted).otherwise(utc.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), instant)
+
+
+def _local_time(text: Column) -> Column:
+    """The time written in ``text``, its zone left aside."""
+    return F.concat(F.regexp_replace(text, _ZONE_SUFFIX, ""), F.lit("Z")).try_cast("timestamp")
+
+
+def _minutes_east(text: Column) -> Column:
+    """How far the zone at the end of ``text`` is ahead of UTC, up to 23:59 either way; null beyond, 0 without ``+`` or ``-``."""
+    offset = F.regexp_extract(text, _OFFSET, 0)
+    minutes = F.substring(offset, 2, 2).try_cast("bigint") * 60 + F.substring(offset, 5, 2).try_cast("bigint")
+    without = ~text.rlike(r"[+-][0-9]{2}:[0-9]{2}\z")
+    return F.when(without, 0).when(offset.startswith("-"), -minutes).otherwise(minutes)
 
 
 def sub_micro_nanos(text: Column) -> Column:
@@ -58,11 +73,7 @@ def attribute_event_time(attr: Column) -> Column:
     Instants outside the years 1 to 9999 don't read.
     """
     as_number = F.when(attr.rlike(r"\A0*[0-9]{1,15}\z"), attr).try_cast("bigint")
-    offset = F.regexp_extract(attr, _OFFSET, 0)
-    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
-    east = F.when(offset == "", 0).when(offset.startswith("-"), -minutes).otherwise(minutes)
-    local = F.concat(F.regexp_replace(attr, _ZONE_SUFFIX, ""), F.lit("Z")).try_cast("timestamp")
-    as_text = F.when(attr.rlike(_RFC_3339), F.unix_millis(local) - east * 60_000)
+    as_text = F.when(attr.rlike(_RFC_3339), F.unix_millis(_local_time(attr)) - _minutes_east(attr) * 60_000)
     millis = F.when(attr.rlike(r"\A[0-9]+\z"), as_number).otherwise(as_text)
     return F.timestamp_millis(F.when(millis.between(*_MILLIS_RANGE), millis))
 

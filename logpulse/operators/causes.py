@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.json_decode import finite_or_null, integral_long, is_member_value, json_values, parse_fields
-from logpulse.schema import CORRUPT_COLUMN, LOG_FIELDS, OPTIONAL_COORDINATE_FIELDS, REQUIRED_INTEGRAL_FIELDS
+from logpulse.functions.json_decode import finite_or_null, integral_long, is_member_value, json_values, number_text, read_tokens
+from logpulse.schema import LOG_FIELDS, OPTIONAL_COORDINATE_FIELDS, REQUIRED_INTEGRAL_FIELDS
 
 
 def _first(conditions: dict[str, Column]) -> Column:
@@ -22,21 +22,20 @@ def with_cause(rejected: DataFrame, text_col: str = "value") -> DataFrame:
     ``blank``: no text; ``not_object``: one JSON value of another kind;
     ``broken``: not exactly one JSON object; ``missing_field``: a required
     field is absent or null; ``bad_value``: a value is not of its field's kind.
-    Coordinates are parsed one by one, so that each tells of its own value only.
+    Of a name given twice the last value is judged.
     """
     text = F.trim(F.col(text_col), F.lit(" \t\n\r"))
     one_value = (text == "null") | ((F.size(json_values(text)) == 1) & is_member_value(text))
-    fields = parse_fields(text, {name: "string" for name in LOG_FIELDS})
-    places = {name: parse_fields(text, {name: "double"}) for name in OPTIONAL_COORDINATE_FIELDS}
-    parsed = rejected.withColumn("_fields", fields).withColumn("_places", F.struct(*[c.alias(n) for n, c in places.items()]))
+    parsed = rejected.withColumn("_fields", F.explode(F.array(read_tokens(text, LOG_FIELDS))))
     missing = {n: F.col(f"_fields.{n}").isNull() for n in LOG_FIELDS if n not in OPTIONAL_COORDINATE_FIELDS}
     bad = {}
     for name in LOG_FIELDS:
+        value = F.col(f"_fields.{name}")
         if name in OPTIONAL_COORDINATE_FIELDS:
-            place = F.col(f"_places.{name}")
-            bad[name] = place[CORRUPT_COLUMN].isNotNull() | ~finite_or_null(place[name])
+            number = number_text(value)
+            bad[name] = value.isNotNull() & (number.isNull() | ~finite_or_null(number.cast("double")))
         elif name in REQUIRED_INTEGRAL_FIELDS:
-            bad[name] = integral_long(F.col(f"_fields.{name}")).isNull()
+            bad[name] = integral_long(F.when(value.rlike("\\A[sn]"), F.expr(f"substring(_fields.{name}, 2)"))).isNull()
     any_missing = reduce(Column.__or__, missing.values())
     cause = (
         F.when(F.coalesce(text, F.lit("")) == "", "blank")
@@ -45,7 +44,7 @@ def with_cause(rejected: DataFrame, text_col: str = "value") -> DataFrame:
         .otherwise("broken")
     )
     field = F.when(F.col("cause") == "missing_field", _first(missing)).when(F.col("cause") == "bad_value", _first(bad))
-    return parsed.withColumn("cause", cause).withColumn("field", field).drop("_fields", "_places")
+    return parsed.withColumn("cause", cause).withColumn("field", field).drop("_fields")
 
 
 def cause_counts(rejected: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.json_decode import acceptance, parse_log_object, typed_fields
+from logpulse.functions.json_decode import acceptance, needs_tokens, parse_log_object, reread, typed_fields
 from logpulse.functions.timefmt import event_time_millis
 
 PARSED = "_log"
@@ -28,12 +28,15 @@ def mark(df: DataFrame, text_col: str = "value") -> DataFrame:
     The parse is produced by a one-row ``explode``: a filter on the result
     cannot be pushed below that generator, so each line is parsed once, where
     the frame's partitioning puts it, and the filter and the typed columns
-    read the same parsed value instead of parsing again.
+    read the same parsed value instead of parsing again. The few lines that
+    need it pass the token-level reader in the same way.
     """
-    parsed = F.explode(F.array(F.struct(parse_log_object(F.col(text_col)).alias("parsed")))).alias("_parse")
-    columns = [F.col(c) for c in df.columns]
-    exploded = df.select(*columns, parsed)
-    marked = exploded.withColumn(PARSED, F.col("_parse.parsed")).drop("_parse")
+    columns, text = [F.col(c) for c in df.columns], F.col(text_col)
+    once = lambda value: F.explode(F.array(F.struct(value.alias("parsed")))).alias("_parse")
+    parsed = F.col("_parse.parsed")
+    exploded = df.select(*columns, once(parse_log_object(text)))
+    mended = exploded.select(*columns, once(F.when(needs_tokens(parsed), reread(text, parsed)).otherwise(parsed)))
+    marked = mended.withColumn(PARSED, parsed).drop("_parse")
     return marked.withColumn(ACCEPTED, acceptance(F.col(PARSED), F.col(text_col)))
 
 

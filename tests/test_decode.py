@@ -38,6 +38,38 @@ def test_decode_matches_brute_force(spark, name):
     assert len(got) + len(got_rejected) == lines.count()
 
 
+def test_lines_that_need_more_than_a_parse_by_type(spark):
+    """Numbers keep their digits, strings are left alone, and a name's last value counts. All lines are made up."""
+    rest = '"ip":"i","timestamp":"t","http_request":"r","http_response":200'
+    numbers = ["10000000000000000000001e-22", "1e3", "1.5e1", "0.0012e5", "-12.50e1", "9223372036854775807.0", "9223372036854775808", "92233720368547758070e-1"]
+    numbers += ["1e999999999999", "0e99999999999", "1e-99999999999", "12345678901234567.25", '"007.0"', '"1e2"', '" 1"', "1.0000000000000000000000001", "-0", "01.0"]
+    values = [f'{{"user_id":"u",{rest},"user_agent":"a","num_bytes":{n}}}' for n in numbers]
+    values += [line % rest for line in (
+        """{"user_id":"u",%s,"user_agent":"x 'num_bytes': 1.5, y","num_bytes":7}""",
+        '{"user_id":{"num_bytes":1.5},%s,"user_agent":[1.5, "a"],"num_bytes":7.0}',
+        '{"user_id":"u","lat":"x","lat":1.5,%s,"user_agent":"a","num_bytes":7}',
+        '{"user_id":"u","lat":1.5,"lat":"x",%s,"user_agent":"a","num_bytes":7}',
+        '{"user_id":"u","lng":{"a":1},"lng":null,%s,"user_agent":"a","num_bytes":"n/a","num_bytes":7}',
+        '{"user_id":12345678901234567.250,%s,"user_agent":1.50,"num_bytes":1.0}',
+        '{"user_id":1.5,%s,"user_agent":"a\\"b: 1.5,\\\\","num_bytes":1.0}',
+        '{"user_id":1.5,%s,"user_agent":"n1.5","num_bytes":1.0,"lng":-0.5}',
+        '{"user_id":1.5,%s,"user_agent":1e3,"num_bytes":1.0, 1.5:2}',
+        '{"user_id":1.5,%s,"user_agent":1 2,"num_bytes":1.0}',
+        '{"user_id":1.5,%s,"user_agent":"a" "b","num_bytes":1.0}',
+        '{"user_id":1.5,%s,"user_agent":"a","num_bytes":1.0"}',
+    )]
+    lines = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    found = {r[0]: tuple(r[1:]) for r in D.decode(lines).collect()}
+    assert found == {i: record for i, value in enumerate(values) if (record := brute_decode(value))}
+    assert {r.line_id for r in D.rejects(lines).collect()} == set(range(len(values))) - set(found)
+
+
+def test_zones_up_to_a_day(spark):
+    times = ["2025-03-01T10:00:00+19:00", "2025-03-01T10:00:00.123456789-23:59", "2025-03-01T10:00:00+24:00", "2025-03-01T10:00:00.5", "2025-03-01T10:00:00.5Z", "2025-03-01T10:00:00+05:30", "2025-02-30T10:00:00+05:30"]
+    rows = D.with_event_time(spark.createDataFrame([(t,) for t in times], "timestamp string")).selectExpr("timestamp", "unix_millis(timestamp_joda)").collect()
+    assert dict(map(tuple, rows)) == {t: event_millis(t) for t in times}
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_event_time_matches_brute_force(spark, name):
     base = data_dir(name)
