@@ -168,7 +168,9 @@ def acceptance(parsed: Column, text: Column) -> Column:
     """Never-null boolean: is ``text``, with its struct ``parsed`` and reread where needed, an acceptable log object."""
     # An object that ends at its first closing brace leaves no room for a second value or trailing text.
     up_to_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
-    single_value = (up_to_brace >= F.octet_length(F.rtrim(text, F.lit(" \t\n\r")))) | ((json_value_count(text) == 1) & is_member_value(text))
+    ends_there = (up_to_brace == F.octet_length(text)) | (up_to_brace >= F.octet_length(F.rtrim(text, F.lit(" \t\n\r"))))
+    # ``when`` keeps Spark from running the other parses for every line.
+    single_value = F.when(ends_there, True).otherwise((json_value_count(text) == 1) & is_member_value(text))
     conditions = [
         parsed.isNotNull(),
         parsed[CORRUPT_COLUMN].isNull(),
