@@ -70,50 +70,28 @@ def start_append(df: DataFrame, table: str, checkpoint: str, trigger: dict | Non
     return _with_trigger(writer, trigger).toTable(table)
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
-def first_deliveries(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
-    """The messages of a micro-batch that no earlier micro-batch has delivered, each once.
-
-    Copies of a message share its publish time, so the ids delivered so far are
-    kept by publish hour in the table ``ledger``, and only the hours that occur
-    in the batch are read. However late a message is, its first delivery
-    counts. A retried batch finds the same messages new as the first attempt.
-    """
-    spark = batch.sparkSession
-    hour = F.coalesce(F.floor(F.unix_seconds("publish_time") / 3600), F.lit(-1))
-    distinct = batch.dropDuplicates(["message_id"]).withColumn("publish_hour", hour)
-    folders = [f"{ledger}/publish_hour={row[0]}" for row in batch.select(hour).distinct().collect()]
-    if folders := [folder for folder in folders if _exists(spark, folder)]:
-        known = spark.read.schema("message_id STRING, publish_hour BIGINT, batch BIGINT").option("basePath", ledger).parquet(*folders)
-        distinct = distinct.join(known.where(F.col("batch") != batch_id), ["publish_hour", "message_id"], "left_anti")
-    return distinct
-
-
 def start_batches(df: DataFrame, checkpoint: str, write, trigger: dict | None = None) -> StreamingQuery:
     """Call ``write(batch, batch_id)`` with every micro-batch; it must replace what an earlier attempt at the batch has written."""
     return _with_trigger(df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
 
 
-def start_first_deliveries(messages: DataFrame, ledger: str, checkpoint: str, write, trigger: dict | None = None) -> StreamingQuery:
-    """Call ``write(new, batch_id)`` with the messages of each micro-batch that are delivered for the first time.
+#: Keep a query's state on disk, and add only what has changed to its checkpoint.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-    ``write`` must replace what an earlier attempt at the same batch has written.
-    """
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        new = first_deliveries(batch, batch_id, ledger).persist()
-        try:
-            write(new.drop("publish_hour"), batch_id)
-            delivered = new.select("message_id", "publish_hour", F.lit(batch_id).cast("long").alias("batch"))
-            delivered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("publish_hour", "batch").parquet(ledger)
-        finally:
-            new.unpersist()
+def start_first_deliveries(messages: DataFrame, checkpoint: str, write, trigger: dict | None = None) -> StreamingQuery:
+    """Call ``write(new, batch_id)`` with the messages of each micro-batch that are delivered for the first time.
 
-    return start_batches(messages, checkpoint, deliver, trigger)
+    However late a message is, its first delivery counts. The ids delivered so
+    far are an index in the query's state, where a micro-batch looks up its own
+    ids only; it holds every id since the query first started. ``write`` must
+    replace what an earlier attempt at the same batch has written.
+    """
+    with scoped_conf(messages.sparkSession, STATE_ON_DISK):
+        return start_batches(messages.dropDuplicates(["message_id"]), checkpoint, write, trigger)
 
 
 #: Ends a dead letter: a body may hold line breaks, but not this.
@@ -181,21 +159,19 @@ def read_days(spark: SparkSession, folder: str, schema: str, days: list[int] | N
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def merge_days(changes: DataFrame, batch_id: int, folder: str, schema: str, time_column: str, merge) -> DataFrame | None:
+def merge_days(changes: DataFrame, batch_id: int, folder: str, schema: str, time_column: str, merge) -> None:
     """Merge a micro-batch into a table kept by UTC day, writing a new version of the days that occur in ``changes`` only.
 
     ``merge(changes, rows)`` returns the days' new rows from those before the
-    batch. Returns these, which are the same when the batch is tried again, or
-    None if there are no changes.
+    batch, which are the same when the batch is tried again.
     """
     spark = changes.sparkSession
     days = [row[0] for row in changes.select(_day(time_column)).distinct().collect()]
     if not days:
-        return None
+        return
     before = read_days(spark, folder, schema, days, before=batch_id)
     merged = merge(changes, before).withColumn("day", _day(time_column)).withColumn("version", F.lit(batch_id))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "version").parquet(folder)
-    return before
 
 
 def read_flushed_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,13 +142,13 @@ def user_traffic(messages: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def late_counts_stream(
+def late_panes_stream(
     messages: DataFrame, size_seconds: int = DEFAULT_WINDOW_SECONDS, lateness_seconds: int = DEFAULT_LATENESS_SECONDS
 ) -> DataFrame:
-    """Page views per window and bucket of messages: on time at the watermark, then late ones until expiry."""
+    """Page views per window: on time at the watermark, then the new total with each batch of late ones until expiry."""
     delay = P.watermark_delay(size_seconds, lateness_seconds)
     records = _accepted_in_windows(messages, size_seconds, delay)
-    return P.late_counts(records, size_seconds, lateness_seconds)
+    return P.late_panes(records, size_seconds, lateness_seconds)
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def _start_rows(messages: DataFrame, transform, out_dir: str, name: str, trigger
     def write(new: DataFrame, batch_id: int) -> None:
         transform(new).write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
 
-    return streams.start_first_deliveries(messages, f"{out_dir}/_delivered/{name}", f"{out_dir}/_checkpoints/{name}", write, trigger)
+    return streams.start_first_deliveries(messages, f"{out_dir}/_checkpoints/{name}", write, trigger)
 
 
 def start_minute_traffic(messages: DataFrame, out_dir: str, trigger: dict | None = None, size_seconds: int = DEFAULT_WINDOW_SECONDS) -> list[StreamingQuery]:
@@ -205,20 +205,6 @@ def start_minute_traffic_sql(messages: DataFrame, out_dir: str, trigger: dict |
     ]
 
 
-def _start_late_counts(messages: DataFrame, size_seconds: int, lateness_seconds: int, checkpoint: str, write, trigger: dict | None) -> StreamingQuery:
-    """Call ``write(changes, batch_id)`` with the windows that a micro-batch closes or corrects."""
-
-    def summed(counts: DataFrame, batch_id: int) -> None:
-        changes = P.window_changes(counts).persist()
-        try:
-            write(changes, batch_id)
-        finally:
-            changes.unpersist()
-
-    counts = late_counts_stream(messages, size_seconds, lateness_seconds)
-    return streams.start_batches(counts, checkpoint, summed, trigger)
-
-
 def start_late_panes(
     messages: DataFrame,
     out_dir: str,
@@ -235,16 +221,9 @@ def start_late_panes(
     def write_letters(new: DataFrame, batch_id: int) -> None:
         streams.flush_text(dead_letters(new), f"{out_dir}/deadletter", batch_id, dead_letter_files)
 
-    def write_panes(changes: DataFrame, batch_id: int) -> None:
-        before = streams.merge_days(changes, batch_id, f"{out_dir}/_totals", WINDOWS_SCHEMA, "window_end", P.add_changes)
-        if before is not None:
-            P.panes(changes, before).write.mode("overwrite").parquet(f"{out_dir}/panes/batch={batch_id}")
-
     return [
-        _start_late_counts(messages, size_seconds, lateness_seconds, f"{out_dir}/_checkpoints/panes", write_panes, trigger),
-        streams.start_first_deliveries(
-            messages, f"{out_dir}/_delivered/deadletter", f"{out_dir}/_checkpoints/deadletter", write_letters, trigger or DEAD_LETTER_FLUSH
-        ),
+        streams.start_batch_writes(late_panes_stream(messages, size_seconds, lateness_seconds), f"{out_dir}/panes", f"{out_dir}/_checkpoints/panes", lambda panes: panes, trigger),
+        streams.start_first_deliveries(messages, f"{out_dir}/_checkpoints/deadletter", write_letters, trigger or DEAD_LETTER_FLUSH),
     ]
 
 
@@ -257,10 +236,14 @@ def start_window_upsert(
 ) -> list[StreamingQuery]:
     """Late panes merged into a table with one row per window holding its latest count; read it with ``streams.read_days``."""
 
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        streams.merge_days(changes, batch_id, f"{out_dir}/table", WINDOWS_SCHEMA, "window_end", P.add_changes)
+    def merge(panes: DataFrame, batch_id: int) -> None:
+        panes = panes.persist()
+        try:
+            streams.merge_days(panes, batch_id, f"{out_dir}/table", WINDOWS_SCHEMA, "window_end", P.latest_totals)
+        finally:
+            panes.unpersist()
 
-    return [_start_late_counts(messages, size_seconds, lateness_seconds, f"{out_dir}/_checkpoints/upsert", merge, trigger)]
+    return [streams.start_batches(late_panes_stream(messages, size_seconds, lateness_seconds), f"{out_dir}/_checkpoints/upsert", merge, trigger)]
 
 
 def start_user_traffic(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -271,7 +254,7 @@ def start_user_traffic(messages: DataFrame, out_dir: str, trigger: dict | None =
         totals = streams.read_latest(new.sparkSession, table, USER_TRAFFIC_SCHEMA, before=batch_id)
         user_traffic(new, totals).write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
 
-    return [streams.start_first_deliveries(messages, f"{out_dir}/_delivered/users", f"{out_dir}/_checkpoints/users", write, trigger)]
+    return [streams.start_first_deliveries(messages, f"{out_dir}/_checkpoints/users", write, trigger)]
 
 
 def start_window_reports(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:

@@ -1,19 +1,22 @@
 """Closing event-time windows of a stream: once at the watermark, or again for late messages until expiry.
 
-Both operators spread a window's messages over buckets by a hash of their id,
-so a busy minute is counted by many tasks. A bucket is one key of Spark's
+Windows that close once spread their messages over buckets by a hash of their
+id, so a busy minute is counted by many tasks. A bucket is one key of Spark's
 state store (``applyInPandasWithState``) and holds what has arrived while its
 window was open. All buckets of a window close in the same micro-batch, and
 the sink sums what they emit.
 
+Windows that take late messages need their whole count for each pane. Tasks
+count their messages per window first, so that a window, however busy, gets a
+row from each task at most; its state holds the running total.
+
 Late panes need two thresholds, ``end`` to fire and ``end + lateness`` to
 expire, where Spark has one watermark. That one is set back by ``lateness +
 size``, so Spark never drops a row of a window that has not expired; the
 logical watermark ``W``, the latest event time of earlier micro-batches, is
-``lateness + size`` ahead of it. At the first call with ``W >= end`` a bucket
-emits its count and forgets it. Rows that come later are emitted as they are,
-until ``W`` reaches ``end + lateness``. Running totals are kept by the sink, in
-a table by day (:func:`logpulse.sources.streams.read_days`).
+``lateness + size`` ahead of it. In the first micro-batch with ``W >= end`` a
+window emits what came in time, and from then on its new total whenever
+messages come, until ``W`` reaches ``end + lateness`` and it is forgotten.
 """
 
 from __future__ import annotations
@@ -22,8 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 #: Buckets a window's messages are spread over, so a burst window is closed by several tasks. Each costs a call per window.
@@ -37,70 +43,69 @@ def bucket_of(buckets: int) -> Column:
 
 
 def late_pane_function(size_seconds: int, lateness_seconds: int):
-    """State function of a window's bucket: what came in time, once, and then what comes late."""
+    """State function of a window: a pane for what came in time, and one with the new total for each batch of late messages."""
     lateness_ms = lateness_seconds * 1000
     behind = lateness_ms + size_seconds * 1000
 
-    def on_bucket(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def on_window(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         end, spark_watermark = int(key[0]), int(state.getCurrentWatermarkMs())
-        arrived = 0 if state.hasTimedOut else sum(map(len, rows))
-        held = int(state.get[0]) if state.exists else 0
-        if spark_watermark <= 0 or spark_watermark + behind < end:
-            if held + arrived:
-                state.update((held + arrived,))
-                state.setTimeoutTimestamp(max(end - behind - 1, spark_watermark))
-            return
-        if state.exists:
-            state.remove()
-        if spark_watermark + behind >= end + lateness_ms:
-            arrived = 0
-        if held or arrived:
-            yield pd.DataFrame({"window_end_ms": [end], "on_time": [held], "late": [arrived]})
-
-    return on_bucket
-
-
-def late_counts(rows: DataFrame, size_seconds: int = 60, lateness_seconds: int = 86400, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per window and bucket, in each micro-batch that brings any: messages counted in time, at the watermark, and late ones.
-
-    ``rows`` holds one row per counted message with its ``message_id`` and
-    tumbling ``window``, derived from an event time watermarked with
-    :func:`watermark_delay`. The ``window`` column travels into the stateful
-    step because it carries the watermark that event-time timeouts need.
+        watermark = spark_watermark + behind if spark_watermark > 0 else -1
+        arrived = 0 if state.hasTimedOut else int(sum(frame["n"].sum() for frame in rows))
+        total, fired = state.get if state.exists else (0, False)
+        found = []
+        if watermark >= end and not fired and total:
+            found.append(total)
+        if watermark >= end + lateness_ms:
+            if state.exists:
+                state.remove()
+        elif total + arrived:
+            total += arrived
+            if watermark >= end and arrived:
+                found.append(total)
+            state.update((int(total), watermark >= end))
+            due = end + lateness_ms if watermark >= end else end
+            state.setTimeoutTimestamp(max(due - behind - 1, spark_watermark))
+        if found:
+            yield pd.DataFrame({"pageviews": found, "window_end_ms": end})
+
+    return on_window
+
+
+def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task code: a row for each window with the number of its rows."""
+    counts: dict[int, list] = {}
+    for batch in batches:
+        ends = pc.struct_field(batch["window"], "end").cast(pa.int64()).to_numpy()
+        for end, at, n in zip(*np.unique(ends, return_index=True, return_counts=True)):
+            counts.setdefault(end, [batch["window"].slice(at, 1), 0])[1] += n
+    for window, n in counts.values():
+        yield pa.RecordBatch.from_arrays([window, pa.array([n])], ["window", "n"])
+
+
+def late_panes(rows: DataFrame, size_seconds: int = 60, lateness_seconds: int = 86400) -> DataFrame:
+    """Panes ``(pageviews, window_end)`` of each window: on time at the watermark, then running totals with late messages.
+
+    ``rows`` holds one row per counted message with its tumbling ``window``,
+    derived from an event time watermarked with :func:`watermark_delay`. The
+    ``window`` column travels into the stateful step, with its schema, because
+    it carries the watermark that event-time timeouts need.
     """
-    keyed = rows.select(F.unix_millis(F.col("window.end")).alias("window_end_ms"), bucket_of(buckets), "window")
-    counts = keyed.groupBy("window_end_ms", "_bucket").applyInPandasWithState(
+    windows = rows.select("window")
+    counted = windows.mapInArrow(_count_windows, T.StructType([*windows.schema.fields, T.StructField("n", T.LongType())]))
+    keyed = counted.select(F.unix_millis(F.col("window.end")).alias("window_end_ms"), "window", "n")
+    panes = keyed.groupBy("window_end_ms").applyInPandasWithState(
         late_pane_function(size_seconds, lateness_seconds),
-        outputStructType="window_end_ms long, on_time long, late long",
-        stateStructType="count long",
+        outputStructType="pageviews long, window_end_ms long",
+        stateStructType="total long, fired boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    return counts.select(F.timestamp_millis("window_end_ms").alias("window_end"), "on_time", "late")
-
-
-def window_changes(counts: DataFrame) -> DataFrame:
-    """The buckets' counts of one micro-batch summed per window."""
-    return counts.groupBy("window_end").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
-
-
-def panes(changes: DataFrame, totals: DataFrame) -> DataFrame:
-    """Panes ``(pageviews, window_end)`` of a micro-batch, given the windows' ``totals`` before it.
-
-    A window's first pane holds what came in time; each batch with late
-    messages adds one with the new running total.
-    """
-    before = F.coalesce("pageviews", F.lit(0))
-    in_time = F.when(F.col("on_time") > 0, before + F.col("on_time"))
-    running = F.when(F.col("late") > 0, before + F.col("on_time") + F.col("late"))
-    found = F.explode(F.array_compact(F.array(in_time, running)))
-    return changes.join(totals, "window_end", "left").select(found.alias("pageviews"), "window_end")
+    return panes.select("pageviews", F.timestamp_millis("window_end_ms").alias("window_end"))
 
 
-def add_changes(changes: DataFrame, totals: DataFrame) -> DataFrame:
-    """The windows' running totals ``(window_end, pageviews)`` after a micro-batch."""
-    new = changes.select("window_end", (F.col("on_time") + F.col("late")).alias("pageviews"))
-    return new.unionByName(totals).groupBy("window_end").agg(F.sum("pageviews").alias("pageviews"))
+def latest_totals(panes: DataFrame, totals: DataFrame) -> DataFrame:
+    """The windows' latest counts ``(window_end, pageviews)`` after a micro-batch; a window's panes only grow."""
+    return panes.select("window_end", "pageviews").unionByName(totals).groupBy("window_end").agg(F.max("pageviews").alias("pageviews"))
 
 
 def closed_window_function(with_users: bool):

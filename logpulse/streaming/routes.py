@@ -55,7 +55,7 @@ def start_message_routes(messages: DataFrame, out_dir: str, time_attribute: str
         rows = routed_messages(new, time_attribute).withColumn("batch", F.lit(batch_id))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("route", "batch").parquet(f"{out_dir}/messages")
 
-    return [streams.start_first_deliveries(messages, f"{out_dir}/_delivered/routes", f"{out_dir}/_checkpoints/routes", write, trigger)]
+    return [streams.start_first_deliveries(messages, f"{out_dir}/_checkpoints/routes", write, trigger)]
 
 
 def read_routes(spark: SparkSession, out_dir: str) -> DataFrame:
