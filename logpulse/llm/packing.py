@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words whose ids a task remembers before it starts anew.
+#: Words whose ids a tokenizer remembers before it starts anew.
 REMEMBERED_WORDS = 700_000
 #: Marks that may end a word and never begin one of a tokenizer's special strings or contractions.
 END_MARKS = ".,!?%*#$&;:"
@@ -59,6 +60,12 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which serves one task after another and keeps the words it knows."""
+    return WordTokenizer(path)
+
+
 class OpenWindows:
     """Windows by remaining capacity, in a segment tree that finds the tightest one with enough room."""
 
@@ -136,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[at : at + 1000]), schema.types)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
         waiting = 0
