@@ -207,7 +207,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, blocks: int = 8,
     # About three cells hold most vectors along an axis.
     dimensions = max(1, min(len(spaces.members[-1]), round(np.log(size[0] / group_size) / np.log(3))))
     met = distinct.mapInArrow(_meetings(spaces, width, dimensions), "key long, item long, copies long, label_hash long, block long, home boolean, unit binary, turned binary")
-    found = stored(in_blocks(stored(met, "meetings"), group_size).mapInArrow(_links(spaces, width, min_cosine), "item long, others long, reached long"), "links")
+    found = stored(in_blocks(met, group_size).mapInArrow(_links(spaces, width, min_cosine), "item long, others long, reached long"), "links")
     components = connected_components(found.select(F.col("item").alias("a"), F.col("reached").alias("b")))
     others = found.groupBy("item").agg(F.sum("others").alias("others"))
     groups_found = distinct.join(others, "item", "left").join(components, F.col("item") == F.col("node"), "left")
