@@ -17,6 +17,8 @@ from logpulse.sources.intermediate import stored
 #: Characters that no phrase reaches over.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LONGEST = 3
+#: Shares in which a language's phrases are ranked first, so that one task ranks the best of each only.
+SHARES = 64
 #: Bits for a word's number, so that those of a phrase fit in one.
 _BITS = 21
 _TABLE = bytes.maketrans(BREAKS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * len(BREAKS) + b" abcdefghijklmnopqrstuvwxyz")
@@ -24,7 +26,7 @@ _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("f", pa.in
 
 
 class Run:
-    """Counts of the phrases in some texts. Words are numbered as they come, and phrases are sorted as numbers."""
+    """Counts of the phrases in some texts. Words are numbered as they come, and in their order once all are there."""
 
     def __init__(self) -> None:
         self.numbers: dict[bytes, int] = defaultdict(lambda: len(self.numbers))
@@ -39,21 +41,24 @@ class Run:
         self.size += len(found)
 
     def counts(self, parts: int) -> Iterator[tuple[int, pa.Table]]:
-        """Every phrase of up to three words with ``lang`` and ``f``, dealt over ``parts`` by a checksum of its words.
+        """Every phrase of up to three words with ``lang`` and ``f``, dealt over ``parts`` by a checksum of its words and sorted.
 
         The empty phrase counts all words.
         """
-        vocabulary = pa.array(self.numbers, pa.binary())
-        checksums = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers))
-        tables, dealt = [], []
+        known = sorted(self.numbers)
+        places = np.zeros(len(known), np.int64)
+        places[np.fromiter(map(self.numbers.__getitem__, known), np.int64, len(known))] = np.arange(len(known))
+        vocabulary = pa.array(known, pa.binary())
+        checksums = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
+        end, tables, dealt = places[self.end], [], []
         for lang, texts in self.texts.items():
-            words = np.concatenate([*texts, np.full(LONGEST, self.end)])
-            whole, phrases = words != self.end, np.zeros_like(words)
+            words = places[np.concatenate([*texts, np.full(LONGEST, self.end)])]
+            whole, phrases = words != end, np.zeros_like(words)
             dealt.append(np.zeros(1, np.uint64))
             tables.append(pa.Table.from_arrays([pa.array([lang]), pa.array([b""]), pa.array([int(whole.sum())])], schema=_COUNTS))
             for n in range(LONGEST):
                 length = len(words) - n
-                whole = whole[:length] & (words[n:] != self.end)
+                whole = whole[:length] & (words[n:] != end)
                 phrases = phrases[:length] << _BITS | words[n:]
                 found, f = np.unique(phrases[whole], return_counts=True)
                 members = [found >> _BITS * (n - i) & (1 << _BITS) - 1 for i in range(n + 1)]
@@ -81,14 +86,15 @@ def _sums(tables: list[pa.Table]) -> pa.Table:
     return pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("f", "sum")]).rename_columns(_COUNTS.names)
 
 
-def phrase_counts(docs: DataFrame, min_count: int, buffer_words: int = 1 << 21) -> DataFrame:
+def phrase_counts(docs: DataFrame, min_count: int, buffer_words: int = 1 << 20) -> DataFrame:
     """How often each phrase of one to three words occurs per language: ``lang``, ``phrase`` and ``f``, from ``min_count`` on.
 
     Tasks count some millions of words at a time and pass the counts on in
-    packed runs, dealt over as many parts as Spark has shuffle partitions; a
-    task then adds up the runs of one part after another.
+    packed runs, dealt over a few parts for each of Spark's shuffle partitions;
+    a task then adds up the runs of one part after another.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * partitions
 
     def packed(run: Run) -> Iterator[pa.RecordBatch]:
         for part, table in run.counts(parts):
@@ -129,7 +135,7 @@ def phrase_counts(docs: DataFrame, min_count: int, buffer_words: int = 1 << 21)
         yield from frequent()
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    runs = texts.mapInArrow(count, "part long, run binary").repartition(parts, "part").sortWithinPartitions("part")
+    runs = texts.mapInArrow(count, "part long, run binary").repartitionById(partitions, F.col("part").cast("int")).sortWithinPartitions("part")
     return runs.mapInArrow(add_up, "lang string, phrase binary, f long").withColumn("phrase", F.col("phrase").cast("string"))
 
 
@@ -190,6 +196,8 @@ def collocations(docs: DataFrame, min_count: int = 10, absorbed_percent: int = 5
     late = _score(F.col("first_two"), F.col("last"))
     cut = F.when(pair | (early["score"] <= late["score"]), early).otherwise(late)
     scored = ended.where(~F.coalesce(absorbed, F.lit(False))).select("lang", "phrase", F.col("f").alias("a"), cut.alias("cut")).select("lang", "phrase", "a", "cut.*")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    best = [F.desc("score"), F.desc("a"), "phrase"]
+    among_some = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*best))
+    finalists = scored.withColumn("rank", among_some).where(F.col("rank") <= top)
+    ranked = finalists.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best))).where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
