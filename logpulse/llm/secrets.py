@@ -32,7 +32,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     ``source``, or the first part of a path) and the words around.
     """
     words = F.split(F.btrim("text", F.lit(" \t\n\r\x0b\x0c")), r"[\x20\x09-\x0D]+")
-    near = lambda w, i: F.coalesce(F.lower(F.regexp_replace(F.substring(F.get(w, i), 1, 40), r"[0-9]+", "0")), F.lit(""))
+    near = lambda w, i: F.coalesce(F.lower(F.regexp_replace(F.get(w, i), r"[0-9]+", "0")), F.lit(""))
 
     def found(w: Column) -> Column:
         places = F.filter(F.transform(w, lambda x, i: F.when((F.length(x) >= 12) & x.rlike("[0-9]") & x.rlike(CANDIDATE), i)), lambda i: i.isNotNull())
@@ -47,8 +47,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 
 def common_words(docs: DataFrame, min_count: int = 20) -> DataFrame:
-    """The dictionary: lower-case ``word`` of three to twenty letters found at least ``min_count`` times in all texts."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^a-z]+")).alias("word")).where("length(word) between 3 and 20")
+    """The dictionary: lower-case ``word`` of three letters or more found at least ``min_count`` times in all texts."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^a-z]+")).alias("word")).where("length(word) >= 3")
     return words.groupBy("word").count().where(F.col("count") >= min_count).select("word")
 
 
