@@ -10,9 +10,9 @@ from logpulse.sources.intermediate import stored
 #: Quote marks at the start of a line, each with a blank on either side at most.
 MARKS = r"^(?: ?>)+ ?"
 #: A line that introduces a quotation.
-INTRODUCTION = r"(?i)^.{0,200}\b(wrote|schrieb|escribió|a écrit)\s*:\s*$"
-#: Message ids in a row that are searched together for the latest holder of a passage.
-ID_RANGE = 1 << 16
+INTRODUCTION = r"(?i)\b(wrote|schrieb|escribió|a écrit)\s*:\s*$"
+#: About so many of a passage's rows are searched together for its latest holder.
+PART_ROWS = 1 << 13
 
 
 def _passages(messages: DataFrame) -> DataFrame:
@@ -29,13 +29,18 @@ def _passages(messages: DataFrame) -> DataFrame:
     return passages.select("message_id", "level", F.xxhash64("passage").alias("hash"), F.length("passage").alias("length"))
 
 
-def _latest_holders(passages: DataFrame) -> DataFrame:
+def _latest_holders(passages: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """Quoted passages with ``source_id``, the latest earlier message that holds the passage as its own text.
 
-    A passage's rows are searched by ranges of ids, and the ranges by their
-    last holders, so one that very many messages share is no single group.
+    A passage that more than ``part_rows`` rows share is cut into equal ranges
+    of ids. Its rows are searched by range, and the ranges by their last
+    holders, so it is no single group.
     """
-    rows = passages.withColumn("part", F.floor(F.col("message_id") / ID_RANGE)).withColumn("holder", F.when(F.col("level") == 0, F.col("message_id")))
+    low, high = F.min("message_id"), F.max("message_id")
+    shared = passages.groupBy("hash").agg(F.count("*").alias("rows"), low.alias("low"), high.alias("high")).where(F.col("rows") > part_rows)
+    shared = shared.select("hash", "low", ((F.col("high") - F.col("low") + 1) / F.ceil(F.col("rows") / part_rows)).alias("width"))
+    part = F.coalesce(F.floor((F.col("message_id") - F.col("low")) / F.col("width")), F.lit(0))
+    rows = passages.join(shared, "hash", "left").withColumn("part", part).withColumn("holder", F.when(F.col("level") == 0, F.col("message_id")))
     last = rows.groupBy("hash", "part").agg(F.max("holder").alias("last"))
     before = Window.partitionBy("hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = last.select("hash", "part", F.max("last").over(before).alias("earlier"))
@@ -70,7 +75,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     an empty result; other columns are ignored.
     """
     messages = messages.where("message_id is not null").groupBy("message_id").agg(F.min("text").alias("text"))
-    sources = _latest_holders(_passages(messages))
+    sources = _latest_holders(stored(_passages(messages), "passages"))
     parents = sources.groupBy("message_id").agg(F.min_by("source_id", F.struct("level", -F.col("length"), -F.col("source_id"))).alias("parent_id"))
     linked = stored(messages.join(parents, "message_id", "left").select("message_id", "parent_id", own_text().alias("text")), "messages")
 

@@ -49,3 +49,18 @@ def test_odd_messages(spark):
         8: (2, 3, 2, ""), 9: (4, 4, 1, "y" * 100_000), 70_000: (2, 2, 1, ""), 10: (10, None, 0, ""), 11: (11, None, 0, "later"),
     }
     assert quotations.link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_long_introductions_go_with_their_quotation(spark):
+    rows = [(1, "thanks"), (2, f"On Monday {'a certain somebody ' * 20}wrote:\n> thanks\nwelcome")]
+    found = {r.message_id: (r.parent_id, r.text) for r in quotations.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (None, "thanks"), 2: (1, "welcome")}
+
+
+def test_parts_of_a_shared_passage_find_the_latest_holder(spark):
+    rng = random.Random(8)
+    ids = sorted(rng.sample(range(10**9), 200))
+    rows = [(i, rng.choice([0, 1, 1]), rng.choice([7, 8]), 6) for i in ids]
+    found = quotations._latest_holders(spark.createDataFrame(rows, "message_id long, level int, hash long, length int"), part_rows=9)
+    latest = {i: max((j for j, level, h, _ in rows if j < i and h == own and level == 0), default=None) for i, quoted, own, _ in rows if quoted}
+    assert {r.message_id: r.source_id for r in found.collect()} == {i: j for i, j in latest.items() if j is not None}
