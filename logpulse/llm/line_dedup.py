@@ -19,6 +19,8 @@ from logpulse.sources.intermediate import stored
 #: Lines that meet in one task, at most, are twice this number.
 GROUP_SIZE = 512
 WHITE_SPACE = " \t\r\x0b\x0c"
+#: Characters that a line needs for each edit that it may be away from another.
+CHARS_PER_EDIT = 20
 
 
 def segments(length: int, pieces: int) -> list[tuple[int, int]]:
@@ -28,19 +30,23 @@ def segments(length: int, pieces: int) -> list[tuple[int, int]]:
     return [(sum(sizes[:i]), size) for i, size in enumerate(sizes)]
 
 
-def probes(length: int, max_edits: int) -> list[tuple[int, int, int, int]]:
+def probes(length: int, max_edits: int, chars_per_edit: int = 1) -> list[tuple[int, int, int, int]]:
     """Substrings by which a line finds itself and the lines up to ``max_edits`` shorter.
 
     Each is (length of the other line, number of its segment, start in this
-    line, size). Of ``max_edits + 1`` segments one survives so many edits, and
-    the edits before and after it bound how far it can have moved.
+    line, size). The other line, the shorter one, may have an edit for every
+    ``chars_per_edit`` characters. Cut into one segment more than that, it has
+    one that survives so many edits, and the edits before and after it bound
+    how far it can have moved.
     """
     found = []
-    for other in range(max(max_edits + 1, length - max_edits), length + 1):
-        shift = length - other
-        for i, (start, size) in enumerate(segments(other, max_edits + 1)):
-            left = max(start - i, start + shift - (max_edits - i), 0)
-            right = min(start + i, start + shift + (max_edits - i), length - size)
+    for other in range(max(1, length - max_edits), length + 1):
+        shift, edits = length - other, min(max_edits, other // chars_per_edit)
+        if not edits or shift > edits:
+            continue  # only equal lines
+        for i, (start, size) in enumerate(segments(other, edits + 1)):
+            left = max(start - i, start + shift - (edits - i), 0)
+            right = min(start + i, start + shift + (edits - i), length - size)
             found += [(other, i, at, size) for at in range(left, right + 1)]
     return found
 
@@ -87,12 +93,12 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return bool(reach[limit] >> len(b) - len(a) + limit & 1)
 
 
-def _substring_keys(max_edits: int):
+def _substring_keys(max_edits: int, chars_per_edit: int):
     """Task code: a row for each probe of every line, lines that repeat within a batch taken once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
-        plans = lru_cache(maxsize=4096)(lambda length: [(other * (max_edits + 1) + i, at, at + size) for other, i, at, size in probes(length, max_edits)])
+        plans = lru_cache(maxsize=4096)(lambda length: [(other * (max_edits + 1) + i, at, at + size) for other, i, at, size in probes(length, max_edits, chars_per_edit)])
         for batch in batches:
             keys, items = array("Q"), array("Q")
             for raw in set(batch["line"].to_pylist()):
@@ -106,7 +112,7 @@ def _substring_keys(max_edits: int):
     return run
 
 
-def _edit_links(max_edits: int):
+def _edit_links(max_edits: int, chars_per_edit: int):
     def links(group: pa.Table) -> list[tuple[int, int]]:
         crossed = group["low"][0].as_py() != group["high"][0].as_py()
         rows = list(zip(group["part"].to_pylist(), group["item"].to_pylist(), group["line"].to_pylist()))
@@ -115,7 +121,7 @@ def _edit_links(max_edits: int):
             for other_part, other, other_line in rows[:n]:
                 if crossed and part == other_part or found.joined(item, other):
                     continue
-                if within_edits(line, other_line, max_edits):
+                if within_edits(line, other_line, min(max_edits, min(len(line), len(other_line)) // chars_per_edit)):
                     found.join(item, other)
         return found.found
 
@@ -126,52 +132,61 @@ def _edit_links(max_edits: int):
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.col("line") != "")
     return lines.withColumn("item", F.xxhash64("line"))
 
 
-def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 40, group_size: int = GROUP_SIZE) -> DataFrame:
+def _classes(docs: DataFrame, max_edits: int, chars_per_edit: int, group_size: int = GROUP_SIZE) -> DataFrame:
+    """Every line that isn't blank: its ``place``, the ``first`` place of its class and the lines in the class, ``copies``."""
+    lines = _lines(docs)
+    longer = lines.where(F.char_length("line") >= chars_per_edit)
+    keyed = longer.select(F.col("line").cast("binary").alias("line")).mapInArrow(_substring_keys(max_edits, chars_per_edit), "key long, item long")
+    near = stored(shared_keys(keyed), "substrings")
+    compared = stored(near.join(longer.select("item", "line").distinct(), "item"), "compared")
+    classes = connected_components(in_blocks(compared, group_size).mapInArrow(_edit_links(max_edits, chars_per_edit), "a long, b long"))
+    placed = lines.select("doc_id", "text_id", "line_no", "item").join(classes, F.col("item") == F.col("node"), "left")
+    placed = stored(placed.select(F.struct("doc_id", "line_no", "text_id").alias("place"), F.coalesce("component", "item").alias("class")), "lines")
+    first = placed.groupBy("class").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    return placed.join(first, "class").select("place", "first", "copies")
+
+
+def line_classes(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = CHARS_PER_EDIT, group_size: int = GROUP_SIZE) -> DataFrame:
     """Every line that isn't blank, with the first line of its class.
 
-    Lines are compared without white space at their ends. Equal lines link,
-    whatever their length, and so do lines of ``min_chars`` characters or more
-    that are at most ``max_edits`` edits apart: in shorter ones so few edits
-    can change what is said. A class is all that links reach. The result has ``doc_id``, ``line_no`` (from 0), ``first_doc_id`` and
+    Lines are compared without white space at their ends. They link if they
+    are equal or few edits apart: one for every ``chars_per_edit`` characters
+    of the shorter line, ``max_edits`` at most. A class is all that links
+    reach. The result has ``doc_id``, ``line_no`` (from 0), ``first_doc_id`` and
     ``first_line_no`` (the smallest of the class) and ``copies``, the lines in
     the class. A class of one line names itself.
 
     Equal lines are one node of the search, known by a 64-bit hash. Longer
     groups of lines with a common substring are dealt over several tasks.
     Null and empty texts and blank lines give no row. Rows with equal
-    ``doc_id`` count as separate lines, and as equally early. An empty table
-    gives an empty result; columns other than ``doc_id`` and ``text`` are
-    ignored.
+    ``doc_id`` count as separate lines. An empty table gives an empty result;
+    columns other than ``doc_id`` and ``text`` are ignored.
     """
-    lines = _lines(docs)
-    longer = lines.where(F.char_length("line") >= min_chars)
-    keyed = longer.select(F.col("line").cast("binary").alias("line")).mapInArrow(_substring_keys(max_edits), "key long, item long")
-    near = stored(shared_keys(keyed), "substrings")
-    wanted = longer.join(near.select("item").distinct(), "item", "left_semi").groupBy("item").agg(F.min("line").alias("line"))
-    compared = stored(near.join(wanted, "item"), "compared")
-    classes = connected_components(in_blocks(compared, group_size).mapInArrow(_edit_links(max_edits), "a long, b long"))
-    placed = lines.select("doc_id", "line_no", "item").join(classes, F.col("item") == F.col("node"), "left")
-    placed = stored(placed.select("doc_id", "line_no", F.coalesce("component", "item").alias("class")), "lines")
-    first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
-    return placed.join(first, "class").select("doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"), "copies")
+    found = _classes(docs, max_edits, chars_per_edit, group_size)
+    return found.select("place.doc_id", "place.line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"), "copies")
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 40) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """``docs`` with each class of lines kept where it comes first only.
 
     Documents that lose their last line with a character go; those that had
-    none before stay. Columns and other lines are unchanged.
+    none before stay. Columns and other lines are unchanged. Null ids come
+    before all others. Different texts with one id are different documents;
+    rows equal in id and text are one, so they keep the same lines.
     """
-    found = line_classes(docs, max_edits, min_chars).where(~(F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("line_no") == F.col("first_line_no"))))
-    gone = found.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line_no").alias("_gone"))
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    later = _classes(docs, max_edits, chars_per_edit).where(~F.col("place").eqNullSafe(F.col("first")))
+    gone = later.groupBy("place.doc_id", "place.text_id").agg(F.collect_set("place.line_no").alias("gone"))
+    row = F.col("row")
+    same = row["doc_id"].eqNullSafe(F.col("doc_id")) & (F.xxhash64(row["text"]) == F.col("text_id"))
+    joined = docs.select(F.struct("*").alias("row")).join(gone, same, "left")
+    lines = F.split(row["text"], "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
     text = F.array_join(F.transform(F.array(lines), lambda all_lines: F.transform(left, lambda i: F.get(all_lines, i)))[0], "\n")
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
-    cut = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text))
-    return cut.where(F.col("_gone").isNull() | (F.btrim("text", F.lit(WHITE_SPACE + "\n")) != "")).select(*docs.columns)
+    cut = joined.withColumn("text", F.when(F.col("gone").isNull(), row["text"]).otherwise(text))
+    kept = cut.where(F.col("gone").isNull() | (F.btrim("text", F.lit(WHITE_SPACE + "\n")) != ""))
+    return kept.select(*[F.col("text") if name == "text" else row[name].alias(name) for name in docs.columns])

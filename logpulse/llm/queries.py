@@ -21,7 +21,7 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every line of the documents, with the first line that equals it, or does so up to two edits if both are long."""
+    """Every line of the documents, with the first line that equals it up to an edit in twenty characters, two at most."""
     return line_dedup.line_classes(_table(spark, sf_dir, "documents"))
 
 

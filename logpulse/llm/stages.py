@@ -34,16 +34,29 @@ def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return line_dedup.without_repeated_lines(docs)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Whole rows as ``row``, with a ``doc_id`` that tells texts apart even where ids are null or given twice."""
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_id"), "text", "source")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id, once."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near-duplicates keep the document with the smallest id, once.
+
+    Ids that are null come last, and of different texts with one id that is the
+    smallest any may stay, the same in each run.
+    """
+    rows = _keyed(docs)
+    groups = simhash.near_duplicates(rows.select("doc_id", "text")).select("doc_id", "component_id").distinct()
+    named = rows.select("doc_id", F.col("row.doc_id").alias("id")).join(groups, "doc_id")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc_id")).alias("first"))
+    return rows.join(first.select("first.doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, cut or drop documents as the mixture of sources takes them: a row for each whole copy and each cut one."""
-    return mixing.take_words(docs, stored(mixing.mix_sources(docs), "mixture"))
+    rows = _keyed(docs)
+    taken = mixing.take_words(rows, stored(mixing.mix_sources(rows), "mixture"))
+    return taken.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

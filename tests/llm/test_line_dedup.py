@@ -51,8 +51,8 @@ def made_up_lines():
     return lines
 
 
-def brute_classes(places, texts, limit, min_chars):
-    near = lambda a, b: a == b or min(len(a), len(b)) >= min_chars and distance(a, b) <= limit
+def brute_classes(places, texts, limit, chars_per_edit):
+    near = lambda a, b: distance(a, b) <= min(limit, min(len(a), len(b)) // chars_per_edit)
     group = {p: p for p in places}
     changed = True
     while changed:
@@ -85,3 +85,18 @@ def test_texts_keep_first_lines_only(documents):
     assert found.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "short", 4: None, 5: "", 7: "x" * 100_000, 8: "more"}
     assert line_dedup.without_repeated_lines(documents([]).limit(0)).count() == 0
+
+
+def test_short_lines_may_differ_by_fewer_edits(documents):
+    rows = [(1, "All rights are reserved.\nRead more below", "s"), (2, "All rights are reserved!\nRead more belov", "s"), (3, "All right are reserved!", "s"), (4, "All right are reserve", "s")]
+    found = {(r.doc_id, r.line_no): r.first_doc_id for r in line_dedup.line_classes(documents(rows)).collect()}
+    assert found == {(1, 0): 1, (2, 0): 1, (3, 0): 1, (4, 0): 4, (1, 1): 1, (2, 1): 2}
+
+
+def test_texts_with_one_id_lose_their_own_lines_only(documents):
+    # Made-up rows whose ids are null or given twice, and columns named like those the operator adds.
+    rows = [(1, "alpha\nbeta\ngamma", "s"), (2, "first\nalpha\nlast", "s"), (2, "alpha\nother\nown", "s"), (None, "gamma\nnameless", "s"), (None, "gamma\nnameless", "s")]
+    found = line_dedup.without_repeated_lines(documents(rows).selectExpr("*", "1 AS gone", "2 AS row", "3 AS text_id"))
+    assert found.columns[-3:] == ["gone", "row", "text_id"]
+    expected = [(1, "alpha\nbeta"), (2, "first\nlast"), (2, "other\nown"), (None, "gamma\nnameless"), (None, "gamma\nnameless")]
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(expected, key=str)
