@@ -94,6 +94,36 @@ def start_first_deliveries(messages: DataFrame, checkpoint: str, write, trigger:
         return start_batches(messages.dropDuplicates(["message_id"]), checkpoint, write, trigger)
 
 
+def insert_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Add a micro-batch to the catalog table ``table``, which :func:`create_batch_table` has made; tried again, it replaces its own rows."""
+    columns = ", ".join(f"`{name}`" for name in rows.columns)
+    rows.sparkSession.sql(f"INSERT OVERWRITE {table} PARTITION (batch = {int(batch_id)}) SELECT {columns} FROM {{rows}}", rows=rows)
+
+
+def create_batch_table(spark: SparkSession, table: str, schema: str) -> None:
+    """Create the catalog table ``table`` if it is missing, split by ``batch``, the micro-batch that a row came with."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}, batch BIGINT) USING parquet PARTITIONED BY (batch)")
+
+
+def hand_on(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a micro-batch's few rows as one file, which :func:`handed_on` reads as a micro-batch of its own.
+
+    A file that is there stays as it is when the batch is tried again: it has
+    the same rows and may have been read.
+    """
+    spark, target = rows.sparkSession, f"{folder}/batch={batch_id}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(target, "*.parquet")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path):
+        rows.coalesce(1).write.mode("overwrite").parquet(target)
+
+
+def handed_on(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The files of :func:`hand_on` as a stream that keeps the micro-batches they came from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
+
+
 #: Ends a dead letter: a body may hold line breaks, but not this.
 LETTER_END = "\x1e\n"
 

@@ -91,7 +91,14 @@ def late_panes(rows: DataFrame, size_seconds: int = 60, lateness_seconds: int =
     it carries the watermark that event-time timeouts need.
     """
     windows = rows.select("window")
-    counted = windows.mapInArrow(_count_windows, T.StructType([*windows.schema.fields, T.StructField("n", T.LongType())]))
+    return panes_of_counts(windows.mapInArrow(_count_windows, T.StructType([*windows.schema.fields, T.StructField("n", T.LongType())])), size_seconds, lateness_seconds)
+
+
+def panes_of_counts(counted: DataFrame, size_seconds: int = 60, lateness_seconds: int = 86400) -> DataFrame:
+    """:func:`late_panes` of messages that are already counted: ``n`` to a row, and one row or more to a ``window``.
+
+    Without lateness a window has one pane at most, that of its messages on time.
+    """
     keyed = counted.select(F.unix_millis(F.col("window.end")).alias("window_end_ms"), "window", "n")
     panes = keyed.groupBy("window_end_ms").applyInPandasWithState(
         late_pane_function(size_seconds, lateness_seconds),

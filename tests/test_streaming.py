@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logpulse.sources import streams
 from logpulse.streaming import jobs as SJ
-from logpulse.streaming import messages, panes, routes
+from logpulse.streaming import messages, panes, report_tables, routes
 from stream_files import ORIGIN, message, write_batches
 
 REPLAY = [[10, 20], [70], [130], [30], [40, 50], [86600], [15], [25]]
@@ -220,3 +220,22 @@ def test_appends_to_a_named_table_across_restarts(spark):
         times = messages.with_attribute_time(streams.message_stream(spark, src, 1)).select("message_id", "event_time")
         _run([streams.start_append(times, name, f"{root}/checkpoint", AVAILABLE_NOW)])
     assert sorted(r.message_id for r in spark.table(name).collect()) == ["m0", "m1"]
+
+
+def test_all_reports_from_one_reading_across_restarts(spark):
+    """Tables hold what the single jobs give, also when the stream stops and starts again."""
+    root = tempfile.mkdtemp(prefix="logpulse-tables-")
+    src, out = os.path.join(root, "messages"), os.path.join(root, "out")
+    batches = _replay_batches()
+    # Made-up messages without a time that reads: one with a good body, one broken.
+    batches[4] += [message("untimed", 45, 4) | {"timestamp_attr": "soon"}, message("bad2", 45, 4, value="oops") | {"timestamp_attr": "soon"}]
+    spark.sql(f"CREATE DATABASE all_reports LOCATION '{root}/tables'")
+    for first in range(0, len(batches), 4):
+        write_batches(src, batches[first : first + 4], first)
+        stream = streams.message_stream(spark, src, 1).select("message_id", F.create_map(F.lit("sent"), "timestamp_attr").alias("attributes"), "value")
+        _run(report_tables.start_report_tables(stream, out, "sent", "all_reports", AVAILABLE_NOW))
+    rows = lambda name, end: sorted((_seconds(r[end]), r.pageviews) for r in spark.table(f"all_reports.{name}").collect())
+    held = {r.output_name: (r.row_count, r.messages) for r in report_tables.report_contents(spark, out, "all_reports").collect()}
+    assert rows("stream_minute_traffic", "minute") == [(60, 2), (120, 1), (180, 1)]
+    assert rows("stream_late_panes", "window_end") == [(60, 2), (60, 3), (60, 5), (120, 1), (180, 1)]
+    assert held == {"stream_minute_traffic": (3, 4), "stream_late_panes": (5, 7), "stream_audit_rows": (11, 11), "stream_dead_letters": (2, 2)}
