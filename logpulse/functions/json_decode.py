@@ -70,6 +70,17 @@ def parse_log_object(text: Column) -> Column:
     return F.from_json(text, LOG_WIRE, _PARSE_OPTIONS)
 
 
+def _marked_text(text: Column) -> Column:
+    """A JSON text with an ``s`` before the content of each string, names included, and members' numbers as strings after an ``n``."""
+
+    def marked(token: Column) -> Column:
+        number = F.regexp_extract(token, _NUMBER_MEMBER, 1)
+        string = F.concat(F.substring(token, 1, 1), F.lit("s"), F.substring(token, 2, _TO_END))
+        return F.when(token.rlike(r"""\A["']."""), string).when(number != "", F.concat(F.lit(':"n'), number, F.lit('"'))).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), marked), " ")
+
+
 def read_tokens(text: Column, names: list[str]) -> Column:
     """Struct of the named members' last values as they are written, for the few lines where a parse by type isn't enough.
 
@@ -77,15 +88,8 @@ def read_tokens(text: Column, names: list[str]) -> Column:
     an ``n``; other values are their JSON text. ``_corrupt_record`` is set if
     the text is no JSON object.
     """
-
-    def marked(token: Column) -> Column:
-        number = F.regexp_extract(token, _NUMBER_MEMBER, 1)
-        string = F.concat(F.substring(token, 1, 1), F.lit("s"), F.substring(token, 2, _TO_END))
-        return F.when(token.rlike(r"""\A["']."""), string).when(number != "", F.concat(F.lit(':"n'), number, F.lit('"'))).otherwise(token)
-
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), marked)
     schema = ", ".join(f"`{name}` STRING" for name in [*[f"s{n}" for n in names], CORRUPT_COLUMN])
-    found = F.from_json(F.array_join(tokens, " "), schema, _PARSE_OPTIONS)
+    found = F.from_json(_marked_text(text), schema, _PARSE_OPTIONS)
     return F.transform(F.array(found), lambda x: F.struct(*[x[f"s{n}"].alias(n) for n in names], x[CORRUPT_COLUMN].alias(CORRUPT_COLUMN)))[0]
 
 
@@ -164,17 +168,36 @@ def finite_or_null(value: Column) -> Column:
     return value.isNull() | (~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))))
 
 
-def acceptance(parsed: Column, text: Column) -> Column:
-    """Never-null boolean: is ``text``, with its struct ``parsed`` and reread where needed, an acceptable log object."""
+def ends_with_object(text: Column) -> Column:
+    """Whether nothing follows the object that ``text`` begins with."""
     # An object that ends at its first closing brace leaves no room for a second value or trailing text.
     up_to_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
     ends_there = (up_to_brace == F.octet_length(text)) | (up_to_brace >= F.octet_length(F.rtrim(text, F.lit(" \t\n\r"))))
     # ``when`` keeps Spark from running the other parses for every line.
-    single_value = F.when(ends_there, True).otherwise((json_value_count(text) == 1) & is_member_value(text))
+    return F.when(ends_there, True).otherwise((json_value_count(text) == 1) & is_member_value(text))
+
+
+def member_kinds(text: Column) -> Column:
+    """The names at the top level of a JSON object, each with the kind of its last value; null if the text is anything else."""
+    members = F.from_json(_marked_text(text), "map<string, string>", {"mode": "PERMISSIVE"})
+    value = lambda x: x["value"]
+    kind = lambda x: (
+        F.when(value(x).isNull(), "null").when(value(x).startswith("s"), "string").when(value(x).startswith("n"), "number")
+        .when(value(x).startswith("{"), "object").when(value(x).startswith("["), "array").otherwise("boolean")
+    )
+    name = lambda x: F.substring(x["key"], 2, _TO_END)
+    is_last = lambda all_members: lambda x, i: F.array_position(F.reverse(F.transform(all_members, lambda y: y["key"])), x["key"]) == F.size(all_members) - i
+    entries = F.array(F.map_entries(members))
+    kinds = F.transform(entries, lambda found: F.transform(F.filter(found, is_last(found)), lambda x: F.struct(name(x).alias("field"), kind(x).alias("kind"))))[0]
+    return F.when(F.ltrim(text, F.lit(" \t\n\r")).startswith("{") & ends_with_object(text), kinds)
+
+
+def acceptance(parsed: Column, text: Column) -> Column:
+    """Never-null boolean: is ``text``, with its struct ``parsed`` and reread where needed, an acceptable log object."""
     conditions = [
         parsed.isNotNull(),
         parsed[CORRUPT_COLUMN].isNull(),
-        single_value,
+        ends_with_object(text),
     ]
     conditions += [parsed[name].isNotNull() for name in REQUIRED_TEXT_FIELDS]
     conditions += [parsed[name].try_cast("bigint").isNotNull() for name in REQUIRED_INTEGRAL_FIELDS]

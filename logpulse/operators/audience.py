@@ -46,3 +46,16 @@ def page_flows(views: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 36
     steps = within.unionByName(across).where(pause <= gap_minutes * 60_000_000)
     by_user = steps.groupBy("user_id", F.col("here.path").alias("from_path"), F.col("next.path").alias("to_path")).agg(F.count("*").alias("n"))
     return by_user.groupBy("from_path", "to_path").agg(F.sum("n").alias("steps"), F.count("*").alias("users"))
+
+
+def returning_users(views: DataFrame, ts_col: str) -> DataFrame:
+    """Of the users first seen on a day, how many are seen again each number of days later.
+
+    ``views`` has a ``user_id`` and a time for each page view. Days are UTC. A
+    user's days, few however many page views they have, are gathered in one row.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts_col)) / 86_400).cast("int"))
+    users = views.groupBy("user_id").agg(F.collect_set(day).alias("days")).withColumn("first_day", F.array_min("days"))
+    seen = users.select("first_day", F.explode("days").alias("day"))
+    counted = seen.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count("*").alias("users"))
+    return counted.withColumn("share", F.col("users") / F.max("users").over(Window.partitionBy("first_day")))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.json_decode import finite_or_null, integral_long, is_member_value, json_values, number_text, read_tokens
+from logpulse.functions.json_decode import finite_or_null, integral_long, is_member_value, json_values, member_kinds, number_text, read_tokens
 from logpulse.schema import LOG_FIELDS, OPTIONAL_COORDINATE_FIELDS, REQUIRED_INTEGRAL_FIELDS
 
 
@@ -51,3 +51,15 @@ def cause_counts(rejected: DataFrame) -> DataFrame:
     """Per cause and field: rejected lines, and the files that hold them."""
     by_file = with_cause(rejected).groupBy("cause", "field", "file_name").agg(F.count("*").alias("n"))
     return by_file.groupBy("cause", "field").agg(F.sum("n").alias("lines"), F.count("file_name").alias("files"))
+
+
+def field_profile(lines: DataFrame) -> DataFrame:
+    """The names that log writers send and the kinds of their values: ``lines`` and ``files`` with each, and whether the schema has it.
+
+    Every line that is one JSON object counts, accepted or not; of a name given
+    twice the last value does.
+    """
+    members = lines.select("file_name", F.explode(member_kinds(F.col("value"))).alias("member")).select("file_name", "member.*")
+    by_file = members.groupBy("field", "kind", "file_name").agg(F.count("*").alias("n"))
+    found = by_file.groupBy("field", "kind").agg(F.sum("n").alias("lines"), F.count("*").alias("files"))
+    return found.withColumn("in_schema", F.col("field").isin(LOG_FIELDS))

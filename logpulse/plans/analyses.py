@@ -13,6 +13,7 @@ from logpulse.operators import decode as D
 from logpulse.plans.reports import timed
 from logpulse.sources import sinks, tables, workspace
 from logpulse.sources.intermediate import stored
+from logpulse.streaming import messages as M
 
 
 def linked_users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,6 +39,19 @@ def reject_causes(spark: SparkSession, base_dir: str) -> DataFrame:
     return causes.cause_counts(D.rejects(tables.access_lines(spark, base_dir), keep=("file_name",)))
 
 
+def log_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields log writers send and in which kinds, to notice changes before they cause rejects."""
+    return causes.field_profile(tables.access_lines(spark, base_dir))
+
+
+def returning_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many users who first came on a day return on later days, over log files and the message stream."""
+    messages = M.mark(M.distinct_messages(tables.log_messages(spark, base_dir))).where(F.col(D.ACCEPTED))
+    streamed = M.with_payload_time(M.typed_records(messages, keep=())).where(F.col(M.PAYLOAD_TIME).isNotNull())
+    views = timed(spark, base_dir).select("user_id", F.col(D.EVENT_TIME).alias("ts")).union(streamed.select("user_id", M.PAYLOAD_TIME))
+    return audience.returning_users(views, "ts")
+
+
 def private_log_export(spark: SparkSession, base_dir: str, secret: bytes | None = None) -> DataFrame:
     """Write log records without personal data, replacing the last export.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logpulse.functions.windows import tumbling
 from logpulse.operators import decode as D
 from logpulse.operators import filters, traffic
 from logpulse.plans import jobs
@@ -40,38 +42,37 @@ def load_date(file_name: Column) -> Column:
     return F.when((F.size(part) == 3) & part[1].rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(part[1], "yyyy-MM-dd"))
 
 
-def merge_load(minutes: DataFrame | None, counts: DataFrame, load: str) -> DataFrame:
-    """Merge one load's page views per minute into the table of all loads, one row per minute.
+def load_name() -> Column:
+    """What the table of all loads calls the load of a line: its date, or "undated"."""
+    return F.coalesce(load_date(F.col("file_name")).cast("string"), F.lit("undated"))
 
-    ``loads`` maps each load to its share of the minute's page views. A load
-    that comes again replaces its own shares, so it changes nothing.
+
+def merge_loads(minutes: DataFrame | None, counts: DataFrame, loads: DataFrame) -> DataFrame:
+    """Merge page views per ``load`` and ``minute`` into the table of all loads, one row per minute.
+
+    The table's column ``loads`` maps each load to its share of the minute's
+    page views. A load in ``loads`` replaces its own shares, so one that comes
+    again changes nothing.
     """
-    share = counts.select("minute", F.create_map(F.lit(load), "pageviews").alias("share"))
-    if minutes is None:
-        merged = share.withColumnRenamed("share", "loads")
-    else:
-        none = F.create_map().cast("map<string, bigint>")
-        others = F.map_filter(F.coalesce("loads", none), lambda name, _: name != load)
-        merged = minutes.join(share, "minute", "full").select("minute", F.map_concat(others, F.coalesce("share", none)).alias("loads"))
-        merged = merged.where(F.size("loads") > 0)
-    total = F.aggregate(F.map_values("loads"), F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return merged.select("minute", total.alias("pageviews"), "loads")
+    shares = counts.select("minute", "load", "pageviews")
+    if minutes is not None:
+        held = minutes.select("minute", F.explode("loads").alias("load", "pageviews"))
+        shares = shares.unionByName(held.join(loads, "load", "left_anti"))
+    merged = shares.groupBy("minute").agg(F.sum("pageviews").alias("pageviews"), F.collect_list(F.struct("load", "pageviews")).alias("shares"))
+    return merged.select("minute", "pageviews", F.map_from_entries(F.array_sort("shares")).alias("loads"))
 
 
 def load_by_date(spark: SparkSession, lines: DataFrame, out_dir: str, minutes: DataFrame | None = None) -> DataFrame:
-    """Load ``lines`` date by date into ``minutes`` (none: a new table) and return the table after the last load.
+    """Load ``lines``, a load for each date, into ``minutes`` (none: a new table) and return the new table.
 
-    Lines without a date come last. Every load keeps its rejected lines in a
-    staging area of its own. The loop runs over dates, not over data.
+    All dates are decoded and merged together, however many there are. Each
+    call keeps its rejected lines in a staging area of its own, with their load.
     """
-    dated = lines.withColumn("load_date", load_date(F.col("file_name")))
-    dates = [r[0] for r in dated.select("load_date").distinct().orderBy(F.col("load_date").asc_nulls_last()).collect()]
-    for date in dates:
-        load = str(date) if date else "undated"
-        batch = dated.where(F.col("load_date").eqNullSafe(F.lit(date).cast("date"))).drop("load_date")
-        counts = traffic.window_counts(jobs.staged_times(spark, batch, f"{out_dir}/staging/{load}"), D.EVENT_TIME)
-        minutes = stored(merge_load(minutes, counts, load), "minute-traffic")
-    return minutes
+    named = lines.withColumn("load", load_name())
+    stage = jobs.stage_lines(named, f"{out_dir}/staging-{uuid.uuid4().hex}", [*jobs.line_keys(lines), "load"], ["load", D.EVENT_TIME])
+    start = tumbling(F.col(D.EVENT_TIME), 60)["start"].alias("minute")
+    counts = stage.read(spark, [jobs.RECORD], ["load", D.EVENT_TIME]).groupBy("load", start).agg(F.count("*").alias("pageviews"))
+    return stored(merge_loads(minutes, counts, named.select("load").distinct()), "minute-traffic")
 
 
 def load_report(lines: DataFrame, minutes: DataFrame | None) -> DataFrame:

@@ -315,3 +315,11 @@ counted AS (SELECT load_date, sum(n) AS n, count(*) FILTER (WHERE place = 1) AS
 loaded AS (SELECT load_date, count(*) AS lines FROM dated GROUP BY 1)
 SELECT l.load_date, lines, CAST(coalesce(n, 0) AS BIGINT) AS pageviews, coalesce(begun, 0) AS new_minutes, coalesce(later, 0) AS corrected_minutes
 FROM loaded l LEFT JOIN counted c ON l.load_date IS NOT DISTINCT FROM c.load_date"""
+
+
+LOG_FIELD_PROFILE = "WITH " + _decode_relation("access_lines", "line_id, file_name").strip() + f"""
+, named AS (SELECT file_name, kv, unnest(list_distinct(json_keys(j))) AS field FROM picked WHERE j IS NOT NULL),
+kinds AS (SELECT file_name, field, json_type(list_filter(kv, lambda p: p[1] = field)[-1][2]) AS t FROM named)
+SELECT field, CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(t) END AS kind,
+       count(*) AS lines, count(DISTINCT file_name) AS files, field IN {tuple(_FIELDS)} AS in_schema
+FROM kinds GROUP BY ALL"""

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from logpulse.plans.reference_sql import _decode_relation, _instant
+from logpulse.plans.reference_sql import TIMED, _decode_relation, _instant
 
 _ATTR_MS = (
     "CASE WHEN regexp_matches(timestamp_attr, '^[0-9]+$') THEN TRY_CAST(timestamp_attr AS BIGINT) ELSE attr_ms END"
@@ -61,3 +61,17 @@ STREAM_EXPIRED_MESSAGES = MESSAGES + """
 SELECT l.message_id, make_timestamp(l.attr_ms * 1000) AS event_time, l.publish_time AT TIME ZONE 'UTC' AS publish_time
 FROM lines l JOIN marks USING (batch)
 WHERE l.accepted AND marks.wm_ms >= (l.attr_ms // 60000) * 60000 + 60000 + 86400000"""
+
+_PAYLOAD = MESSAGES + f"""
+, payload AS (SELECT *, {_instant('timestamp', 'payload')} FROM lines WHERE accepted)"""
+
+RETURNING_VISITORS = f"""
+WITH views AS (
+  SELECT user_id, event_ms // 86400000 AS day FROM ({TIMED} SELECT user_id, event_ms FROM timed)
+  UNION SELECT user_id, payload_ms // 86400000 FROM ({_PAYLOAD} SELECT user_id, payload_ms FROM payload WHERE payload_us IS NOT NULL)
+),
+placed AS (SELECT day, min(day) OVER (PARTITION BY user_id) AS first FROM views),
+counted AS (SELECT first, day - first AS later, count(*) AS users FROM placed GROUP BY ALL)
+SELECT DATE '1970-01-01' + CAST(first AS INTEGER) AS first_day, CAST(later AS INTEGER) AS days_later, users,
+       users / max(users) FILTER (WHERE later = 0) OVER (PARTITION BY first) AS share
+FROM counted"""

@@ -103,7 +103,7 @@ def test_a_load_that_comes_again_changes_nothing(spark, tmp_path):
     df = spark.createDataFrame(lines, "line_id long, file_name string, value string")
     once = loads.load_by_date(spark, df, str(tmp_path))
     again = loads.load_by_date(spark, df.where("line_id in (2, 3)"), str(tmp_path), once)
-    rows = lambda t: sorted((r.minute, r.pageviews, r.loads) for r in t.collect())
+    rows = lambda t: sorted((r.minute, r.pageviews, sorted(r.loads.items())) for r in t.collect())
     assert rows(once) == rows(again) and [r[1] for r in rows(once)] == [2, 2]
     day = lambda d: dt.date(2025, 3, d)
     assert {tuple(r) for r in loads.load_report(df, again).collect()} == {(day(3), 1, 1, 1, 0), (day(4), 2, 2, 1, 1), (day(5), 1, 0, 0, 0), (None, 1, 1, 0, 1)}

@@ -54,6 +54,8 @@ CASES = {
     "traffic_table_refresh": (loads.traffic_table_refresh, reference_sql.TRAFFIC_TABLE_REFRESH),
     "incremental_traffic_load": (loads.incremental_traffic_load, reference_sql.INCREMENTAL_TRAFFIC_LOAD),
     "typed_reload_duplicates": (reports.typed_reload_duplicates, reference_sql.TYPED_RELOAD_DUPLICATES),
+    "log_field_profile": (analyses.log_field_profile, reference_sql.LOG_FIELD_PROFILE),
+    "returning_visitors": (analyses.returning_visitors, stream_sql.RETURNING_VISITORS),
     "stream_attribute_time": (stream_reports.stream_attribute_time, stream_sql.STREAM_ATTRIBUTE_TIME),
     "message_clock_skew": (stream_reports.message_clock_skew, stream_sql.MESSAGE_CLOCK_SKEW),
     "stream_reject_rate": (stream_reports.stream_reject_rate, stream_sql.STREAM_REJECT_RATE),
