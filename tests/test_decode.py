@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from table_folders import data_dir
 from brute_decoder import decode as brute_decode
 from brute_decoder import event_millis
+from logpulse.functions import json_decode
 from logpulse.operators import decode as D
 from logpulse.sources import access_lines
 
@@ -83,3 +85,19 @@ def test_event_time_matches_brute_force(spark, name):
             from datetime import timezone
             millis = int(got.replace(tzinfo=timezone.utc).timestamp() * 1000) if got.tzinfo is None else int(got.timestamp() * 1000)
             assert abs(millis - expect) < 1, (row.timestamp, got)
+
+
+def test_members_of_any_object_have_a_kind(spark):
+    cases = {
+        """{"a": 1, "a": "1", 'b': -1.5e3, "c\\u0041": null, "d": {"x": "s"}, "e": [1], "f": true, "": "n1"}""":
+            {"a": "string", "b": "number", "cA": "null", "d": "object", "e": "array", "f": "boolean", "": "string"},
+        ' {"a": "}"} \t': {"a": "string"},
+        "{}": {},
+        '{"a": 1} {"a": 1}': None,
+        '{"a": 1': None,
+        "[1]": None,
+        "null": None,
+        " ": None,
+    }
+    rows = spark.createDataFrame([(x,) for x in cases], "value string").select("value", json_decode.member_kinds(F.col("value")).alias("kinds")).collect()
+    assert {r.value: None if r.kinds is None else {x.field: x.kind for x in r.kinds} for r in rows} == cases
