@@ -9,8 +9,9 @@ from table_folders import data_dir
 from logpulse.operators import decode as D
 from logpulse.operators import activity, filters, traffic
 from logpulse.plans import jobs
-from logpulse.sources import tables
+from logpulse.sources import streams, tables
 from logpulse.streaming import analysis
+from logpulse.streaming import jobs as stream_jobs
 
 
 def physical(df) -> str:
@@ -59,3 +60,10 @@ def test_staging_stores_what_the_job_reads(spark, tmp_path):
     records = staged.where("_route = 'record'")
     assert records.where("timestamp_joda is null or user_id is not null or line_id is not null").isEmpty() and not records.isEmpty()
     assert staged.where("_route = 'time_rejected' and user_id is null").isEmpty()
+
+
+def test_window_jobs_deal_messages_before_decoding(spark):
+    stream, table = streams.message_stream(spark, data_dir("sf0.001")), tables.log_messages(spark, data_dir("sf0.001"))
+    jobs_found = [stream_jobs.window_partials_stream(stream), stream_jobs.late_panes_stream(stream), stream_jobs.minute_traffic_sql_stream(table)]
+    for names in (node_names(physical(job)) for job in jobs_found):
+        assert names.index("Exchange") < names.index("Generate")
