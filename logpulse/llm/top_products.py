@@ -21,6 +21,14 @@ def is_finite(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
 
 
+def padded(column: pa.Array, width: int) -> np.ndarray:
+    """Arrays of numbers as the rows of a matrix, padded with zeros."""
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(column), width))
+    matrix[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return matrix
+
+
 def _blocks(vectors: DataFrame, width: int, rows: int) -> DataFrame:
     """Vectors packed as they come, ``rows`` to a block: ``ids``, ``matrix`` and the greatest ``length`` of one."""
 
@@ -28,9 +36,7 @@ def _blocks(vectors: DataFrame, width: int, rows: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                matrix = np.zeros((part.num_rows, width))
-                for line, vector in zip(matrix, part["vector"]):
-                    line[: len(vector)] = vector.values.to_numpy(zero_copy_only=False)
+                matrix = padded(part["vector"], width)
                 ids = part["id"].to_numpy(zero_copy_only=False).astype(np.int64)
                 longest = float(np.sqrt((matrix**2).sum(axis=1)).max())
                 yield pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "matrix": [matrix.tobytes()], "length": [longest]})
@@ -113,8 +119,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block
     vectors, queries = tidy(vectors), tidy(queries)
     width = max(1, *(t.agg(F.max(F.size("vector"))).first()[0] or 0 for t in (vectors, queries)))
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    blocks = stored(_blocks(vectors.orderBy(length.desc(), "id"), width, block_rows), "vectors")
-    longest = blocks.orderBy(F.desc("length")).first()
+    blocks = _blocks(stored(vectors.orderBy(length.desc(), "id"), "vectors"), width, block_rows)
+    longest = blocks.agg(F.max_by(F.struct("ids", "matrix"), "length")).first()[0]  # tasks find it, one block reaches the driver
     result = "query_id long, vec_id long, score long"
     if longest is None:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -145,7 +151,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block
     asked = _blocks(queries, width, block_rows).mapInArrow(with_floors, "query_ids binary, queries binary, floors binary, reach double")
     asked = asked.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(SHELVES - 1))))
     shelved = blocks.withColumn("shelf", F.pmod(F.xxhash64("ids"), F.lit(SHELVES)).cast("int"))
-    met = shelved.join(asked, "shelf").where("length * (1 + 1e-9) >= reach").select("ids", "matrix", "query_ids", "queries", "floors")
+    # Packed vectors look small on disk; without the hint, Spark may gather them all in the driver to broadcast them.
+    met = shelved.join(asked.hint("merge"), "shelf").where("length * (1 + 1e-9) >= reach").select("ids", "matrix", "query_ids", "queries", "floors")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = met.mapInArrow(search, result).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

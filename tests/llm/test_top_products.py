@@ -30,9 +30,11 @@ def test_matches_all_products(spark, block_rows):
     assert {tuple(r) for r in found.collect()} == brute(rows, {i for i, _ in rows if i % 10 < 5}, 5)
 
 
-def test_few_or_no_vectors(spark):
+def test_few_or_no_vectors(spark, capsys):
     table = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0, 4.0]), (3, [0.0, 1.0])], "id long, vector array<double>")
     found = top_products.top_inner_products(table, table.where("id = 1"))
     assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 2, 11), (1, 2, 3, 2)]
+    found.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "BroadcastHashJoin" not in plan  # blocks never gather in one process
     assert top_products.top_inner_products(table.limit(0), table).count() == 0
     assert top_products.top_inner_products(table, table.limit(0)).count() == 0
