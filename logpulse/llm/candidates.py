@@ -50,7 +50,8 @@ def in_blocks(rows: DataFrame, size: int) -> DataFrame:
     """
     large = rows.groupBy("key").count().where(F.col("count") > size).select("key", F.ceil(F.col("count") / size).alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
-    dealt = rows.join(large, "key", "left").withColumn("part", F.pmod(F.xxhash64("item"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    # At most one key in ``size`` rows is large: told to all tasks, they spare the rows a shuffle.
+    dealt = rows.join(F.broadcast(large), "key", "left").withColumn("part", F.pmod(F.xxhash64("item"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     dealt = dealt.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("parts", "other")
     return dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "item")
 

@@ -10,22 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.candidates import groups, in_blocks
-from logpulse.llm.top_products import is_finite
+from logpulse.llm.top_products import is_finite, padded
 from logpulse.operators.components import connected_components
 from logpulse.sources.intermediate import stored
 
 #: Rotated components are kept in steps of this size, so that all tasks measure a pair alike.
 STEP = 2.0**-14
-#: Vectors that meet in one task, at most, are about twice this number.
-GROUP_SIZE = 1024
-
-
-def _doubles(column: pa.Array, width: int) -> np.ndarray:
-    """Arrays of numbers as the rows of a matrix, padded with zeros."""
-    matrix = np.zeros((len(column), width))
-    for line, vector in zip(matrix, column):
-        line[: len(vector)] = vector.values.to_numpy(zero_copy_only=False)
-    return matrix
+#: Vectors that meet in one task have about twice so many components at most. The larger a group, the fewer copies of a vector travel.
+GROUP_COMPONENTS = 2**22
 
 
 def _spread(vectors: DataFrame, width: int) -> np.ndarray:
@@ -34,7 +26,7 @@ def _spread(vectors: DataFrame, width: int) -> np.ndarray:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width + 1, width + 1))
         for batch in batches:
-            unit = np.column_stack([_unit(_doubles(batch["vector"], width)), np.ones(batch.num_rows)])
+            unit = np.column_stack([_unit(padded(batch["vector"], width)), np.ones(batch.num_rows)])
             total += unit.T @ unit
         yield pa.RecordBatch.from_pydict({"place": np.arange(total.size), "value": total.ravel()})
 
@@ -103,16 +95,16 @@ class Subspaces:
         yield from ((rows[d > 0], cell[d > 0], False) for rows, _, cell, d in paths)
 
 
-def _meetings(spaces: Subspaces, width: int, dimensions: int):
+def _meetings(spaces: Subspaces, width: int, dimensions: int, number: type):
     """Task code: a row for each vector, block and cell that it lives in or visits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                unit = _unit(_doubles(part["vector"], width))
-                turned = spaces.turned(unit)
-                vectors, places = (pa.array([r.tobytes() for r in m], pa.binary()) for m in (unit, turned))
+                vector = padded(part["vector"], width)
+                turned = spaces.turned(_unit(vector))
+                vectors, places = (pa.array([r.tobytes() for r in m], pa.binary()) for m in (vector.astype(number), turned))
                 labels = part["label_hash"].to_numpy()
                 for block in range(len(spaces.members)):
                     for rows, cell, home in spaces.visits(turned, block, dimensions):
@@ -124,7 +116,7 @@ def _meetings(spaces: Subspaces, width: int, dimensions: int):
                         take = pa.array(rows)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(key.view(np.int64)), *(part[c].take(take) for c in ("item", "copies", "label_hash")), pa.array(np.full(len(rows), block)), pa.array(np.full(len(rows), home)), vectors.take(take), places.take(take)],
-                            ["key", "item", "copies", "label_hash", "block", "home", "unit", "turned"],
+                            ["key", "item", "copies", "label_hash", "block", "home", "vector", "turned"],
                         )
 
     return run
@@ -142,7 +134,7 @@ def _smallest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return low
 
 
-def _links(spaces: Subspaces, width: int, min_cosine: float):
+def _links(spaces: Subspaces, width: int, min_cosine: float, number_type: type):
     """Task code: for the vectors of one cell how many others each links with, and one that it is connected to.
 
     A pair may meet in several blocks; it counts in the first whose budget it keeps to.
@@ -151,16 +143,18 @@ def _links(spaces: Subspaces, width: int, min_cosine: float):
     def links(group: pa.Table) -> pa.RecordBatch:
         crossed = group["low"][0].as_py() != group["high"][0].as_py()
         items, copies, labels, block, home, part = (group[c].to_numpy() for c in ("item", "copies", "label_hash", "block", "home", "part"))
-        unit = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(-1, width)
+        unit = _unit(np.frombuffer(b"".join(group["vector"].to_pylist()), number_type).reshape(-1, width).astype(float))
         turned = np.frombuffer(b"".join(group["turned"].to_pylist()), np.int16).reshape(-1, width)
         n, number, found = len(items), int(block[0]), []
         near = turned[:, spaces.members[number]].astype(float)
         size = (near**2).sum(axis=1)
-        for at in range(0, n, 256):
-            rows = slice(at, at + 256)
-            close = size[rows, None] + size - 2 * near[rows] @ near.T <= spaces.budgets[number]
-            a, b = np.nonzero(close)
-            a += at
+        for at in range(0, n, 128):
+            rows = slice(at, at + 128)
+            apart = (-2 * near[rows]) @ near[at:].T
+            apart += size[rows, None]
+            apart += size[at:]
+            a, b = np.divmod(np.flatnonzero(apart <= spaces.budgets[number]), n - at)
+            a, b = a + at, b + at
             kept = (a < b) & (home[a] | home[b]) & (labels[a] == labels[b]) & (block[a] == block[b])
             if crossed:
                 kept &= part[a] != part[b]
@@ -178,7 +172,7 @@ def _links(spaces: Subspaces, width: int, min_cosine: float):
     return lambda batches: (links(group) for group in groups(batches))
 
 
-def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, blocks: int = 8, group_size: int = GROUP_SIZE) -> DataFrame:
+def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, blocks: int = 2, group_size: int | None = None) -> DataFrame:
     """Group the vectors of each label by links between those with a cosine of at least ``min_cosine`` (above 0).
 
     Takes ``id`` (long), ``label`` and ``vector`` (an array of numbers) and returns a row for each row: ``id``, ``n_links`` (other rows it links with),
@@ -188,8 +182,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, blocks: int = 8,
     Unit vectors are rotated and cut into ``blocks`` of a few dimensions. A
     near pair is near in one of them, where a grid brings it together; all
     candidates are then measured in full. Equal vectors take part as one, and
-    cells with many are dealt over several tasks; pairs are counted where they
-    meet and never written.
+    cells with more than ``group_size`` are dealt over several tasks; pairs are
+    counted where they meet and never written.
 
     Vectors that are null, zero or hold a null or non-finite component, and
     rows with a null label, link with nothing, nor do rows without an id, which
@@ -197,20 +191,26 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, blocks: int = 8,
     Repeated rows count each. An empty table gives an empty result; other columns are ignored.
     """
     rows = vectors.select("id", F.xxhash64("label").alias("label_hash"), F.when(F.col("id").isNotNull() & F.col("label").isNotNull() & is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0), F.transform("vector", lambda x: x + 0)).alias("vector"))
-    distinct = stored(rows.where("vector is not null").groupBy("label_hash", "vector").agg(F.min("id").alias("item"), F.count("*").alias("copies")), "distinct-vectors")
-    size = distinct.groupBy("label_hash").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).agg(F.max("n"), F.max("width")).first()
-    alone = [F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")]
-    if size[0] is None:
+    # Two hashes of 64 bits stand for a vector wherever its components are not needed.
+    same = ["hash", "hash_2"]
+    rows = rows.withColumn("hash", F.xxhash64("label_hash", "vector")).withColumn("hash_2", F.xxhash64(F.lit(1), "label_hash", "vector"))
+    usable, alone = rows.where("vector is not null"), [F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")]
+    width, single = usable.agg(F.max(F.size("vector")), F.bool_and(F.forall("vector", lambda x: x == x.cast("float").cast("double")))).first()
+    if width is None:
         return vectors.select("id", *alone)
-    width = size[1]
+    number, kind = (np.float32, "float") if single else (np.float64, "double")  # components from a table of floats travel as such
+    packed = F.first(F.col("vector").cast(f"array<{kind}>")).alias("vector")
+    distinct = stored(usable.groupBy(*same).agg(F.first("label_hash").alias("label_hash"), packed, F.min("id").alias("item"), F.count("*").alias("copies")), "distinct-vectors")
+    largest = distinct.groupBy("label_hash").count().agg(F.max("count")).first()[0]
+    group_size = group_size or max(1, GROUP_COMPONENTS // width)
     spaces = Subspaces(_spread(distinct, width), min_cosine, blocks)
     # About three cells hold most vectors along an axis.
-    dimensions = max(1, min(len(spaces.members[-1]), round(np.log(size[0] / group_size) / np.log(3))))
-    met = distinct.mapInArrow(_meetings(spaces, width, dimensions), "key long, item long, copies long, label_hash long, block long, home boolean, unit binary, turned binary")
-    found = stored(in_blocks(met, group_size).mapInArrow(_links(spaces, width, min_cosine), "item long, others long, reached long"), "links")
+    dimensions = max(1, min(len(spaces.members[-1]), round(np.log(largest / group_size) / np.log(3))))
+    met = distinct.mapInArrow(_meetings(spaces, width, dimensions, number), "key long, item long, copies long, label_hash long, block long, home boolean, vector binary, turned binary")
+    found = stored(in_blocks(met, group_size).mapInArrow(_links(spaces, width, min_cosine, number), "item long, others long, reached long"), "links")
     components = connected_components(found.select(F.col("item").alias("a"), F.col("reached").alias("b")))
     others = found.groupBy("item").agg(F.sum("others").alias("others"))
-    groups_found = distinct.join(others, "item", "left").join(components, F.col("item") == F.col("node"), "left")
-    told = groups_found.select("label_hash", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "item").alias("component_id"))
-    usable = rows.where("vector is not null").join(told, ["label_hash", "vector"]).select("id", "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
-    return usable.unionByName(rows.where("vector is null").select("id", *alone))
+    groups_found = distinct.select(*same, "item", "copies").join(others, "item", "left").join(components, F.col("item") == F.col("node"), "left")
+    told = groups_found.select(*same, (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "item").alias("component_id"))
+    linked = usable.select("id", *same).join(told, same).select("id", "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    return linked.unionByName(rows.where("vector is null").select("id", *alone))

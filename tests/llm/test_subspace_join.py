@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
+from logpulse.llm.candidates import in_blocks
 from logpulse.llm.subspace_join import near_vectors
+from logpulse.sources.streams import scoped_conf
 
 SCHEMA = "id long, label string, vector array<double>, item int, copies string"
 
@@ -57,3 +59,10 @@ def test_rows_without_vectors_or_ids(spark):
     rows = [(1, "a", None, 1, ""), (None, "a", [1.0], 1, "")]
     assert sorted((tuple(r) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()), key=str) == [(1, 0, 1, True), (None, 0, None, True)]
     assert near_vectors(spark.createDataFrame([*rows, (2, "a", [1.0], 1, ""), (3, "a", [2.0], 1, "")], SCHEMA)).where("n_links = 1").count() == 2
+
+
+def test_rows_travel_once_to_their_blocks(spark, capsys):
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as with tables that are too large
+        in_blocks(spark.range(100).selectExpr("id % 3 AS key", "id AS item"), 10).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
