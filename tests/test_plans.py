@@ -67,3 +67,8 @@ def test_window_jobs_deal_messages_before_decoding(spark):
     jobs_found = [stream_jobs.window_partials_stream(stream), stream_jobs.late_panes_stream(stream), stream_jobs.minute_traffic_sql_stream(table)]
     for names in (node_names(physical(job)) for job in jobs_found):
         assert names.index("Exchange") < names.index("Generate")
+
+
+def test_window_rows_are_summed_up_before_the_state_function(spark):
+    names = node_names(physical(stream_jobs.window_partials_stream(streams.message_stream(spark, data_dir("sf0.001")), with_users=True)))
+    assert "MapInArrow" in names
