@@ -69,6 +69,12 @@ def test_window_jobs_deal_messages_before_decoding(spark):
         assert names.index("Exchange") < names.index("Generate")
 
 
+def test_decoding_and_deduplication_share_a_shuffle(spark):
+    stream = streams.message_stream(spark, data_dir("sf0.001"))
+    for job in (stream_jobs.window_partials_stream(stream), stream_jobs.late_panes_stream(stream)):
+        assert node_names(physical(job)).count("Exchange") == 2
+
+
 def test_window_rows_are_summed_up_before_the_state_function(spark):
     names = node_names(physical(stream_jobs.window_partials_stream(streams.message_stream(spark, data_dir("sf0.001")), with_users=True)))
     assert "MapInArrow" in names

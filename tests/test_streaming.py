@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,3 +240,56 @@ def test_all_reports_from_one_reading_across_restarts(spark):
     assert rows("stream_minute_traffic", "minute") == [(60, 2), (120, 1), (180, 1)]
     assert rows("stream_late_panes", "window_end") == [(60, 2), (60, 3), (60, 5), (120, 1), (180, 1)]
     assert held == {"stream_minute_traffic": (3, 4), "stream_late_panes": (5, 7), "stream_audit_rows": (11, 11), "stream_dead_letters": (2, 2)}
+
+
+class _State:
+    """The part of Spark's group state that the window functions use."""
+
+    def __init__(self):
+        self.get, self.watermark, self.hasTimedOut = None, 0, False
+
+    exists = property(lambda self: self.get is not None)
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.get = value
+
+    def remove(self):
+        self.get = None
+
+    def setTimeoutTimestamp(self, timestamp):
+        assert timestamp >= self.watermark
+        self.timeout = timestamp
+
+
+def test_windows_of_a_block_share_a_state_call():
+    day, state = 86_400_000, _State()
+    on_block = panes.late_pane_function(60, 86_400)
+
+    def call(watermark, rows):
+        state.watermark, state.hasTimedOut = max(watermark - day - 60_000, 0), not rows
+        frames = [pd.DataFrame(rows, columns=["window_end_ms", "n"])] if rows else []
+        return [tuple(row) for frame in on_block((0,), iter(frames), state) for row in frame[["window_end_ms", "pageviews"]].to_numpy().tolist()]
+
+    first, second = 10 * day + 60_000, 10 * day + 120_000
+    assert call(10 * day, [(first, 2), (second, 3), (first, 1)]) == []
+    assert call(first, []) == [(first, 3)]
+    assert call(second, [(first, 1)]) == [(first, 4), (second, 3)]
+    assert call(first + day, [(first, 5), (second, 1)]) == [(second, 4)]
+    assert call(second + day, []) == [] and not state.exists
+
+
+def test_closed_windows_of_a_block_share_a_state_call():
+    state = _State()
+    on_bucket = panes.closed_window_function(with_users=True)
+
+    def call(watermark, rows):
+        state.watermark, state.hasTimedOut = watermark, not rows
+        frames = [pd.DataFrame(rows, columns=["window_end_ms", "n", "num_bytes", "users"])] if rows else []
+        return [row for frame in on_bucket((0, 3), iter(frames), state) for row in frame.itertuples(index=False, name=None)]
+
+    assert call(0, [(60_000, 2, 10, [7, 5]), (120_000, 1, 4, [5]), (60_000, 1, 1, [5])]) == []
+    assert call(60_000, [(60_000, 9, 9, [9]), (120_000, 1, 1, [6])]) == [(60_000, 3, 3, 11, [5, 7])]
+    assert call(120_000, []) == [(120_000, 3, 2, 5, [5, 6])] and not state.exists
