@@ -179,6 +179,15 @@ def test_busy_minute_with_late_messages_gives_whole_panes(spark):
     assert sorted(r.pageviews for r in panes_written.collect()) == [200, 230, 250]
 
 
+def test_window_reports_read_the_stream_once(spark, replay):
+    root, src = replay
+    queries = SJ.start_window_reports(streams.message_stream(spark, src, 1), os.path.join(root, "reports"), AVAILABLE_NOW)
+    _run(queries)
+    assert sum(p.numInputRows for q in queries for p in q.recentProgress) == sum(len(rows) for rows in _replay_batches())
+    codes = streams.read_batches(spark, f"{root}/reports/response_codes", SJ.CODES_SCHEMA).collect()
+    assert sorted((_seconds(r.window_end), r.http_response, r.pageviews) for r in codes) == [(60, 200, 2), (120, 200, 1), (180, 200, 1)]
+
+
 def test_user_estimate_is_exact_for_few_and_close_for_many(spark):
     for users in (0, 100, 4095, 50_000):
         hashes = spark.range(users).select(F.array(F.xxhash64("id")).alias("h"))
