@@ -243,7 +243,9 @@ def test_all_reports_from_one_reading_across_restarts(spark):
     for first in range(0, len(batches), 4):
         write_batches(src, batches[first : first + 4], first)
         stream = streams.message_stream(spark, src, 1).select("message_id", F.create_map(F.lit("sent"), "timestamp_attr").alias("attributes"), "value")
-        _run(report_tables.start_report_tables(stream, out, "sent", "all_reports", AVAILABLE_NOW))
+        queries = report_tables.start_report_tables(stream, out, "sent", "all_reports", AVAILABLE_NOW)
+        _run(queries)
+        assert [q.lastProgress.stateOperators[0].numShufflePartitions for q in queries[1:]] == [2, 2]  # few rows, few tasks
     rows = lambda name, end: sorted((_seconds(r[end]), r.pageviews) for r in spark.table(f"all_reports.{name}").collect())
     held = {r.output_name: (r.row_count, r.messages) for r in report_tables.report_contents(spark, out, "all_reports").collect()}
     assert rows("stream_minute_traffic", "minute") == [(60, 2), (120, 1), (180, 1)]
