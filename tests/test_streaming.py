@@ -188,6 +188,17 @@ def test_window_reports_read_the_stream_once(spark, replay):
     assert sorted((_seconds(r.window_end), r.http_response, r.pageviews) for r in codes) == [(60, 200, 2), (120, 200, 1), (180, 200, 1)]
 
 
+@pytest.mark.parametrize("start", [SJ.start_minute_traffic])
+def test_messages_are_decoded_once_and_windows_kept_from_counts(spark, replay, start):
+    root, src = replay
+    decoding, windows = start(streams.message_stream(spark, src, 1), os.path.join(root, "once", start.__name__), AVAILABLE_NOW)
+    _run([decoding, windows])
+    assert sum(p.numInputRows for p in decoding.recentProgress) == sum(len(rows) for rows in _replay_batches())
+    # A row for each window that a micro-batch touches; ids and bodies stay with the first query.
+    assert sum(p.numInputRows for p in windows.recentProgress) == len(REPLAY) + 1
+    assert [(o.operatorName, o.numShufflePartitions) for o in windows.lastProgress.stateOperators] == [("applyInPandasWithState", 2)]
+
+
 def test_user_estimate_is_exact_for_few_and_close_for_many(spark):
     for users in (0, 100, 4095, 50_000):
         hashes = spark.range(users).select(F.array(F.xxhash64("id")).alias("h"))
